@@ -22,7 +22,7 @@ cast leniencies (``1d``, ``0x1p3``) never leak in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER = "INTEGER (LONG)"
@@ -68,19 +68,23 @@ def is_real_text(t: Column) -> Column:
     return t.rlike(REAL_PATTERN)
 
 
-def parse_datetime(t: Column) -> Column:
-    """Wall-clock ``timestamp_ntz`` of a trimmed DATE/TIME text, else NULL.
-
-    The three shape regexes decide the form; one ``regexp_extract_all``
-    then splits the text into its number and word tokens, whose positions
-    the form fixes.  ``try_make_timestamp_ntz`` rejects impossible dates
-    (30 February) without raising.  Keeping it to four regex evaluations
-    keeps the generated code small enough for whole-stage codegen.
-    """
-    form = (F.when(t.rlike(_ISO), F.lit(1)).when(t.rlike(_US), F.lit(2))
+def _date_form(t: Column) -> Column:
+    """1 for ``yyyy-MM-dd``, 2 for ``M/d/yyyy``, 3 for a month name, else NULL."""
+    return (F.when(t.rlike(_ISO), F.lit(1)).when(t.rlike(_US), F.lit(2))
             .when(t.rlike(_NAMED), F.lit(3)))
-    toks = F.regexp_extract_all(t, F.lit(r"[0-9]+|[A-Za-z]+"), 0)
 
+
+def _date_tokens(t: Column) -> Column:
+    return F.regexp_extract_all(t, F.lit(r"[0-9]+|[A-Za-z]+"), 0)
+
+
+def _datetime_from_tokens(form: Column, toks: Column) -> Column:
+    """Rebuild the timestamp from the number and word tokens of a date text.
+
+    The form fixes which token is the year, month and day; tokens 4-6 are
+    the clock and a trailing ``AM``/``PM`` the marker.
+    ``try_make_timestamp_ntz`` rejects impossible dates (30 February).
+    """
     def tok(i: int) -> Column:
         return F.get(toks, i)
 
@@ -118,16 +122,40 @@ def parse_datetime(t: Column) -> Column:
     return F.when(form.isNotNull() & (year >= 1) & clock_ok, ts)
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and bind it for ``body`` (a one-element
+    ``transform``), so a long expression that uses it several times stays
+    small even where the optimizer inlines it into a filter."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def parse_datetime(t: Column) -> Column:
+    """Wall-clock ``timestamp_ntz`` of a trimmed DATE/TIME text, else NULL."""
+    parts = F.struct(_date_form(t).alias("f"), _date_tokens(t).alias("k"))
+    return _let(parts, lambda p: _datetime_from_tokens(p["f"], p["k"]))
+
+
+def _type_of_trimmed(t: Column) -> Column:
+    return (F.when(t == "", F.lit(None).cast("string"))
+            .when(is_integer_text(t), F.lit(INTEGER))
+            .when(is_real_text(t), F.lit(REAL))
+            .when(parse_datetime(t).isNotNull(), F.lit(DATETIME))
+            .otherwise(F.lit(TEXT)))
+
+
 def data_type(value: Column) -> Column:
     """Data type name of a cell value, NULL for NULL or blank cells."""
-    t = trimmed(value)
-    return (
-        F.when(value.isNull() | (t == ""), F.lit(None).cast("string"))
-        .when(is_integer_text(t), F.lit(INTEGER))
-        .when(is_real_text(t), F.lit(REAL))
-        .when(parse_datetime(t).isNotNull(), F.lit(DATETIME))
-        .otherwise(F.lit(TEXT))
-    )
+    return F.when(value.isNotNull(), _let(trimmed(value), _type_of_trimmed))
+
+
+def datetime_value(value: Column) -> Column:
+    """Wall-clock timestamp of a DATE/TIME cell, NULL for other cells."""
+    return _let(trimmed(value), parse_datetime)
+
+
+def with_data_type(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the ``data_type`` column for the cells in column ``value``."""
+    return df.withColumn("data_type", data_type(F.col(value)))
 
 
 def integer_value(value: Column) -> Column:

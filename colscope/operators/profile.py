@@ -93,8 +93,7 @@ def frequent_values(vc: DataFrame, keys: Sequence[str], k: int = 5,
 
 def typed_values(vc: DataFrame) -> DataFrame:
     """The value-count frame with each typed value's ``data_type``."""
-    return vc.withColumn("data_type", T.data_type(F.col("value"))).where(
-        F.col("data_type").isNotNull())
+    return T.with_data_type(vc).where(F.col("data_type").isNotNull())
 
 
 def type_counts(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -162,7 +161,7 @@ def real_stats(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def datetime_stats(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count and chronological earliest/latest of date and time cells."""
     dates = (typed.where(F.col("data_type") == T.DATETIME)
-             .select(*keys, "freq", T.parse_datetime(T.trimmed(F.col("value"))).alias("ts")))
+             .select(*keys, "freq", T.datetime_value(F.col("value")).alias("ts")))
     return dates.groupBy(*keys).agg(
         F.sum("freq").cast("long").alias("count"),
         F.min("ts").alias("min_value"), F.max("ts").alias("max_value"))

@@ -39,3 +39,26 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the shared folder for one job's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``colscope`` importable by the Python workers of this session.
+
+    Python UDFs refer to the package's modules by name.  When the package is
+    not installed on the executors, this zips it once per SparkContext and
+    adds the archive with ``addPyFile`` (the programmatic ``--py-files``).
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="colscope-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "colscope"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="colscope")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
