@@ -111,3 +111,19 @@ def read_dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     return CAT.catalog_coverage(read_table(spark, root, "open_datasets"),
                                 read_table(spark, root, "dataset_lines"))
+
+
+# -- Reference SQL (DuckDB dialect, tables registered as views by name) -------
+
+READ_DATASET_CATALOG_SQL = """
+SELECT DISTINCT dataset_id, dataset_id || '.tsv.gz' AS file_name FROM open_datasets"""
+
+CATALOG_COVERAGE_SQL = r"""
+WITH l AS (SELECT dataset_id, line_no, regexp_replace(line, '\r$', '') AS line FROM dataset_lines),
+s AS (SELECT dataset_id, bool_or(line_no = 0) AS head,
+             count(*) FILTER (WHERE line_no > 0 AND line <> '') AS n,
+             max(CASE WHEN line_no = 0 THEN len(string_split(line, chr(9))) END) AS w
+      FROM l GROUP BY 1)
+SELECT o.dataset_id, coalesce(head, false) AS has_lines, CAST(coalesce(n, 0) AS BIGINT) AS n_data_lines,
+       CAST(w AS INTEGER) AS n_columns
+FROM (SELECT DISTINCT dataset_id FROM open_datasets) o LEFT JOIN s USING (dataset_id)"""

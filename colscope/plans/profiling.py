@@ -177,3 +177,106 @@ def request_column_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def request_frequent_values(spark: SparkSession, root: str) -> DataFrame:
     return P.frequent_values(request_counts(spark, root), RK, count_name="count")
+
+
+# -- Reference SQL (DuckDB dialect, tables registered as views by name) -------
+
+_EXTRACTS_SQL = """
+WITH vc AS (SELECT DISTINCT extract_name, value, freq FROM column_extracts)
+"""
+
+NON_EMPTY_COUNTS_SQL = _EXTRACTS_SQL + """
+SELECT extract_name, CAST(coalesce(sum(CASE WHEN value IS NOT NULL AND value <> 'null'
+                                            THEN freq END), 0) AS BIGINT) AS n_non_empty
+FROM vc GROUP BY 1"""
+
+EMPTY_COUNTS_SQL = _EXTRACTS_SQL + """
+SELECT extract_name, CAST(coalesce(sum(CASE WHEN value IS NULL OR value = 'null'
+                                            THEN freq END), 0) AS BIGINT) AS n_empty
+FROM vc GROUP BY 1"""
+
+DISTINCT_COUNTS_SQL = _EXTRACTS_SQL + """
+SELECT extract_name, count(value) AS n_distinct FROM vc GROUP BY 1"""
+
+FREQUENT_VALUES_SQL = _EXTRACTS_SQL + """
+SELECT extract_name, CAST(rank AS INTEGER) AS rank, value, freq FROM (
+  SELECT *, row_number() OVER (PARTITION BY extract_name ORDER BY freq DESC, value) AS rank
+  FROM vc WHERE value IS NOT NULL) WHERE rank <= 5"""
+
+CANDIDATE_KEYS_SQL = _EXTRACTS_SQL + """
+SELECT extract_name FROM vc GROUP BY 1 HAVING max(freq) <= 1"""
+
+READ_VALUE_COUNTS_SQL = _EXTRACTS_SQL + r"""
+SELECT extract_name, split_part(extract_name, '.', 1) AS dataset_id,
+       regexp_replace(CASE WHEN strpos(extract_name, '.') > 0
+                           THEN substr(extract_name, strpos(extract_name, '.') + 1) ELSE '' END,
+                      '\.txt\.gz$', '') AS column_name,
+       value, freq
+FROM vc"""
+
+_CELLS_SQL = r"""
+WITH l AS (SELECT dataset_id, line_no, regexp_replace(line, '\r$', '') AS line FROM dataset_lines),
+h AS (SELECT dataset_id, string_split(line, chr(9)) AS header FROM l WHERE line_no = 0),
+d AS (SELECT dataset_id, line_no, string_split(line, chr(9)) AS f FROM l
+      WHERE line_no > 0 AND line <> ''),
+cols AS (SELECT dataset_id, CAST(i - 1 AS INTEGER) AS column_pos, header[i] AS column_name
+         FROM h, range(1, len(header) + 1) r(i)),
+cells AS (SELECT d.dataset_id, d.line_no AS row_no, cols.column_pos, cols.column_name,
+                 nullif(d.f[cols.column_pos + 1], '') AS value
+          FROM d JOIN cols USING (dataset_id)),
+nrows AS (SELECT h.dataset_id, count(d.line_no) AS n_rows FROM h LEFT JOIN d USING (dataset_id)
+          GROUP BY 1),
+cvc AS (SELECT dataset_id, column_pos, value, count(*) AS freq FROM cells GROUP BY ALL)
+"""
+
+READ_TSV_DATASET_SQL = _CELLS_SQL + """
+SELECT dataset_id, row_no, column_pos, column_name, value FROM cells"""
+
+DATASET_FREQUENT_VALUES_SQL = _CELLS_SQL + """
+SELECT dataset_id, column_pos, CAST(rank AS INTEGER) AS rank, value, count FROM (
+  SELECT dataset_id, column_pos, value, freq AS count,
+         row_number() OVER (PARTITION BY dataset_id, column_pos ORDER BY freq DESC, value) AS rank
+  FROM cvc WHERE value IS NOT NULL) WHERE rank <= 5"""
+
+COLUMN_COMPLETENESS_SQL = _CELLS_SQL + """,
+s AS (SELECT dataset_id, column_pos,
+             sum(CASE WHEN value IS NOT NULL AND value <> 'null' THEN freq ELSE 0 END) AS ne,
+             sum(CASE WHEN value IS NULL OR value = 'null' THEN freq ELSE 0 END) AS e,
+             count(value) AS nd, max(freq) <= 1 AS k
+      FROM cvc GROUP BY ALL)
+SELECT cols.dataset_id, cols.column_pos, cols.column_name, CAST(nrows.n_rows AS BIGINT) AS n_rows,
+       CAST(coalesce(ne, 0) AS BIGINT) AS n_non_empty, CAST(coalesce(e, 0) AS BIGINT) AS n_empty,
+       CAST(coalesce(nd, 0) AS BIGINT) AS n_distinct, coalesce(k, true) AS is_key
+FROM cols JOIN nrows USING (dataset_id) LEFT JOIN s USING (dataset_id, column_pos)"""
+
+MALFORMED_LINE_REPORT_SQL = r"""
+WITH l AS (SELECT dataset_id, line_no, regexp_replace(line, '\r$', '') AS line,
+                  len(string_split(regexp_replace(line, '\r$', ''), chr(9))) AS n FROM dataset_lines),
+w AS (SELECT dataset_id, n AS n_columns FROM l WHERE line_no = 0)
+SELECT l.dataset_id, CAST(max(w.n_columns) AS INTEGER) AS n_columns,
+       count(*) FILTER (WHERE line_no > 0 AND line <> '') AS n_rows,
+       count(*) FILTER (WHERE line_no > 0 AND line <> '' AND n < w.n_columns) AS n_short,
+       count(*) FILTER (WHERE line_no > 0 AND line <> '' AND n > w.n_columns) AS n_long,
+       count(*) FILTER (WHERE line_no > 0 AND line = '') AS n_blank
+FROM l LEFT JOIN w USING (dataset_id) GROUP BY 1"""
+
+_REQUEST_CELLS_SQL = """
+WITH src AS (SELECT * REPLACE (CAST(unique_key AS VARCHAR) AS unique_key) FROM service_requests),
+cells AS (UNPIVOT INCLUDE NULLS src ON COLUMNS(*) INTO NAME column_name VALUE value),
+rvc AS (SELECT column_name, value, count(*) AS freq FROM cells GROUP BY ALL)
+"""
+
+REQUEST_COLUMN_COMPLETENESS_SQL = _REQUEST_CELLS_SQL + """
+SELECT column_name,
+       CAST(sum(CASE WHEN value IS NOT NULL AND value <> 'null' THEN freq ELSE 0 END) AS BIGINT)
+         AS n_non_empty,
+       CAST(sum(CASE WHEN value IS NULL OR value = 'null' THEN freq ELSE 0 END) AS BIGINT)
+         AS n_empty,
+       count(value) AS n_distinct, max(freq) <= 1 AS is_key
+FROM rvc GROUP BY 1"""
+
+REQUEST_FREQUENT_VALUES_SQL = _REQUEST_CELLS_SQL + """
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count FROM (
+  SELECT column_name, value, freq AS count,
+         row_number() OVER (PARTITION BY column_name ORDER BY freq DESC, value) AS rank
+  FROM rvc WHERE value IS NOT NULL) WHERE rank <= 5"""

@@ -179,3 +179,107 @@ def request_housing_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- Reference SQL (DuckDB dialect, tables registered as views by name) -------
+# Each statement computes the same result as the job of the same name; the
+# tests run both and compare.
+
+_PARSED_SQL = r"""
+WITH p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(created_date, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)')
+         THEN try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') END AS c_ts,
+    CASE WHEN regexp_full_match(closed_date, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)')
+         THEN try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') END AS x_ts
+  FROM service_requests WHERE created_date IS NOT NULL),
+timed AS (
+  SELECT *, (epoch(x_ts) - epoch(c_ts)) / 86400.0 AS processing_time FROM p
+  WHERE (epoch(x_ts) - epoch(c_ts)) > 0),
+zipped AS (SELECT * FROM timed WHERE length(incident_zip) = 5),
+cleaned AS (SELECT * FROM zipped WHERE borough IS NOT NULL AND borough <> 'Unspecified')
+"""
+
+DISTINCT_ZIP_COUNT_SQL = _PARSED_SQL + """
+SELECT CAST(count(DISTINCT incident_zip) + max(CASE WHEN incident_zip IS NULL THEN 1 ELSE 0 END)
+            AS BIGINT) AS n_zips FROM timed"""
+
+DISTINCT_BOROUGHS_SQL = _PARSED_SQL + """
+SELECT DISTINCT 'before' AS stage, borough FROM zipped
+UNION ALL
+SELECT DISTINCT 'after' AS stage, borough FROM cleaned"""
+
+UNSPECIFIED_BOROUGH_TYPES_SQL = _PARSED_SQL + """
+SELECT DISTINCT complaint_type FROM zipped WHERE borough = 'Unspecified'"""
+
+TOP_COMPLAINT_TYPES_SQL = _PARSED_SQL + """
+SELECT complaint_type, count(*) AS count FROM cleaned GROUP BY complaint_type
+ORDER BY count DESC, complaint_type LIMIT 25"""
+
+COMPLAINTS_BY_BOROUGH_TYPE_SQL = _PARSED_SQL + """
+SELECT borough, complaint_type, count(*) AS count FROM cleaned GROUP BY ALL"""
+
+TOP_COMPLAINTS_PER_BOROUGH_SQL = _PARSED_SQL + """
+SELECT borough, CAST(rank AS INTEGER) AS rank, complaint_type, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY borough ORDER BY count DESC, complaint_type) AS rank
+  FROM (SELECT borough, complaint_type, count(*) AS count FROM cleaned GROUP BY 1, 2))
+WHERE rank <= 3"""
+
+COMPLAINTS_BY_MONTH_SQL = _PARSED_SQL + """
+SELECT CAST(month(c_ts) AS INTEGER) AS created_month, count(*) AS count FROM cleaned GROUP BY 1"""
+
+COMPLAINTS_BY_BOROUGH_MONTH_SQL = _PARSED_SQL + """
+SELECT borough, CAST(month(c_ts) AS INTEGER) AS created_month, count(*) AS count
+FROM cleaned GROUP BY 1, 2"""
+
+AVG_PROCESSING_BY_BOROUGH_SQL = _PARSED_SQL + """
+SELECT borough, avg(processing_time) AS avg_days FROM cleaned GROUP BY 1"""
+
+
+def _by(bucket: str, name: str, complaint: str) -> str:
+    return _PARSED_SQL + f"""
+SELECT {bucket} AS {name}, count(*) AS count FROM cleaned
+WHERE complaint_type = '{complaint}' GROUP BY 1"""
+
+
+HEAT_BY_MONTH_SQL = _by("CAST(month(c_ts) AS INTEGER)", "created_month", "HEAT/HOT WATER")
+HEAT_BY_HOUR_SQL = _by("CAST(hour(c_ts) AS INTEGER)", "hour", "HEAT/HOT WATER")
+NOISE_BY_MONTH_SQL = _by("CAST(month(c_ts) AS INTEGER)", "created_month", "Noise - Residential")
+NOISE_BY_HOUR_SQL = _by("CAST(hour(c_ts) AS INTEGER)", "hour", "Noise - Residential")
+NOISE_BY_DESCRIPTOR_SQL = _by("descriptor", "descriptor", "Noise - Residential")
+HEAT_BY_BOROUGH_SQL = _by("borough", "borough", "HEAT/HOT WATER")
+
+RENTAL_UNITS_BY_BOROUGH_SQL = """
+SELECT borough, CAST(sum(counted_rental_units) AS BIGINT) AS rental
+FROM housing_buildings GROUP BY 1"""
+
+HOUSING_UNITS_BY_BOROUGH_SQL = """
+SELECT borough, CAST(sum(counted_rental_units) AS BIGINT) AS rental,
+       CAST(sum(total_units) AS BIGINT) AS total
+FROM housing_buildings GROUP BY 1"""
+
+HEAT_VS_RENTAL_SHARE_SQL = _PARSED_SQL + r""",
+r AS (SELECT upper(regexp_replace(borough, '^\s+|\s+$', '', 'g')) AS borough,
+             sum(counted_rental_units) AS rental FROM housing_buildings GROUP BY 1),
+h AS (SELECT upper(regexp_replace(borough, '^\s+|\s+$', '', 'g')) AS borough,
+             count(*) AS heat FROM cleaned WHERE complaint_type = 'HEAT/HOT WATER' GROUP BY 1),
+b AS (SELECT coalesce(r.borough, h.borough) AS borough, coalesce(rental, 0) AS rental,
+             coalesce(heat, 0) AS heat FROM r FULL OUTER JOIN h ON r.borough = h.borough)
+SELECT borough,
+       CASE WHEN sum(rental) OVER () = 0 THEN NULL
+            ELSE 100.0 * rental / sum(rental) OVER () END AS rental_pct,
+       CASE WHEN sum(heat) OVER () = 0 THEN NULL
+            ELSE 100.0 * heat / sum(heat) OVER () END AS heat_pct
+FROM b"""
+
+CLEAN_REQUESTS_SQL = _PARSED_SQL + """
+SELECT unique_key, c_ts AS created_date, x_ts AS closed_date, agency, complaint_type,
+       descriptor, incident_zip, city, borough, latitude, longitude,
+       CAST(day(c_ts) AS INTEGER) AS created_day, CAST(month(c_ts) AS INTEGER) AS created_month,
+       CAST(year(c_ts) AS INTEGER) AS created_year, processing_time
+FROM cleaned"""
+
+CLEAN_HOUSING_SQL = """
+SELECT project_id, project_name, project_start_date, project_completion_date, borough,
+       latitude, longitude, counted_rental_units, counted_homeownership_units,
+       all_counted_units, total_units FROM housing_buildings"""

@@ -111,3 +111,17 @@ def label_column_extracts(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_path(spark, "semantic_types")
     DOC.write_semantic_documents(labels, path)
     return DOC.read_semantic_documents(spark, path)
+
+
+# -- Reference SQL (DuckDB dialect, tables registered as views by name) -------
+
+READ_DICTIONARIES_SQL = r"""
+SELECT label, t AS term, count(*) AS n_lines FROM (
+  SELECT label, regexp_replace(term, '^\s+|\s+$', '', 'g') AS t FROM dictionary_terms)
+WHERE t <> '' GROUP BY 1, 2"""
+
+READ_COLUMN_MANIFEST_SQL = """
+WITH names AS (SELECT DISTINCT unnest(regexp_extract_all(listing, '''([^'']*)''', 1)) AS extract_name
+               FROM extract_manifests)
+SELECT extract_name, extract_name IN (SELECT extract_name FROM column_extracts) AS found
+FROM names"""
