@@ -260,9 +260,19 @@ SELECT l.dataset_id, CAST(max(w.n_columns) AS INTEGER) AS n_columns,
        count(*) FILTER (WHERE line_no > 0 AND line = '') AS n_blank
 FROM l LEFT JOIN w USING (dataset_id) GROUP BY 1"""
 
-_REQUEST_CELLS_SQL = """
+# Every column of the request export, in file order.
+_REQUEST_COLUMNS = """unique_key, created_date, closed_date, agency, agency_name, complaint_type,
+descriptor, location_type, incident_zip, incident_address, street_name, cross_street_1,
+cross_street_2, intersection_street_1, intersection_street_2, address_type, city, landmark,
+facility_type, status, due_date, resolution_description, resolution_action_updated_date,
+community_board, bbl, borough, x_coordinate_state_plane, y_coordinate_state_plane,
+open_data_channel_type, park_facility_name, park_borough, vehicle_type, taxi_company_borough,
+taxi_pick_up_location, bridge_highway_name, bridge_highway_direction, road_ramp,
+bridge_highway_segment, latitude, longitude, location"""
+
+_REQUEST_CELLS_SQL = f"""
 WITH src AS (SELECT * REPLACE (CAST(unique_key AS VARCHAR) AS unique_key) FROM service_requests),
-cells AS (UNPIVOT INCLUDE NULLS src ON COLUMNS(*) INTO NAME column_name VALUE value),
+cells AS (SELECT * FROM src UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_REQUEST_COLUMNS}))),
 rvc AS (SELECT column_name, value, count(*) AS freq FROM cells GROUP BY ALL)
 """
 
