@@ -21,7 +21,7 @@ def parse_request_time(c: Column) -> Column:
     time zone and of daylight-saving gaps.
     """
     def part(i: int) -> Column:
-        return F.regexp_extract(c, REQUEST_TIME_SHAPE, i).cast("int")
+        return F.regexp_extract(c, REQUEST_TIME_SHAPE, i).try_cast("int")
 
     month, day, year, hour, minute, second = (part(i) for i in range(1, 7))
     marker = F.regexp_extract(c, REQUEST_TIME_SHAPE, 7)

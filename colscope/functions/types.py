@@ -89,17 +89,17 @@ def _datetime_from_tokens(form: Column, toks: Column) -> Column:
         return F.get(toks, i)
 
     months = F.array(*[F.lit(n) for n in MONTHS])
-    year = F.when(form == 1, tok(0)).otherwise(tok(2)).cast("int")
-    month = (F.when(form == 1, tok(1).cast("int"))
-             .when(form == 2, tok(0).cast("int"))
+    year = F.when(form == 1, tok(0)).otherwise(tok(2)).try_cast("int")
+    month = (F.when(form == 1, tok(1).try_cast("int"))
+             .when(form == 2, tok(0).try_cast("int"))
              .otherwise(F.array_position(months, F.lower(tok(0))).cast("int")))
-    day = F.when(form == 1, tok(2)).otherwise(tok(1)).cast("int")
+    day = F.when(form == 1, tok(2)).otherwise(tok(1)).try_cast("int")
     n = F.size(toks)
     last = F.element_at(toks, -1)
     marker = F.when((n > 3) & last.isin("AM", "PM"), last)
-    hour = tok(3).cast("int")
-    minute = tok(4).cast("int")
-    second = F.when(tok(5).rlike("^[0-9]+$"), tok(5).cast("int"))
+    hour = tok(3).try_cast("int")
+    minute = tok(4).try_cast("int")
+    second = F.when(tok(5).rlike("^[0-9]+$"), tok(5).try_cast("int"))
     has_time = n > 3
     clock_ok = (
         F.when(~has_time, F.lit(True))
