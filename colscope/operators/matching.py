@@ -145,6 +145,26 @@ def labels_matcher(spark: SparkSession, dictionary: dict[str, list[str]]):
     return matching_labels
 
 
+def token_labels_matcher(spark: SparkSession, rules: Sequence[Rule]):
+    """UDF ``value -> array<label>``: every token rule that some whitespace
+    token of the value satisfies (score at least 0.75 against a term)."""
+    token_rules = [r for r in rules if r.kind == TOKEN and r.terms is not None]
+    bc = _broadcast_terms(spark, {r.name: list(r.terms) for r in token_rules})
+
+    @pandas_udf(ArrayType(StringType()))
+    def matching_labels(values: pd.Series) -> pd.Series:
+        idx = _indexes(bc)
+        caches = {r.name: {} for r in token_rules}
+        out = []
+        for v in values:
+            out.append([] if v is None else
+                       [r.label for r in token_rules
+                        if S.token_matches(idx[r.name], v, r.upper_first, caches[r.name])])
+        return pd.Series(out)
+
+    return matching_labels
+
+
 # -- length-bucket join for dictionaries too large to broadcast ---------------
 
 @pandas_udf(StringType())

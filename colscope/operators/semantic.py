@@ -156,3 +156,19 @@ def fuzzy_value_match(spark: SparkSession, vc: DataFrame, terms: DataFrame,
         pairs = values.select("value", F.explode(matcher(F.col("value"))).alias("label"))
     return (vc.where(F.col("value").isNotNull()).join(pairs, "value")
             .select(*keys, "value", "label", "freq"))
+
+
+def fuzzy_token_match(spark: SparkSession, vc: DataFrame,
+                      keys: Sequence[str] = ("extract_name",),
+                      rules: Sequence[R.Rule] = R.RULES) -> DataFrame:
+    """``(key, value, label, freq)`` for values with a whitespace token that
+    resembles a term of a token rule (street, school, vehicle type, ...).
+
+    Each distinct value is scored once, and within a batch each distinct
+    token once per rule."""
+    ship_package(spark)
+    matcher = M.token_labels_matcher(spark, rules)
+    pairs = M.non_null_values(vc).select(
+        "value", F.explode(matcher(F.col("value"))).alias("label"))
+    return (vc.where(F.col("value").isNotNull()).join(pairs, "value")
+            .select(*keys, "value", "label", "freq"))

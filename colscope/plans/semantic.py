@@ -67,6 +67,12 @@ def fuzzy_value_match(spark: SparkSession, root: str) -> DataFrame:
     return SEM.fuzzy_value_match(spark, _vc(spark, root), _terms(spark, root))
 
 
+def fuzzy_token_match(spark: SparkSession, root: str) -> DataFrame:
+    """``(extract_name, value, label, freq)``: values with a token resembling a
+    term of a token rule."""
+    return SEM.fuzzy_token_match(spark, _vc(spark, root))
+
+
 def classify_values(spark: SparkSession, root: str) -> DataFrame:
     """``(extract_name, value, freq, label)``: each non-NULL value's first rule."""
     return SEM.classify_values(spark, _vc(spark, root), _terms(spark, root))

@@ -119,6 +119,15 @@ def test_fuzzy_pairs_by_broadcast_and_by_join(spark, frames):
     assert joined == want
 
 
+def test_fuzzy_token_pairs(spark, frames):
+    vc, terms, rows = frames
+    token_rules = [r for r in R.RULES if r.kind == R.TOKEN]
+    want = {(e, v, r.label, f) for e, v, f in rows if v is not None for r in token_rules
+            if brute_label(v, {}, (r,)) == r.label}
+    got = {tuple(r) for r in SEM.fuzzy_token_match(spark, vc).collect()}
+    assert got == want and want
+
+
 def _brute_dominant(counts: dict[str, dict[str, int]], share: float = 0.5, k: int = 3):
     tie = {label: i for i, label in enumerate(R.LABEL_TIE_ORDER)}
     out = {}
@@ -166,6 +175,7 @@ def test_dominant_labels_break_ties_and_keep_close_labels(spark):
 def test_single_rule_detection(spark, frames, rule):
     vc, terms, rows = frames
     dictionary = _dictionary()
+
     def hit(v: str) -> bool:
         return brute_label(v, dictionary, (rule,)) == rule.label
 
