@@ -37,21 +37,34 @@ MAX_BROADCAST_TERMS = 200_000
 _INDEX_CACHE: dict = {}
 
 
+def _once(udf):
+    """Keep Catalyst from copying a scoring UDF into other operators.
+
+    The scorers are deterministic, but a filter on their result (or on a
+    label derived from it) would otherwise be pushed below the distinct
+    values and inferred across the join back to the value counts, scoring
+    every cell instead of every distinct value.  Declaring the UDF
+    non-deterministic pins it to the projection where it is written.
+    """
+    return udf.asNondeterministic()
+
+
 def term_lists(terms: DataFrame, labels: Sequence[str] | None = None,
                limit: int = MAX_BROADCAST_TERMS) -> dict[str, list[str]] | None:
     """Trimmed, non-empty, distinct terms per label, or None when too many.
 
-    The count is taken before the terms are collected, so an unexpectedly
-    large dictionary never reaches the driver.
+    At most ``limit + 1`` rows are ever fetched, so an unexpectedly large
+    dictionary never reaches the driver: one row past the limit means "too
+    many" and the caller switches to the join strategy.
     """
     t = terms.select("label", trim_term(F.col("term")).alias("term")).where(F.col("term") != "")
     if labels is not None:
         t = t.where(F.col("label").isin(list(labels)))
-    t = t.distinct()
-    if t.count() > limit:
+    rows = t.distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
     out: dict[str, list[str]] = {}
-    for row in t.collect():
+    for row in rows:
         out.setdefault(row["label"], []).append(row["term"])
     return out
 
@@ -108,7 +121,7 @@ def first_fuzzy_rule(spark: SparkSession, rules: Sequence[Rule],
             out.append(best)
         return pd.Series(out, dtype="int32")
 
-    return first_rule
+    return _once(first_rule)
 
 
 def rule_matcher(spark: SparkSession, rule: Rule, terms: Iterable[str]):
@@ -122,7 +135,7 @@ def rule_matcher(spark: SparkSession, rule: Rule, terms: Iterable[str]):
         return pd.Series([bool(v is not None and _rule_hit(rule, index, v, cache))
                           for v in values], dtype="bool")
 
-    return matches
+    return _once(matches)
 
 
 def labels_matcher(spark: SparkSession, dictionary: dict[str, list[str]]):
@@ -142,7 +155,7 @@ def labels_matcher(spark: SparkSession, dictionary: dict[str, list[str]]):
             out.append([lb for lb in labels if idx[lb].matches(low, strict=True)])
         return pd.Series(out)
 
-    return matching_labels
+    return _once(matching_labels)
 
 
 def token_labels_matcher(spark: SparkSession, rules: Sequence[Rule]):
@@ -162,7 +175,7 @@ def token_labels_matcher(spark: SparkSession, rules: Sequence[Rule]):
                         if S.token_matches(idx[r.name], v, r.upper_first, caches[r.name])])
         return pd.Series(out)
 
-    return matching_labels
+    return _once(matching_labels)
 
 
 # -- length-bucket join for dictionaries too large to broadcast ---------------
@@ -200,12 +213,28 @@ def value_label_pairs_by_join(values: DataFrame, terms: DataFrame) -> DataFrame:
     v = v.withColumn("tlen", F.explode(F.sequence(lo, F.greatest(lo, hi)))).where(
         F.col("tlen") <= hi)
     pairs = v.join(t, "tlen")
-    return (pairs.where(_pair_passes(F.col("lv"), F.col("lt")))
+    return (pairs.where(_once(_pair_passes)(F.col("lv"), F.col("lt")))
             .select("value", "label").distinct())
 
 
+def scoring_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-bound scoring: at least the shuffle partitions and
+    four tasks per core of the cluster."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+
+
 def non_null_values(vc: DataFrame) -> DataFrame:
-    return vc.select("value").where(F.col("value").isNotNull()).distinct()
+    """Distinct non-NULL values, spread evenly for scoring.
+
+    The distinct runs first (partial aggregation on the map side, so a value
+    held by many cells crosses the shuffle once per map task); the distinct
+    values are then hash-partitioned to an explicit partition count.  Few
+    bytes but much CPU per value: without the explicit count, adaptive
+    execution would coalesce them into one or two tasks by size.
+    """
+    values = vc.select("value").where(F.col("value").isNotNull()).distinct()
+    return values.repartition(scoring_partitions(vc.sparkSession), "value")
 
 
 def matched_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
