@@ -9,11 +9,12 @@ same answer:
   executor as one broadcast variable and an Arrow-batched pandas UDF scores
   each batch of distinct values with the pruned scorer of
   ``functions.similarity``;
-* **length-bucket join**, used once the dictionary exceeds
-  ``MAX_BROADCAST_TERMS``: every value is expanded to the term lengths that
-  could reach the threshold, equi-joined with the terms on ``(label,
-  length)``, and each surviving pair is scored.  Nothing is broadcast and
-  the pairs spread over the shuffle partitions.
+* **prefix-filter join**, used once the dictionary exceeds
+  ``MAX_BROADCAST_TERMS``: values and terms are written as character tokens,
+  and an equi-join on the rarest few tokens of each string yields exactly
+  the pairs that share enough characters to pass; those candidates, within
+  the length bound, are scored.  Nothing is broadcast, and no value meets a
+  term it shares too few characters with.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
@@ -178,7 +179,18 @@ def token_labels_matcher(spark: SparkSession, rules: Sequence[Rule]):
     return _once(matching_labels)
 
 
-# -- length-bucket join for dictionaries too large to broadcast ---------------
+# -- prefix-filter join for dictionaries too large to broadcast --------------
+#
+# A value and a term can score above 0.75 only if they share many characters:
+# ``8M > 3(la + lb)`` and ``M`` never exceeds the size of the multiset
+# intersection of their characters.  Writing each string as the set of tokens
+# ``char#k`` (the k-th occurrence of ``char``) turns that multiset
+# intersection into a set intersection.  With every string's tokens ordered
+# rarest first, two strings sharing at least ``t`` tokens must share one
+# among the first ``len - t + 1`` tokens of each (prefix filtering), so an
+# equi-join on prefix tokens finds every pair that can pass, and only those
+# candidates are scored exactly.  ``t`` is taken at the smallest partner
+# length the length bound allows, so it is valid for every partner.
 
 @pandas_udf(StringType())
 def python_lower(values: pd.Series) -> pd.Series:
@@ -186,34 +198,79 @@ def python_lower(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else v.lower())
 
 
+@pandas_udf(ArrayType(StringType()))
+def _char_tokens(values: pd.Series) -> pd.Series:
+    """``char#k`` for the k-th occurrence of each code point of the text."""
+    def tokens(text: str) -> list[str]:
+        seen: dict[str, int] = {}
+        out = []
+        for ch in text:
+            k = seen[ch] = seen.get(ch, 0) + 1
+            out.append(f"{ch}#{k}")
+        return out
+    return values.map(tokens)
+
+
 @pandas_udf(BooleanType())
 def _pair_passes(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([S.passes(S.matching_characters(x, y), len(x), len(y), True)
                       for x, y in zip(a, b)], dtype="bool")
 
 
+def _shortest_partner(n: Column) -> Column:
+    """Smallest partner length with ``8 min(la, lb) > 3 (la + lb)``."""
+    return F.floor(n * 3 / 5).cast("int") + 1
+
+
+def _longest_partner(n: Column) -> Column:
+    return F.ceil(n * 5 / 3).cast("int") - 1
+
+
+def _prefix_length(n: Column) -> Column:
+    """Tokens of a string of length ``n`` that must hold a shared token."""
+    shared = F.floor((n + _shortest_partner(n)) * 3 / 8).cast("int") + 1
+    return n - shared + 1
+
+
+def _prefixes(strings: DataFrame, text: str, rank: DataFrame) -> DataFrame:
+    """``(text, tok)`` for the rarest ``_prefix_length`` tokens of each text."""
+    toks = strings.select(text, F.explode(_char_tokens(F.col(text))).alias("tok"))
+    ranked = toks.join(rank, "tok")
+    w = Window.partitionBy(text).orderBy(F.col("df").asc(), F.col("tok").asc())
+    return (ranked.withColumn("_i", F.row_number().over(w))
+            .where(F.col("_i") <= _prefix_length(F.length(text)))
+            .select(text, "tok"))
+
+
 def value_label_pairs_by_join(values: DataFrame, terms: DataFrame) -> DataFrame:
     """``(value, label)`` where the value scores > 0.75 against a label term.
 
-    Values and terms meet on equal ``(length)`` after each value is expanded
-    to the term lengths that can pass, so no pair outside the length bound
-    is ever formed.  Python lower-casing keeps lengths consistent with the
-    scorer.
+    Nothing is broadcast and no pair outside the character and length bounds
+    is formed: candidates come from an equi-join on shared prefix tokens,
+    are checked against the length bound and then scored exactly.  Python
+    lower-casing keeps lengths and characters as the scorer sees them.
     """
     t = (terms.select("label", trim_term(F.col("term")).alias("term"))
-         .where(F.col("term") != "").distinct()
-         .select("label", python_lower(F.col("term")).alias("lt"))
-         .withColumn("tlen", F.length("lt")).distinct())
+         .where(F.col("term") != "")
+         .select("label", python_lower(F.col("term")).alias("lt")).distinct())
     v = (values.select("value").where(F.col("value").isNotNull()).distinct()
          .withColumn("lv", python_lower(F.col("value")))
-         .withColumn("vlen", F.length("lv"))
-         .where(F.col("vlen") > 0))
-    lo = F.floor(F.col("vlen") * 3 / 5).cast("int") + 1
-    hi = F.ceil(F.col("vlen") * 5 / 3).cast("int") - 1
-    v = v.withColumn("tlen", F.explode(F.sequence(lo, F.greatest(lo, hi)))).where(
-        F.col("tlen") <= hi)
-    pairs = v.join(t, "tlen")
-    return (pairs.where(_once(_pair_passes)(F.col("lv"), F.col("lt")))
+         .where(F.length("lv") > 0))
+    lowered_values = v.select("lv").distinct()
+    lowered_terms = t.select("lt").distinct()
+    # Document frequency of every token over values and terms: rarest first.
+    rank = (lowered_values.select(F.explode(_char_tokens(F.col("lv"))).alias("tok"))
+            .unionByName(lowered_terms.select(
+                F.explode(_char_tokens(F.col("lt"))).alias("tok")))
+            .groupBy("tok").agg(F.count(F.lit(1)).alias("df")))
+    candidates = (_prefixes(lowered_values, "lv", rank)
+                  .join(_prefixes(lowered_terms, "lt", rank), "tok")
+                  .select("lv", "lt").distinct())
+    vlen, tlen = F.length("lv"), F.length("lt")
+    candidates = candidates.where((tlen >= _shortest_partner(vlen))
+                                  & (tlen <= _longest_partner(vlen)))
+    passing = candidates.where(_once(_pair_passes)(F.col("lv"), F.col("lt")))
+    return (passing.join(t, "lt").join(v, "lv")
             .select("value", "label").distinct())
 
 

@@ -8,6 +8,7 @@ labels on small frames that hold awkward values.
 
 from __future__ import annotations
 
+import os
 import re
 from difflib import SequenceMatcher
 
@@ -203,3 +204,28 @@ def test_pruned_scorer_is_exact(value, terms, strict):
     else:
         want = bool(low) and any(_ratio(low, t) >= 0.75 for t in lowered)
     assert index.matches(low, strict) == want
+
+
+_word = st.text(alphabet=st.sampled_from(list("aabbcdeeéxy Z")), min_size=1, max_size=12)
+
+
+@settings(max_examples=5, deadline=None)
+@given(values=st.lists(_word, min_size=1, max_size=60, unique=True),
+       terms=st.lists(_word, min_size=1, max_size=40))
+def test_prefix_filter_join_finds_every_match(spark, values, terms):
+    vdf = spark.createDataFrame([(v,) for v in values], "value string")
+    tdf = spark.createDataFrame([("lab", t) for t in terms], "label string, term string")
+    got = {r.value for r in M.value_label_pairs_by_join(vdf, tdf).collect()}
+    lowered = {t.strip().lower() for t in terms if t.strip()}
+    want = {v for v in values if any(_ratio(v.lower(), t) > 0.75 for t in lowered)}
+    assert got == want
+
+
+def test_both_strategies_agree_on_the_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    vc = spark.read.parquet(f"{root}/column_extracts.parquet")
+    terms = spark.read.parquet(f"{root}/dictionary_terms.parquet")
+    broadcast = {(r.value, r.label) for r in SEM.fuzzy_value_match(spark, vc, terms).collect()}
+    joined = {(r.value, r.label) for r in
+              M.value_label_pairs_by_join(M.non_null_values(vc), terms).collect()}
+    assert joined == broadcast and broadcast
