@@ -14,22 +14,22 @@ REQUEST_TIME_SHAPE = (
 def parse_request_time(c: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` of a request time, NULL unless well formed.
 
-    The fields are taken apart by the shape regex and rebuilt with
-    ``try_make_timestamp_ntz``, which rejects impossible dates without
-    raising; the 12-hour clock (1-12, 12 AM being midnight) is checked here.
-    Working on wall-clock time keeps results independent of the session
-    time zone and of daylight-saving gaps.
+    One regex test checks the shape; its fields have fixed widths, so they
+    are then cut out by position and rebuilt with ``try_make_timestamp_ntz``,
+    which rejects impossible dates without raising.  The 12-hour clock (1-12,
+    12 AM being midnight) is checked here.  Working on wall-clock time keeps
+    results independent of the session time zone and of daylight-saving gaps.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, REQUEST_TIME_SHAPE, i).try_cast("int")
-
-    month, day, year, hour, minute, second = (part(i) for i in range(1, 7))
-    marker = F.regexp_extract(c, REQUEST_TIME_SHAPE, 7)
-    hour24 = hour % 12 + F.when(marker == "PM", 12).otherwise(0)
-    valid = (c.rlike(REQUEST_TIME_SHAPE) & (year >= 1) & (hour >= 1) & (hour <= 12)
-             & (minute <= 59) & (second <= 59))
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour24, minute,
-                                                  second.cast("decimal(8,6)")))
+    def part(pos: int, n: int) -> Column:
+        return F.substring(c, pos, n).try_cast("int")
+
+    month, day, year = part(1, 2), part(4, 2), part(7, 4)
+    hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
+    hour24 = hour % 12 + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
+    clock_ok = (year >= 1) & (hour >= 1) & (hour <= 12) & (minute <= 59) & (second <= 59)
+    return F.when(c.rlike(REQUEST_TIME_SHAPE),
+                  F.when(clock_ok, F.try_make_timestamp_ntz(
+                      year, month, day, hour24, minute, second.cast("decimal(8,6)"))))
 
 
 def days_between(start: Column, end: Column) -> Column:
