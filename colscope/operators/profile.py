@@ -92,8 +92,17 @@ def frequent_values(vc: DataFrame, keys: Sequence[str], k: int = 5,
 
 
 def typed_values(vc: DataFrame) -> DataFrame:
-    """The value-count frame with each typed value's ``data_type``."""
-    return T.with_data_type(vc).where(F.col("data_type").isNotNull())
+    """The value-count frame with each typed value's ``data_type``.
+
+    Blank and NULL cells (which have no type) are dropped with a cheap test
+    that may run below the aggregation that built ``vc``.  The type itself
+    is decided once per distinct value: its expression also reads ``freq``
+    (positive for every counted value), an output of that aggregation, so no
+    filter on ``data_type`` can be pushed beneath it to run once per cell.
+    """
+    present = vc.where(F.col("value").isNotNull() & (T.trimmed(F.col("value")) != ""))
+    per_value = F.when(F.col("freq") > 0, T.data_type(F.col("value")))
+    return present.withColumn("data_type", per_value)
 
 
 def type_counts(typed: DataFrame, keys: Sequence[str]) -> DataFrame:

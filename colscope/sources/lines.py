@@ -54,25 +54,47 @@ def data_rows(lines: DataFrame) -> DataFrame:
             .select("dataset_id", "line_no", fields(F.col("line")).alias("fields")))
 
 
+def _cell(fields: Column, i: Column) -> Column:
+    """Field ``i`` of a line, NULL when it is absent or empty."""
+    return F.nullif(F.get(fields, i), F.lit(""))
+
+
 def read_tsv_dataset(lines: DataFrame) -> DataFrame:
     """One row per cell: ``(dataset_id, row_no, column_pos, column_name, value)``.
 
     Every non-empty data line gives one row per header column; a field that
-    is absent or empty is NULL, and the text is otherwise unchanged.
+    is absent or empty is NULL, and the text is otherwise unchanged.  The
+    cells of a line are built in one pass over its fields and then
+    exploded, so a line costs time linear in its width.
     """
     rows = data_rows(lines).join(headers(lines), "dataset_id")
-    cell = F.posexplode("header").alias("column_pos", "column_name")
-    exploded = rows.select("dataset_id", F.col("line_no").alias("row_no"), "fields", cell)
-    return exploded.select(
-        "dataset_id", "row_no", F.col("column_pos").cast("int").alias("column_pos"),
-        "column_name",
-        F.nullif(F.get("fields", F.col("column_pos")), F.lit("")).alias("value"))
+    cells = F.transform("header", lambda name, i: F.struct(
+        i.cast("int").alias("column_pos"), name.alias("column_name"),
+        _cell(F.col("fields"), i).alias("value")))
+    return (rows.select("dataset_id", F.col("line_no").alias("row_no"),
+                        F.explode(cells).alias("c"))
+            .select("dataset_id", "row_no", "c.column_pos", "c.column_name", "c.value"))
+
+
+def header_widths(lines: DataFrame) -> DataFrame:
+    """``(dataset_id, n_columns)``: fields in each dataset's header."""
+    return headers(lines).select("dataset_id", F.size("header").alias("n_columns"))
 
 
 def cell_value_counts(lines: DataFrame) -> DataFrame:
-    """Value-count frame of every dataset column, keyed by ``CELL_KEY``."""
-    cells = read_tsv_dataset(lines)
-    return (cells.groupBy("dataset_id", "column_pos", "value")
+    """Value-count frame of every dataset column, keyed by ``CELL_KEY``.
+
+    Only the header widths meet the lines (one small row per dataset); each
+    line's cells are cut out in one pass and counted with a partial
+    aggregation before the shuffle, so a very large dataset is collapsed to
+    its distinct values on the map side.
+    """
+    rows = data_rows(lines).join(header_widths(lines), "dataset_id")
+    values = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1),
+                         lambda i: _cell(F.col("fields"), i))
+    cells = rows.select("dataset_id", F.posexplode(values).alias("column_pos", "value"))
+    return (cells.groupBy("dataset_id", F.col("column_pos").cast("int").alias("column_pos"),
+                          "value")
             .agg(F.count(F.lit(1)).alias("freq")))
 
 
