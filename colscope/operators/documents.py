@@ -40,31 +40,32 @@ def _entry(type_name: str, count, max_value=None, min_value=None, mean=None, std
         c(average_length, "double").alias("average_length"))
 
 
-def column_profiles(vc: DataFrame, typed: DataFrame, keys: Sequence[str], k: int = 5) -> DataFrame:
-    """One row per column: counts, key test, frequent values and type stats."""
+def column_profiles(typed_all: DataFrame, keys: Sequence[str], k: int = 5) -> DataFrame:
+    """One row per column: counts, key test, frequent values and type stats.
+
+    ``typed_all`` holds every value of every column with its ``freq`` and
+    ``data_type`` (NULL for NULL and blank cells).  All counts and numbers
+    come from ``profile.column_statistics`` (two aggregation passes); the
+    three top-k lists are pre-limited per map task before their shuffles.
+    """
     keys = list(keys)
-    comp = P.completeness(vc, keys)
-    freq = _nested(P.frequent_values(vc, keys, k), keys, "rank", F.col("value"),
+    stats = P.column_statistics(typed_all, keys)
+    typed = typed_all.where(F.col("data_type").isNotNull())
+    freq = _nested(P.frequent_values(typed_all, keys, k), keys, "rank", F.col("value"),
                    "frequent_values")
-
-    ints = P.integer_stats(typed, keys).select(*keys, F.lit(0).alias("_p"), _entry(
-        T.INTEGER, F.col("count"), F.col("max_value"), F.col("min_value"),
-        F.col("mean"), F.col("stddev")).alias("_e"))
-    reals = P.real_stats(typed, keys).select(*keys, F.lit(1).alias("_p"), _entry(
-        T.REAL, F.col("count"), F.col("max_value"), F.col("min_value"),
-        F.col("mean"), F.col("stddev")).alias("_e"))
-    dates = P.datetime_stats(typed, keys).select(*keys, F.lit(2).alias("_p"), _entry(
-        T.DATETIME, F.col("count"), F.col("max_value"), F.col("min_value")).alias("_e"))
     short = _nested(P.shortest_values(typed, keys, k), keys, "rank", F.col("value"), "_s")
     long_ = _nested(P.longest_values(typed, keys, k), keys, "rank", F.col("value"), "_l")
-    texts = (P.average_text_length(typed, keys).join(short, keys, "left").join(long_, keys, "left")
-             .select(*keys, F.lit(3).alias("_p"), _entry(
-                 T.TEXT, F.col("count"), shortest=F.col("_s"), longest=F.col("_l"),
-                 average_length=F.col("average_length")).alias("_e")))
-    types = _nested(ints.unionByName(reals).unionByName(dates).unionByName(texts),
-                    keys, "_p", F.col("_e"), "data_types")
-
-    return (comp.join(freq, keys, "left").join(types, keys, "left")
+    entries = F.array(
+        _entry(T.INTEGER, F.col("int_count"), F.col("int_max"), F.col("int_min"),
+               F.col("int_mean"), F.col("int_stddev")),
+        _entry(T.REAL, F.col("real_count"), F.col("real_max"), F.col("real_min"),
+               F.when(F.col("real_max").isNotNull(), F.col("real_mean")),
+               F.col("real_stddev")),
+        _entry(T.DATETIME, F.col("date_count"), F.col("date_max"), F.col("date_min")),
+        _entry(T.TEXT, F.col("text_count"), shortest=F.col("_s"), longest=F.col("_l"),
+               average_length=F.col("text_avg_length")))
+    present = F.filter(entries, lambda e: e["count"].isNotNull())
+    return (stats.join(freq, keys, "left").join(short, keys, "left").join(long_, keys, "left")
             .select(*keys,
                     F.col("n_non_empty").alias("number_non_empty_cells"),
                     F.col("n_empty").alias("number_empty_cells"),
@@ -72,8 +73,7 @@ def column_profiles(vc: DataFrame, typed: DataFrame, keys: Sequence[str], k: int
                     "is_key",
                     F.coalesce("frequent_values", F.array().cast("array<string>"))
                     .alias("frequent_values"),
-                    F.coalesce("data_types", F.array().cast(
-                        f"array<struct<{_DT}>>")).alias("data_types")))
+                    present.alias("data_types")))
 
 
 _DT = ("type:string,count:bigint,max_value:string,min_value:string,mean:double,"

@@ -206,3 +206,63 @@ def type_sets(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
                   .alias("_r")))
     return ranks.select(*keys, F.transform("_r", lambda r: F.element_at(order, r.cast("int")))
                         .alias("types"))
+
+
+def column_statistics(typed_all: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Completeness and the statistics of every data type, one row per column.
+
+    ``typed_all`` is a value-count frame with ``data_type`` for every value
+    (NULL for NULL and blank cells).  The individual operators above each
+    aggregate once; a profile needs all of them, so here they are folded
+    into two passes over the typed values: one conditional aggregation
+    (counts, key test, 64-bit extremes, first moments, earliest and latest
+    dates, text lengths) and one more for the squared deviations from the
+    means.  Output columns: ``n_non_empty, n_empty, n_distinct, is_key``,
+    then ``int_*``, ``real_*``, ``date_*`` and ``text_*`` statistics, with a
+    type's count NULL when the column holds none of it.
+    """
+    keys = list(keys)
+    v, f, dt = F.col("value"), F.col("freq"), F.col("data_type")
+    empty = _is_empty(v)
+    is_int, is_real = dt == T.INTEGER, dt == T.REAL
+    is_date, is_text = dt == T.DATETIME, dt == T.TEXT
+    x = T.number_value(v)
+    real_fin = is_real & T.is_finite(x)
+    rows = typed_all.select(
+        *keys, "value", "freq", "data_type",
+        F.when(is_int, x).alias("_xi"),
+        F.when(real_fin, x).alias("_xr"))
+    first = rows.groupBy(*keys).agg(
+        F.sum(F.when(~empty, f).otherwise(0)).cast("long").alias("n_non_empty"),
+        F.sum(F.when(empty, f).otherwise(0)).cast("long").alias("n_empty"),
+        F.count("value").cast("long").alias("n_distinct"),
+        (F.max("freq") <= 1).alias("is_key"),
+        F.sum(F.when(is_int, f)).cast("long").alias("int_count"),
+        F.max(F.when(is_int, T.integer_value(v))).alias("int_max"),
+        F.min(F.when(is_int, T.integer_value(v))).alias("int_min"),
+        F.try_divide(F.sum(F.when(is_int, f * F.col("_xi"))),
+                     F.sum(F.when(is_int, f))).alias("int_mean"),
+        F.sum(F.when(is_real, f)).cast("long").alias("real_count"),
+        F.sum(F.when(real_fin, f)).alias("_real_n"),
+        F.max("_xr").alias("real_max"), F.min("_xr").alias("real_min"),
+        F.try_divide(F.sum(F.when(real_fin, f * F.col("_xr"))),
+                     F.sum(F.when(real_fin, f))).alias("real_mean"),
+        F.sum(F.when(is_date, f)).cast("long").alias("date_count"),
+        F.min(F.when(is_date, T.datetime_value(v))).alias("date_min"),
+        F.max(F.when(is_date, T.datetime_value(v))).alias("date_max"),
+        F.sum(F.when(is_text, f)).cast("long").alias("text_count"),
+        F.try_divide(F.sum(F.when(is_text, F.length(v) * f)),
+                     F.sum(F.when(is_text, f))).cast("double").alias("text_avg_length"))
+    # Second pass: squared deviations of the numeric cells from their means.
+    numeric = rows.where(F.col("_xi").isNotNull() | F.col("_xr").isNotNull())
+    spread = (numeric.join(first.select(*keys, "int_mean", "real_mean"), keys)
+              .groupBy(*keys).agg(
+                  F.sum(f * (F.col("_xi") - F.col("int_mean")) ** 2).alias("_int_ss"),
+                  F.sum(f * (F.col("_xr") - F.col("real_mean")) ** 2).alias("_real_ss")))
+    out = first.join(spread, keys, "left")
+    int_sd = F.when(F.col("int_count") > 1,
+                    F.sqrt(F.col("_int_ss") / (F.col("int_count") - 1)))
+    real_sd = F.when(F.col("_real_n") > 1,
+                     F.sqrt(F.col("_real_ss") / (F.col("_real_n") - 1)))
+    return out.withColumn("int_stddev", int_sd).withColumn("real_stddev", real_sd).drop(
+        "_int_ss", "_real_ss", "_real_n")

@@ -35,9 +35,7 @@ def profile_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Profile documents ``(dataset_name, columns)`` of every dataset in ``lines``."""
     vc = L.cell_value_counts(lines)
     typed_all = _materialise(spark, with_data_type(vc), "typed_cells")
-    vc_back = typed_all.select(*L.CELL_KEY, "value", "freq")
-    typed = typed_all.where(F.col("data_type").isNotNull())
-    profiles = DOCS.column_profiles(vc_back, typed, L.CELL_KEY)
+    profiles = DOCS.column_profiles(typed_all, L.CELL_KEY)
     return DOCS.dataset_documents(profiles, L.header_columns(lines), "dataset_id", "column_pos")
 
 
@@ -70,9 +68,7 @@ def profile_service_requests(spark: SparkSession, root: str) -> DataFrame:
     cells = request_cells(requests)
     vc = P.value_counts(cells, ["column_name"])
     typed_all = _materialise(spark, with_data_type(vc), "typed_request_cells")
-    vc_back = typed_all.select("column_name", "value", "freq")
-    typed = typed_all.where(F.col("data_type").isNotNull())
-    profiles = DOCS.column_profiles(vc_back, typed, ["column_name"]).withColumn(
+    profiles = DOCS.column_profiles(typed_all, ["column_name"]).withColumn(
         "dataset", F.lit("service_requests"))
     order = F.create_map(*[x for i, c in enumerate(requests.columns)
                            for x in (F.lit(c), F.lit(i))])
