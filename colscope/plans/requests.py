@@ -136,8 +136,9 @@ def request_housing_report(spark: SparkSession, root: str) -> DataFrame:
     so a dashboard can pick any chart by ``report``.
     """
     raw = _raw(spark, root)
-    requests = write_clean_requests(spark, raw, new_work_path(spark, "report_requests"))
-    housing = clean_housing(spark, root)
+    write_clean_requests(spark, raw, new_work_path(spark, "report_requests"))
+    clean_housing(spark, root)
+    requests, housing = spark.table(REQUESTS_VIEW), spark.table(HOUSING_VIEW)
 
     def rows(report: str, df: DataFrame, borough=None, bucket=None, label=None,
              value="count", value2=None) -> DataFrame:
