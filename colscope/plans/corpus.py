@@ -10,7 +10,7 @@ which also makes the job restartable from there after an executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colscope.functions.types import with_data_type
@@ -21,6 +21,7 @@ from colscope.plans.profiling import request_cells
 from colscope.session import new_work_path, read_table
 from colscope.sources import catalog as CAT
 from colscope.sources import documents as DOC
+from colscope.sources import extracts as X
 from colscope.sources import lines as L
 
 
@@ -82,6 +83,31 @@ def profile_service_requests(spark: SparkSession, root: str) -> DataFrame:
     return DOC.read_profiles(spark, path)
 
 
+def profile_column_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Profile documents built from the column extracts alone.
+
+    Extracts name their dataset and column (``<dataset_id>.<column>.txt.gz``),
+    so they are grouped into one document per dataset with one entry per
+    extracted column, in column-name order.  The statistics are those of
+    ``dataset_profile``, computed from the value counts the extracts carry;
+    the documents are written as JSON lines to the shared folder and read
+    back from there.
+    """
+    keys = ["dataset_id", "column_name"]
+    vc = X.read_value_counts(read_table(spark, root, "column_extracts"))
+    typed_all = _materialise(spark, with_data_type(vc.select(*keys, "value", "freq")),
+                             "typed_extract_cells")
+    profiles = DOCS.column_profiles(typed_all, keys)
+    order = Window.partitionBy("dataset_id").orderBy("column_name")
+    columns = (vc.select(*keys).distinct()
+               .withColumn("column_pos", (F.row_number().over(order) - 1).cast("int")))
+    docs = DOCS.dataset_documents(profiles.join(columns, keys).drop("column_name"),
+                                  columns, "dataset_id", "column_pos")
+    path = new_work_path(spark, "extract_profiles")
+    DOC.write_profile_documents(docs, path)
+    return DOC.read_profiles(spark, path)
+
+
 def type_cooccurrence_report(spark: SparkSession, root: str) -> DataFrame:
     """Profile the catalog, read the written documents back and report, per
     itemset size 1 to 4, how many columns hold each combination of data

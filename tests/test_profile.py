@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import os
 import statistics
 
 import pytest
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from colscope.functions import types as T
 from colscope.operators import itemsets as I
 from colscope.operators import profile as P
+from colscope.plans import corpus, profiling
 
 TYPE_CASES = [
     ("42", T.INTEGER), (" -7 ", T.INTEGER), ("+1_000", T.INTEGER), ("1__0", T.TEXT),
@@ -217,3 +219,29 @@ def test_type_itemsets(spark, contiguous):
     assert got == want
     freq = {r.data_type: r.n_columns for r in I.type_frequencies(df).collect()}
     assert freq == {t: sum(t in s for s in SETS) for s in SETS for t in s}
+
+
+def test_extract_documents_agree_with_single_statistics(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    docs = corpus.profile_column_extracts(spark, root).collect()
+    cols = {}
+    for d in docs:
+        for c in d.columns:
+            cols[f"{d.dataset_name}.{c.column_name}.txt.gz"] = c
+    non_empty = {r.extract_name: r.n_non_empty for r in profiling.non_empty_counts(spark, root).collect()}
+    distinct = {r.extract_name: r.n_distinct for r in profiling.distinct_counts(spark, root).collect()}
+    ints = {r.extract_name: r for r in profiling.integer_stats(spark, root).collect()}
+    freq: dict = {}
+    for r in profiling.frequent_values(spark, root).orderBy("extract_name", "rank").collect():
+        freq.setdefault(r.extract_name, []).append(r.value)
+    assert set(cols) == set(non_empty)
+    for name, c in cols.items():
+        assert c.number_non_empty_cells == non_empty[name]
+        assert c.number_distinct_values == distinct[name]
+        assert c.frequent_values == freq.get(name, [])
+        entry = {t.type: t for t in c.data_types}.get(T.INTEGER)
+        assert (entry is None) == (name not in ints)
+        if entry is not None:
+            assert entry["count"] == ints[name]["count"]
+            assert entry.max_value == (None if ints[name].max_value is None
+                                       else str(ints[name].max_value))
