@@ -34,10 +34,9 @@ _BUCKETS = 64
 
 
 def _profile(s: str) -> np.ndarray:
-    counts = np.zeros(_BUCKETS, dtype=np.int32)
-    for ch in s:
-        counts[ord(ch) % _BUCKETS] += 1
-    return counts
+    """Character counts folded into ``_BUCKETS`` buckets by code point."""
+    codes = np.frombuffer(s.encode("utf-32-le"), dtype=np.uint32)
+    return np.bincount(codes % _BUCKETS, minlength=_BUCKETS).astype(np.int32)
 
 
 def matching_characters(a: str, b: str) -> int:
@@ -59,6 +58,7 @@ class TermIndex:
         lowered = sorted({t.lower() for t in terms if t}, key=lambda t: (len(t), t))
         self.terms = lowered
         self.lengths = [len(t) for t in lowered]
+        self.length_array = np.asarray(self.lengths, dtype=np.int64)
         self.profiles = (np.stack([_profile(t) for t in lowered]) if lowered
                          else np.zeros((0, _BUCKETS), dtype=np.int32))
         self._matchers: dict[int, SequenceMatcher] = {}
@@ -75,8 +75,11 @@ class TermIndex:
         sm.set_seq1(value)
         return sum(block.size for block in sm.get_matching_blocks())
 
-    def matches(self, value: str, strict: bool) -> bool:
-        """Whether the lower-cased ``value`` passes against any term."""
+    def matches(self, value: str, strict: bool, prof: np.ndarray | None = None) -> bool:
+        """Whether the lower-cased ``value`` passes against any term.
+
+        ``prof`` is the value's ``_profile`` when the caller already has it.
+        """
         la = len(value)
         if la == 0 or not self.terms:
             return False
@@ -86,9 +89,10 @@ class TermIndex:
         start, stop = bisect_left(self.lengths, lo), bisect_right(self.lengths, hi)
         if start >= stop:
             return False
-        prof = _profile(value)
+        if prof is None:
+            prof = _profile(value)
         bound = np.minimum(self.profiles[start:stop], prof).sum(axis=1)
-        lengths = np.asarray(self.lengths[start:stop])
+        lengths = self.length_array[start:stop]
         lhs, rhs = 8 * bound, 3 * (la + lengths)
         keep = np.nonzero(lhs > rhs if strict else lhs >= rhs)[0]
         for off in keep:
@@ -98,8 +102,29 @@ class TermIndex:
         return False
 
 
-def value_matches(index: TermIndex, value: str) -> bool:
+class LoweredValue:
+    """A value lower-cased once, with its character profile made on demand,
+    shared by every whole-value rule tried on it."""
+
+    __slots__ = ("text", "_prof")
+
+    def __init__(self, value: str):
+        self.text = value.lower()
+        self._prof = None
+
+    @property
+    def profile(self) -> np.ndarray:
+        if self._prof is None:
+            self._prof = _profile(self.text)
+        return self._prof
+
+
+def value_matches(index: TermIndex, value: "str | LoweredValue") -> bool:
     """Whole-value rule: the lower-cased value scores above 0.75."""
+    if isinstance(value, LoweredValue):
+        if not value.text:
+            return False
+        return index.matches(value.text, strict=True, prof=value.profile)
     return index.matches(value.lower(), strict=True)
 
 

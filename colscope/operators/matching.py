@@ -91,9 +91,10 @@ def rule_terms(rule: Rule, dictionary: dict[str, list[str]]) -> list[str]:
     return list(rule.terms) if rule.terms is not None else dictionary.get(rule.label, [])
 
 
-def _rule_hit(rule: Rule, index: S.TermIndex, value: str, cache: dict) -> bool:
+def _rule_hit(rule: Rule, index: S.TermIndex, value: str, cache: dict,
+              lowered: S.LoweredValue | None = None) -> bool:
     if rule.kind == VALUE:
-        return S.value_matches(index, value)
+        return S.value_matches(index, lowered if lowered is not None else value)
     return S.token_matches(index, value, rule.upper_first, cache)
 
 
@@ -113,10 +114,11 @@ def first_fuzzy_rule(spark: SparkSession, rules: Sequence[Rule],
         for v, cap in zip(values, caps):
             best = int(cap) if cap is not None and not pd.isna(cap) else OTHER_PRIORITY
             if v is not None:
+                lowered = S.LoweredValue(v)
                 for r in fuzzy:
                     if r.priority >= best:
                         break
-                    if _rule_hit(r, idx[r.name], v, caches[r.name]):
+                    if _rule_hit(r, idx[r.name], v, caches[r.name], lowered):
                         best = r.priority
                         break
             out.append(best)
@@ -152,8 +154,8 @@ def labels_matcher(spark: SparkSession, dictionary: dict[str, list[str]]):
             if v is None:
                 out.append([])
                 continue
-            low = v.lower()
-            out.append([lb for lb in labels if idx[lb].matches(low, strict=True)])
+            lowered = S.LoweredValue(v)
+            out.append([lb for lb in labels if S.value_matches(idx[lb], lowered)])
         return pd.Series(out)
 
     return _once(matching_labels)
