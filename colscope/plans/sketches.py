@@ -32,27 +32,32 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     Mirrors what a schema-inferring reader decides, over the non-NULL,
     non-empty values: ``long`` if all are 64-bit integers, else ``double``
     if all are decimal numbers, else ``timestamp`` if all are 12-hour
-    request times, else ``string``.  One aggregation over all columns.
+    request times, else ``string``.  Each cell gets one rank (0 integer,
+    1 other decimal, 2 request time, 3 anything else) from a ``CASE`` that
+    stops at the first test it passes; the smallest and largest rank per
+    column decide its type.  One aggregation over all columns.
     """
     text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     aggs = []
     for c in text:
         v = F.col(f"`{c}`")
         present = v.isNotNull() & (v != "")
-        aggs += [
-            F.count(F.when(present, 1)).alias(f"n_{c}"),
-            F.bool_and(F.when(present, v.rlike(_LONG) & v.try_cast("long").isNotNull()))
-            .alias(f"l_{c}"),
-            F.bool_and(F.when(present, v.rlike(_DOUBLE))).alias(f"d_{c}"),
-            F.bool_and(F.when(present, parse_request_time(v).isNotNull())).alias(f"t_{c}"),
-        ]
+        rank = (F.when(v.rlike(_LONG) & v.try_cast("long").isNotNull(), 0)
+                .when(v.rlike(_DOUBLE), 1)
+                .when(parse_request_time(v).isNotNull(), 2)
+                .otherwise(3))
+        ranked = F.when(present, rank)
+        aggs += [F.count(ranked).alias(f"n_{c}"), F.min(ranked).alias(f"lo_{c}"),
+                 F.max(ranked).alias(f"hi_{c}")]
     row = df.agg(*aggs)
     parts = [F.struct(F.lit(c).alias("column_name"), F.col(f"`n_{c}`").alias("n"),
-                      F.col(f"`l_{c}`").alias("l"), F.col(f"`d_{c}`").alias("d"),
-                      F.col(f"`t_{c}`").alias("t")) for c in text]
+                      F.col(f"`lo_{c}`").alias("lo"), F.col(f"`hi_{c}`").alias("hi"))
+             for c in text]
     r = row.select(F.explode(F.array(*parts)).alias("r")).select("r.*")
-    inferred = (F.when(F.col("n") == 0, "string").when(F.col("l"), "long")
-                .when(F.col("d"), "double").when(F.col("t"), "timestamp").otherwise("string"))
+    inferred = (F.when(F.col("n") == 0, "string").when(F.col("hi") == 0, "long")
+                .when(F.col("hi") <= 1, "double")
+                .when((F.col("lo") == 2) & (F.col("hi") == 2), "timestamp")
+                .otherwise("string"))
     return r.select("column_name", inferred.alias("inferred_type"),
                     F.col("n").cast("long").alias("n_values"))
 
