@@ -54,6 +54,37 @@ def clean_housing(spark: SparkSession, root: str) -> DataFrame:
     return housing
 
 
+# -- the cleaning funnel, stage by stage ---------------------------------------
+# Each job returns the requests as they leave one stage of the funnel (all
+# earlier stages applied), for inspecting what every stage removes; the
+# output of the last stage is ``clean_requests``.
+
+def prune_request_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every request with only the eleven columns the reports use, as raw text."""
+    return C.prune_request_columns(_raw(spark, root))
+
+
+def require_created_date(spark: SparkSession, root: str) -> DataFrame:
+    """The pruned requests that have a creation date."""
+    return C.require_created(C.prune_request_columns(_raw(spark, root)))
+
+
+def parse_request_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Requests with a creation date, times parsed (wall clock; malformed
+    text is NULL), creation day, month and year and days to close added."""
+    return C.parse_times(C.require_created(C.prune_request_columns(_raw(spark, root))))
+
+
+def keep_positive_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed requests closed a positive time after they were created."""
+    return C.timed_requests(_raw(spark, root))
+
+
+def keep_valid_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of the previous stage whose zip has five characters."""
+    return C.zip_checked_requests(_raw(spark, root))
+
+
 def distinct_zip_count(spark: SparkSession, root: str) -> DataFrame:
     return A.distinct_zip_count(C.timed_requests(_raw(spark, root)))
 
@@ -273,6 +304,28 @@ SELECT borough,
             ELSE 100.0 * heat / sum(heat) OVER () END AS heat_pct
 FROM b"""
 
+_STAGE_COLUMNS = """unique_key, created_date, closed_date, agency, complaint_type, descriptor,
+       incident_zip, city, borough, latitude, longitude"""
+
+_STAGE_PARSED = """unique_key, c_ts AS created_date, x_ts AS closed_date, agency, complaint_type,
+       descriptor, incident_zip, city, borough, latitude, longitude,
+       CAST(day(c_ts) AS INTEGER) AS created_day, CAST(month(c_ts) AS INTEGER) AS created_month,
+       CAST(year(c_ts) AS INTEGER) AS created_year"""
+
+PRUNE_REQUEST_COLUMNS_SQL = f"SELECT {_STAGE_COLUMNS} FROM service_requests"
+
+REQUIRE_CREATED_DATE_SQL = (f"SELECT {_STAGE_COLUMNS} FROM service_requests "
+                            "WHERE created_date IS NOT NULL")
+
+PARSE_REQUEST_TIMESTAMPS_SQL = _PARSED_SQL + f"""
+SELECT {_STAGE_PARSED}, (epoch(x_ts) - epoch(c_ts)) / 86400.0 AS processing_time FROM p"""
+
+KEEP_POSITIVE_DURATION_SQL = _PARSED_SQL + f"""
+SELECT {_STAGE_PARSED}, processing_time FROM timed"""
+
+KEEP_VALID_ZIP_SQL = _PARSED_SQL + f"""
+SELECT {_STAGE_PARSED}, processing_time FROM zipped"""
+
 CLEAN_REQUESTS_SQL = _PARSED_SQL + """
 SELECT unique_key, c_ts AS created_date, x_ts AS closed_date, agency, complaint_type,
        descriptor, incident_zip, city, borough, latitude, longitude,

@@ -38,6 +38,14 @@ CASES = {
     "catalog_coverage": (corpus.catalog_coverage, corpus.CATALOG_COVERAGE_SQL),
     "read_dictionaries": (semantic.read_dictionaries, semantic.READ_DICTIONARIES_SQL),
     "read_column_manifest": (semantic.read_column_manifest, semantic.READ_COLUMN_MANIFEST_SQL),
+    "prune_request_columns": (requests.prune_request_columns,
+                              requests.PRUNE_REQUEST_COLUMNS_SQL),
+    "require_created_date": (requests.require_created_date, requests.REQUIRE_CREATED_DATE_SQL),
+    "parse_request_timestamps": (requests.parse_request_timestamps,
+                                 requests.PARSE_REQUEST_TIMESTAMPS_SQL),
+    "keep_positive_duration": (requests.keep_positive_duration,
+                               requests.KEEP_POSITIVE_DURATION_SQL),
+    "keep_valid_zip": (requests.keep_valid_zip, requests.KEEP_VALID_ZIP_SQL),
     "clean_requests": (requests.clean_requests, requests.CLEAN_REQUESTS_SQL),
     "clean_housing": (requests.clean_housing, requests.CLEAN_HOUSING_SQL),
     "distinct_zip_count": (requests.distinct_zip_count, requests.DISTINCT_ZIP_COUNT_SQL),
