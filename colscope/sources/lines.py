@@ -7,9 +7,10 @@ is the cell of header column i.  Missing and empty fields are NULL cells,
 surplus fields are ignored and empty data lines are skipped.
 
 The header of each dataset is joined to its lines by ``dataset_id``.  There
-is one header per dataset, so adaptive execution broadcasts them when they
-are small and otherwise splits the partitions of very large datasets
-(skew join), which keeps one huge dataset from landing in a single task.
+is one header per dataset; the header side is measured before the join and
+broadcast when it is provably small (``sized_for_join``), and otherwise the
+join shuffles, with adaptive execution splitting the partitions of very
+large datasets (skew join) so one huge dataset never lands in one task.
 """
 
 from __future__ import annotations
@@ -35,6 +36,25 @@ def clean_lines(lines: DataFrame) -> DataFrame:
                         strip_cr(F.col("line")).alias("line"))
 
 
+#: Largest measured header table (bytes of its text) joined by broadcast.
+MAX_BROADCAST_HEADER_BYTES = 64 << 20
+
+
+def sized_for_join(side: DataFrame, text_bytes: Column) -> DataFrame:
+    """``side`` marked for broadcast when its measured size allows it.
+
+    The planner cannot estimate how few header rows a filter on the line
+    number leaves, and adaptive execution would only switch to a broadcast
+    after the raw lines were shuffled.  So the side is measured first - one
+    global aggregate returning a single row - and broadcast when its text
+    stays under ``MAX_BROADCAST_HEADER_BYTES``; otherwise the planner keeps a
+    shuffle join, in which adaptive execution splits very large datasets.
+    """
+    row = side.agg(F.count(F.lit(1)).alias("n"), F.sum(text_bytes).alias("b")).first()
+    size = (row["b"] or 0) + 32 * row["n"]
+    return F.broadcast(side) if size <= MAX_BROADCAST_HEADER_BYTES else side
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per dataset: its header fields (line 0)."""
     return (clean_lines(lines).where(F.col("line_no") == 0)
@@ -67,7 +87,10 @@ def read_tsv_dataset(lines: DataFrame) -> DataFrame:
     cells of a line are built in one pass over its fields and then
     exploded, so a line costs time linear in its width.
     """
-    rows = data_rows(lines).join(headers(lines), "dataset_id")
+    text = F.aggregate(F.transform("header", lambda x: F.octet_length(x) + 1),
+                       F.lit(0), lambda acc, n: acc + n)
+    head = sized_for_join(headers(lines), F.length("dataset_id") + text)
+    rows = data_rows(lines).join(head, "dataset_id")
     cells = F.transform("header", lambda name, i: F.struct(
         i.cast("int").alias("column_pos"), name.alias("column_name"),
         _cell(F.col("fields"), i).alias("value")))
@@ -89,7 +112,8 @@ def cell_value_counts(lines: DataFrame) -> DataFrame:
     aggregation before the shuffle, so a very large dataset is collapsed to
     its distinct values on the map side.
     """
-    rows = data_rows(lines).join(header_widths(lines), "dataset_id")
+    widths = sized_for_join(header_widths(lines), F.length("dataset_id"))
+    rows = data_rows(lines).join(widths, "dataset_id")
     values = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1),
                          lambda i: _cell(F.col("fields"), i))
     cells = rows.select("dataset_id", F.posexplode(values).alias("column_pos", "value"))
@@ -113,8 +137,8 @@ def malformed_line_report(lines: DataFrame) -> DataFrame:
     report makes them visible before profiling.
     """
     clean = clean_lines(lines).withColumn("_n", F.size(fields(F.col("line"))))
-    width = clean.where(F.col("line_no") == 0).select(
-        "dataset_id", F.col("_n").cast("int").alias("n_columns"))
+    width = sized_for_join(clean.where(F.col("line_no") == 0).select(
+        "dataset_id", F.col("_n").cast("int").alias("n_columns")), F.length("dataset_id"))
     body = clean.join(width, "dataset_id", "left")
     data = F.col("line_no") > 0
     blank = data & (F.col("line") == "")
