@@ -54,7 +54,17 @@ def test_heat_counts_stream_equals_batch(spark, data_dir):
     work = tempfile.mkdtemp(prefix="colscope-stream-")
     source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
     raw = _split_copy(spark, root, source, 3)
-    S.heat_counts_by_day_stream(S.request_stream(spark, source), out, ckpt).awaitTermination()
-    got = {r.created_on: r.n for r in spark.read.parquet(out).collect()}
+
+    def run():
+        S.heat_counts_by_day_stream(S.request_stream(spark, source), out, ckpt).awaitTermination()
+        return {r.created_on: r.n for r in spark.read.parquet(out).collect()}
+
     want = {r.created_on: r.n for r in S.heat_counts_by_day(raw).collect()}
-    assert got == want and sum(want.values()) > 0
+    assert run() == want and sum(want.values()) > 0
+    # A restart from the checkpoint with no new files counts nothing twice.
+    assert run() == want
+    # A new file holding copies of some requests adds exactly their counts.
+    extra = raw.where(F.col("complaint_type") == C.HEAT)
+    extra.coalesce(1).write.mode("append").parquet(source)
+    both = {r.created_on: r.n for r in S.heat_counts_by_day(raw.unionByName(extra)).collect()}
+    assert run() == both and both != want
