@@ -172,3 +172,16 @@ def fuzzy_token_match(spark: SparkSession, vc: DataFrame,
         "value", F.explode(matcher(F.col("value"))).alias("label"))
     return (vc.where(F.col("value").isNotNull()).join(pairs, "value")
             .select(*keys, "value", "label", "freq"))
+
+
+def label_shares(classified: DataFrame, group: Column) -> DataFrame:
+    """``(group, label, n, share)``: cells per group and label and their share
+    of the group's non-NULL cells.  Both sums are one aggregation over the
+    labelled value counts; the per-group totals meet the per-label sums in a
+    join of two small, already aggregated tables."""
+    g = classified.select(group.alias("_g"), "label", "freq")
+    per_label = g.groupBy("_g", "label").agg(F.sum("freq").cast("long").alias("n"))
+    totals = per_label.groupBy("_g").agg(F.sum("n").alias("_total"))
+    return (per_label.join(totals, "_g")
+            .select(F.col("_g").alias("dataset_id"), "label", "n",
+                    (F.col("n") / F.col("_total")).cast("double").alias("share")))

@@ -91,6 +91,14 @@ def dominant_labels(spark: SparkSession, root: str) -> DataFrame:
     return SEM.dominant_labels(counts, vc)
 
 
+def label_share_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """``(dataset_id, label, n, share)``: per dataset (the part of the extract
+    name before its first dot), the non-NULL cells of all its extracts under
+    each label and their share of the dataset's non-NULL cells."""
+    classified = SEM.classify_values(spark, _vc(spark, root), _terms(spark, root))
+    return SEM.label_shares(classified, F.substring_index(F.col("extract_name"), ".", 1))
+
+
 def read_dictionaries(spark: SparkSession, root: str) -> DataFrame:
     return D.read_dictionaries(_terms(spark, root))
 

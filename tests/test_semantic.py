@@ -15,6 +15,7 @@ from difflib import SequenceMatcher
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from colscope.functions import rules as R
 from colscope.functions import similarity as S
@@ -229,3 +230,23 @@ def test_both_strategies_agree_on_the_tables(spark, data_dir):
     joined = {(r.value, r.label) for r in
               M.value_label_pairs_by_join(M.non_null_values(vc), terms).collect()}
     assert joined == broadcast and broadcast
+
+
+def test_label_shares_add_up_per_dataset(spark, frames):
+    vc, terms, rows = frames
+    dictionary = _dictionary()
+    want: dict = {}
+    for e, v, f in rows:
+        if v is not None:
+            key = (e.split(".")[0], brute_label(v, dictionary))
+            want[key] = want.get(key, 0) + f
+    totals: dict = {}
+    for (d, _), n in want.items():
+        totals[d] = totals.get(d, 0) + n
+    classified = SEM.classify_values(spark, vc, terms)
+    got = {(r.dataset_id, r.label): (r.n, r.share) for r in
+           SEM.label_shares(classified, F.substring_index(F.col("extract_name"), ".", 1))
+           .collect()}
+    assert {k: n for k, (n, _) in got.items()} == want
+    for (d, label), (n, share) in got.items():
+        assert share == pytest.approx(n / totals[d])
