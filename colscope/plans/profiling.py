@@ -206,6 +206,25 @@ SELECT extract_name, CAST(rank AS INTEGER) AS rank, value, freq FROM (
 CANDIDATE_KEYS_SQL = _EXTRACTS_SQL + """
 SELECT extract_name FROM vc GROUP BY 1 HAVING max(freq) <= 1"""
 
+# White space that trimming removes (what Python's str.strip removes).
+_WS_CLASS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}"
+             r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+INTEGER_STATS_SQL = _EXTRACTS_SQL + rf"""
+, t AS (SELECT extract_name, freq,
+               regexp_replace(value, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS t
+        FROM vc WHERE value IS NOT NULL),
+ints AS (SELECT extract_name, freq, replace(t, '_', '') AS d FROM t
+         WHERE regexp_full_match(t, '[+-]?[0-9]+(_[0-9]+)*')),
+m AS (SELECT extract_name, sum(freq) AS n, max(TRY_CAST(d AS BIGINT)) AS mx,
+             min(TRY_CAST(d AS BIGINT)) AS mn,
+             sum(freq * CAST(d AS DOUBLE)) / sum(freq) AS mean
+      FROM ints GROUP BY 1)
+SELECT m.extract_name, CAST(n AS BIGINT) AS count, mx AS max_value, mn AS min_value, mean,
+       CASE WHEN n > 1 THEN sqrt(sum(i.freq * (CAST(i.d AS DOUBLE) - mean) ^ 2) / (n - 1))
+       END AS stddev
+FROM m JOIN ints i USING (extract_name) GROUP BY m.extract_name, n, mx, mn, mean"""
+
 READ_VALUE_COUNTS_SQL = _EXTRACTS_SQL + r"""
 SELECT extract_name, split_part(extract_name, '.', 1) AS dataset_id,
        regexp_replace(CASE WHEN strpos(extract_name, '.') > 0
