@@ -225,6 +225,30 @@ SELECT m.extract_name, CAST(n AS BIGINT) AS count, mx AS max_value, mn AS min_va
        END AS stddev
 FROM m JOIN ints i USING (extract_name) GROUP BY m.extract_name, n, mx, mn, mean"""
 
+_DIGITS_SQL = "[0-9]+(_[0-9]+)*"
+
+REAL_STATS_SQL = _EXTRACTS_SQL + rf"""
+, t AS (SELECT extract_name, freq,
+               regexp_replace(value, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS t
+        FROM vc WHERE value IS NOT NULL),
+r AS (SELECT extract_name, freq, lower(replace(t, '_', '')) AS d FROM t
+      WHERE NOT regexp_full_match(t, '[+-]?{_DIGITS_SQL}')
+        AND regexp_full_match(t, '[+-]?((?i:nan|inf|infinity)|({_DIGITS_SQL}(\.({_DIGITS_SQL})?)?|\.{_DIGITS_SQL})([eE][+-]?{_DIGITS_SQL})?)')),
+x AS (SELECT extract_name, freq,
+             CASE WHEN regexp_full_match(d, '[+]?(inf|infinity)') THEN 'inf'::DOUBLE
+                  WHEN regexp_full_match(d, '-(inf|infinity)') THEN '-inf'::DOUBLE
+                  WHEN regexp_full_match(d, '[+-]?nan') THEN 'nan'::DOUBLE
+                  ELSE CAST(d AS DOUBLE) END AS x FROM r),
+f AS (SELECT * FROM x WHERE isfinite(x)),
+m AS (SELECT extract_name, sum(freq) AS n, max(x) AS mx, min(x) AS mn,
+             sum(freq * x) / sum(freq) AS mean FROM f GROUP BY 1),
+s AS (SELECT extract_name, sum(f.freq * (f.x - m.mean) ^ 2) AS ss
+      FROM f JOIN m USING (extract_name) GROUP BY 1),
+c AS (SELECT extract_name, sum(freq) AS count FROM x GROUP BY 1)
+SELECT c.extract_name, CAST(c.count AS BIGINT) AS count, m.mx AS max_value, m.mn AS min_value,
+       m.mean, CASE WHEN m.n > 1 THEN sqrt(s.ss / (m.n - 1)) END AS stddev
+FROM c LEFT JOIN m USING (extract_name) LEFT JOIN s USING (extract_name)"""
+
 READ_VALUE_COUNTS_SQL = _EXTRACTS_SQL + r"""
 SELECT extract_name, split_part(extract_name, '.', 1) AS dataset_id,
        regexp_replace(CASE WHEN strpos(extract_name, '.') > 0

@@ -24,6 +24,7 @@ CASES = {
     "frequent_values": (profiling.frequent_values, profiling.FREQUENT_VALUES_SQL),
     "candidate_keys": (profiling.candidate_keys, profiling.CANDIDATE_KEYS_SQL),
     "integer_stats": (profiling.integer_stats, profiling.INTEGER_STATS_SQL),
+    "real_stats": (profiling.real_stats, profiling.REAL_STATS_SQL),
     "read_value_counts": (profiling.read_value_counts, profiling.READ_VALUE_COUNTS_SQL),
     "read_tsv_dataset": (profiling.read_tsv_dataset, profiling.READ_TSV_DATASET_SQL),
     "dataset_frequent_values": (profiling.dataset_frequent_values,
