@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from colscope.llm.tables import written
 from colscope.session import ship_package
 
-#: Tokens counted, or scored, at a time by a task.
-STRETCH = 2_000_000
+#: Tokens counted at a time by a task, and scored at a time.
+STRETCH = 1_000_000
+SCORED = 400_000
 #: Tokens per range of hashes on average.
 RANGE_TOKENS = 1_000_000
 _BEGIN, _END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b"\n\n", b"\n"))
@@ -60,14 +61,15 @@ def _keys(context: np.ndarray, words: np.ndarray) -> np.ndarray:
     return context >> np.uint64(48) << np.uint64(48) | whole >> np.uint64(16)
 
 
-def _stretches(texts: Iterator[tuple[object, str | None]]) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Rows and their token hashes, about ``STRETCH`` tokens at a time."""
+def _stretches(texts: Iterator[tuple[object, str | None]],
+               size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Rows and their token hashes, about ``size`` tokens at a time."""
     rows, tokens, n = [], [], 0
     for row, text in texts:
         rows.append(row)
         tokens.append(token_hashes(text))
         n += len(tokens[-1])
-        if n >= STRETCH:
+        if n >= size:
             yield rows, tokens
             rows, tokens, n = [], [], 0
     if rows:
@@ -237,7 +239,7 @@ def fit_ngram_model(texts: DataFrame, folder: str, order: int = 2) -> NgramModel
     bits = min(16, max(2, math.ceil(math.log2(1 + size / 6 / RANGE_TOKENS))))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, tokens in _stretches((None, t) for rows in batches for t in rows.text):
+        for _, tokens in _stretches(((None, t) for rows in batches for t in rows.text), STRETCH):
             words = _ngrams(tokens, order)
             ones = np.ones(words.shape[1])
             yield _packed(*_summed(words, ones, ones), bits).assign(order=order)[["order", "bucket", "cells"]]
@@ -270,7 +272,7 @@ def text_scores(model: NgramModel, docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = (pair for rows in batches for pair in zip(rows.doc_id, rows.text))
-        for ids, tokens in _stretches(pairs):
+        for ids, tokens in _stretches(pairs, SCORED):
             chance, count = model.chances(tokens)
             starts = np.cumsum([0, *map(len, tokens[:-1])])
             base = np.log10((count + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary + 1)))
