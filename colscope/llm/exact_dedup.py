@@ -21,7 +21,7 @@ from colscope.llm.tables import written
 from colscope.session import ship_package
 
 #: Digests per filter on average.
-FILTER_KEYS = 200_000
+FILTER_KEYS = 50_000
 
 
 def normalised(text: str = "text") -> Column:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from colscope.llm.tables import null_as_key
+
 #: A document's words: runs of characters other than ASCII white space.
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Parts of the documents of one source and size that are rounded apart, so no group is one task's.
@@ -74,14 +76,14 @@ def _round_classes(classes: pd.DataFrame) -> pd.DataFrame:
     size to the smallest, each making up for the words the ones before it took
     too many or too few, so the source misses its target by a small document.
     """
-    classes = classes.sort_values(["size", "part"], ascending=[False, True])
+    classes = classes.sort_values(["_size", "_part"], ascending=[False, True])
     owed, extras = 0.0, []
-    for size, n, rate in zip(classes["size"], classes["n"], classes["rate"]):
+    for size, n, rate in zip(classes["_size"], classes["n"], classes["_rate"]):
         owed += (rate - int(rate)) * size * n
         extra = min(n, max(0, round(owed / size)))
         owed -= extra * size
         extras.append(extra)
-    return classes.assign(extra=extras)[["source", "size", "part", "rate", "extra"]]
+    return classes.assign(_extra=extras)[["_source", "_size", "_part", "_rate", "_extra"]]
 
 
 def mixed_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -92,20 +94,17 @@ def mixed_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
     documents get the extra copy follows from their hashed ids, so reruns
     agree.  Documents without words are never taken.
     """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
-    docs = docs.withColumn("part", part)
-    sized = docs.filter("size > 0").groupBy("source", "size", "part").agg(F.count("*").alias("n"))
-    # a rate just below a whole number is that number
+    keys = ["_source", "_size", "_part"]
+    docs = docs.withColumns({"_source": null_as_key("source"), "_size": F.col("size"),
+                             "_part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")})
+    sized = docs.filter("_size > 0").groupBy(*keys).agg(F.count("*").alias("n"))
+    # a rate just beside a whole number is that number
     whole = F.when(F.abs(F.col("rate") - F.round("rate")) < 1e-9, F.round("rate")).otherwise(F.col("rate"))
-    rates = rates.select(F.col("source").alias("_source"), whole.alias("rate"))
-    classes = (sized.join(rates, sized.source.eqNullSafe(rates["_source"])).drop("_source")
-               .groupBy("source").applyInPandas(
-                   _round_classes, "source string, size long, part int, rate double, extra long")
-               .select(*[F.col(c).alias(f"_{c}") for c in ("source", "size", "part", "rate", "extra")]))
-    place = F.row_number().over(Window.partitionBy("source", "size", "part")
-                                .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
-    return (docs.join(classes, docs.source.eqNullSafe(F.col("_source")) & (docs["size"] == F.col("_size"))
-                      & (docs.part == F.col("_part")), "left")
+    classes = (sized.join(rates.select(null_as_key("source").alias("_source"), whole.alias("_rate")), "_source")
+               .groupBy("_source").applyInPandas(
+                   _round_classes, "_source string, _size long, _part int, _rate double, _extra long"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    return (docs.join(classes, keys, "left")
             .withColumn("copies", F.coalesce(
                 F.floor("_rate") + (place <= F.col("_extra")).cast("long"), F.lit(0)).cast("long"))
-            .drop("part", "_source", "_size", "_part", "_rate", "_extra"))
+            .drop(*keys, "_rate", "_extra"))

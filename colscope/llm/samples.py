@@ -18,10 +18,16 @@ def labelled_sample(labelled: DataFrame, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of every ``label``, those with the smallest hashed ``doc_id``.
 
     ``labelled`` has ``doc_id`` and ``label``; rows with a null in either are
-    passed over.  The choice depends on the ids alone, so reruns agree.
+    passed over.  The choice depends on the ids alone, so reruns agree.  A
+    threshold on the hash first leaves about twice the rows wanted, so ranking
+    them is a small task for any number of rows.
     """
+    labelled = labelled.select("doc_id", "label").dropna()
+    wanted = (labelled.groupBy("label").agg(F.count("*").alias("_n"))
+              .withColumn("_share", (2 * per_label + 100) / F.col("_n")).drop("_n"))
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (labelled.select("doc_id", "label").dropna()
+    return (labelled.join(F.broadcast(wanted), "label")  # one row per label
+            .filter(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.col("_share")).drop("_share")
             .withColumn("_place", F.row_number().over(by_hash))
             .filter(F.col("_place") <= per_label).drop("_place"))
 

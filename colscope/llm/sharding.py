@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from colscope.llm.tables import null_as_key
+
 #: Rows that one range holds on average.
 RANGE_ROWS = 20_000
 
@@ -28,11 +30,8 @@ def _with_place(rows: DataFrame, keys: list[str], counts: DataFrame, order: list
     ``counts`` has the ``keys`` of every range and ``_before``, the rows in the
     group's earlier ranges.
     """
-    same = [F.col(k).eqNullSafe(F.col(f"_c{k}")) for k in keys]
-    renamed = counts.select(*[F.col(k).alias(f"_c{k}") if k in keys else F.col(k) for k in counts.columns])
     inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (rows.join(renamed, same).withColumn(name, F.col("_before") + inside - 1)
-            .drop("_before", *[f"_c{k}" for k in keys]))
+    return rows.join(counts, keys).withColumn(name, F.col("_before") + inside - 1).drop("_before")
 
 
 def interleaved_shards(docs: DataFrame, shards: int = 16, seed: int = 17) -> DataFrame:
@@ -46,7 +45,7 @@ def interleaved_shards(docs: DataFrame, shards: int = 16, seed: int = 17) -> Dat
     n = docs.count()
     bits = min(40, max(4, math.ceil(math.log2(max(1, n) / RANGE_ROWS + 1))))
     slices = 1 << bits
-    rows = docs.select(F.struct("*").alias("_row"), F.col("source").alias("_source"),
+    rows = docs.select(F.struct("*").alias("_row"), null_as_key("source").alias("_source"),
                        F.xxhash64("doc_id", F.lit(seed)).alias("_draw"))
     rows = rows.withColumn("_range", F.shiftright("_draw", 64 - bits))
     earlier = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
