@@ -116,7 +116,3 @@ def anchored(pattern: str) -> str:
     ``$`` also matches before one final line feed.
     """
     return f"(?dU)^(?:{pattern})$"
-
-
-def dictionary_labels() -> list[str]:
-    return [r.label for r in RULES if r.kind == VALUE and r.terms is None]

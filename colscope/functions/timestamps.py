@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Exactly two-digit month, day, hour, minute and second fields, a four-digit
 # year and an upper-case AM/PM marker, as written by the request export.
 REQUEST_TIME_SHAPE = (
-    r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$")
+    r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)\z")
 
 
 def parse_request_time(c: Column) -> Column:

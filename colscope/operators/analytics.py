@@ -40,7 +40,7 @@ def distinct_zip_count(timed: DataFrame) -> DataFrame:
     """Distinct incident zips (NULL counted as one value), in one row."""
     return timed.agg(
         (F.countDistinct("incident_zip")
-         + F.max(F.col("incident_zip").isNull().cast("int"))).cast("long").alias("n_zips"))
+         + F.coalesce(F.max(F.col("incident_zip").isNull().cast("int")), F.lit(0))).cast("long").alias("n_zips"))
 
 
 def distinct_boroughs(zip_checked: DataFrame) -> DataFrame:

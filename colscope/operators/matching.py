@@ -5,35 +5,38 @@ matter how many columns or cells hold it.  Two physical strategies give the
 same answer:
 
 * **broadcast** (default): the term lists are small lookup tables - their
-  size is counted before anything is shipped - so they travel to every
+  bytes are measured before anything is shipped - so they travel to every
   executor as one broadcast variable and an Arrow-batched pandas UDF scores
   each batch of distinct values with the pruned scorer of
   ``functions.similarity``;
 * **prefix-filter join**, used once the dictionary exceeds
-  ``MAX_BROADCAST_TERMS``: values and terms are written as character tokens,
-  and an equi-join on the rarest few tokens of each string yields exactly
-  the pairs that share enough characters to pass; those candidates, within
-  the length bound, are scored.  Nothing is broadcast, and no value meets a
-  term it shares too few characters with.
+  ``MAX_BROADCAST_BYTES``: values and terms are written as character tokens,
+  and meet where both lengths and three of their rarest tokens are equal.
+  That yields every pair that can pass and few others; those candidates are
+  scored.  Nothing is broadcast, and no single character is a key.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType
 
 from colscope.functions import similarity as S
 from colscope.functions.rules import OTHER_PRIORITY, TOKEN, VALUE, Rule
 from colscope.sources.dictionaries import trim_term
 
-#: Largest term table shipped to executors as a broadcast variable.
-MAX_BROADCAST_TERMS = 200_000
+#: Largest term table, in bytes, shipped to executors as a broadcast variable.
+MAX_BROADCAST_BYTES = 16 << 20
+#: Bytes that a term costs besides its text.
+_TERM_OVERHEAD = 80
 
 _INDEX_CACHE: dict = {}
 
@@ -51,21 +54,21 @@ def _once(udf):
 
 
 def term_lists(terms: DataFrame, labels: Sequence[str] | None = None,
-               limit: int = MAX_BROADCAST_TERMS) -> dict[str, list[str]] | None:
-    """Trimmed, non-empty, distinct terms per label, or None when too many.
+               limit: int = MAX_BROADCAST_BYTES) -> dict[str, list[str]] | None:
+    """Trimmed, non-empty, distinct terms per label, or None when too large.
 
-    At most ``limit + 1`` rows are ever fetched, so an unexpectedly large
-    dictionary never reaches the driver: one row past the limit means "too
-    many" and the caller switches to the join strategy.
+    The terms are measured before they are fetched, so an unexpectedly large
+    dictionary never reaches the driver and the caller takes the join strategy.
     """
     t = terms.select("label", trim_term(F.col("term")).alias("term")).where(F.col("term") != "")
     if labels is not None:
         t = t.where(F.col("label").isin(list(labels)))
-    rows = t.distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
+    t = t.distinct()
+    size = t.agg(F.sum(F.octet_length("term") + _TERM_OVERHEAD)).first()[0] or 0
+    if size > limit:
         return None
     out: dict[str, list[str]] = {}
-    for row in rows:
+    for row in t.collect():
         out.setdefault(row["label"], []).append(row["term"])
     return out
 
@@ -187,12 +190,11 @@ def token_labels_matcher(spark: SparkSession, rules: Sequence[Rule]):
 # ``8M > 3(la + lb)`` and ``M`` never exceeds the size of the multiset
 # intersection of their characters.  Writing each string as the set of tokens
 # ``char#k`` (the k-th occurrence of ``char``) turns that multiset
-# intersection into a set intersection.  With every string's tokens ordered
-# rarest first, two strings sharing at least ``t`` tokens must share one
-# among the first ``len - t + 1`` tokens of each (prefix filtering), so an
-# equi-join on prefix tokens finds every pair that can pass, and only those
-# candidates are scored exactly.  ``t`` is taken at the smallest partner
-# length the length bound allows, so it is valid for every partner.
+# intersection into a set intersection.  Two strings that share at least ``t``
+# tokens have their three rarest shared tokens among the first ``len - t + 3``
+# of each, tokens ordered rarest first (for ``t`` below three, all ``t`` of
+# them).  As ``t`` follows from the two lengths, pairs meet on both lengths and
+# three tokens, and only those candidates are scored.
 
 @pandas_udf(StringType())
 def python_lower(values: pd.Series) -> pd.Series:
@@ -219,38 +221,55 @@ def _pair_passes(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b)], dtype="bool")
 
 
-def _shortest_partner(n: Column) -> Column:
-    """Smallest partner length with ``8 min(la, lb) > 3 (la + lb)``."""
-    return F.floor(n * 3 / 5).cast("int") + 1
+def _meeting_keys(partner_lengths: Sequence[int], own_first: bool):
+    """UDF: the keys under which a string, as token ids rarest first, can meet
+    partners of the given lengths."""
+    lengths = sorted(partner_lengths)
 
+    def keys(tokens: Sequence[int]) -> list[int]:
+        own, found = len(tokens), []
+        for other in lengths[bisect_right(lengths, own * 3 // 5):bisect_left(lengths, -(-own * 5 // 3))]:
+            shared = (own + other) * 3 // 8 + 1
+            taken = min(3, shared)
+            both = (own, other) if own_first else (other, own)
+            if shared <= min(both):
+                found += [hash((*both, *c)) for c in combinations(tokens[:own - shared + taken], taken)]
+        return found
 
-def _longest_partner(n: Column) -> Column:
-    return F.ceil(n * 5 / 3).cast("int") - 1
+    @pandas_udf(ArrayType(LongType()))
+    def all_keys(strings: pd.Series) -> pd.Series:
+        return strings.map(lambda tokens: keys(tokens.tolist()))
 
+    return _once(all_keys)
 
-def _prefix_length(n: Column) -> Column:
-    """Tokens of a string of length ``n`` that must hold a shared token."""
-    shared = F.floor((n + _shortest_partner(n)) * 3 / 8).cast("int") + 1
-    return n - shared + 1
 
+def candidate_pairs(values: DataFrame, terms: DataFrame) -> DataFrame:
+    """Pairs ``(lv, lt)`` of lower-cased texts that may score above 0.75: all that do, few others."""
+    def tokens(side: DataFrame, text: str) -> DataFrame:
+        return side.select(text, F.explode(_char_tokens(F.col(text))).alias("tok"))
 
-def _prefixes(strings: DataFrame, text: str, rank: DataFrame) -> DataFrame:
-    """``(text, tok)`` for the rarest ``_prefix_length`` tokens of each text."""
-    toks = strings.select(text, F.explode(_char_tokens(F.col(text))).alias("tok"))
-    ranked = toks.join(rank, "tok")
-    w = Window.partitionBy(text).orderBy(F.col("df").asc(), F.col("tok").asc())
-    return (ranked.withColumn("_i", F.row_number().over(w))
-            .where(F.col("_i") <= _prefix_length(F.length(text)))
-            .select(text, "tok"))
+    def lengths(side: DataFrame, text: str) -> list[int]:
+        return [r[0] for r in side.select(F.length(text)).distinct().collect()]
+
+    v, t = tokens(values, "lv"), tokens(terms, "lt")
+    # document frequency of every token over values and terms
+    rank = v.select("tok").unionByName(t.select("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+
+    def keyed(side: DataFrame, text: str, partners: list[int], own_first: bool) -> DataFrame:
+        ranked = (side.join(rank, "tok").groupBy(text)
+                  .agg(F.sort_array(F.collect_list(F.struct("df", F.xxhash64("tok").alias("id")))).alias("r")))
+        return ranked.select(text, F.explode(_meeting_keys(partners, own_first)(F.col("r.id"))).alias("key"))
+
+    return (keyed(v, "lv", lengths(terms, "lt"), True)
+            .join(keyed(t, "lt", lengths(values, "lv"), False), "key").select("lv", "lt").distinct())
 
 
 def value_label_pairs_by_join(values: DataFrame, terms: DataFrame) -> DataFrame:
     """``(value, label)`` where the value scores > 0.75 against a label term.
 
-    Nothing is broadcast and no pair outside the character and length bounds
-    is formed: candidates come from an equi-join on shared prefix tokens,
-    are checked against the length bound and then scored exactly.  Python
-    lower-casing keeps lengths and characters as the scorer sees them.
+    Nothing is broadcast: candidates come from an equi-join on lengths and
+    rare shared tokens and are then scored exactly.  Python lower-casing keeps
+    lengths and characters as the scorer sees them.
     """
     t = (terms.select("label", trim_term(F.col("term")).alias("term"))
          .where(F.col("term") != "")
@@ -258,19 +277,7 @@ def value_label_pairs_by_join(values: DataFrame, terms: DataFrame) -> DataFrame:
     v = (values.select("value").where(F.col("value").isNotNull()).distinct()
          .withColumn("lv", python_lower(F.col("value")))
          .where(F.length("lv") > 0))
-    lowered_values = v.select("lv").distinct()
-    lowered_terms = t.select("lt").distinct()
-    # Document frequency of every token over values and terms: rarest first.
-    rank = (lowered_values.select(F.explode(_char_tokens(F.col("lv"))).alias("tok"))
-            .unionByName(lowered_terms.select(
-                F.explode(_char_tokens(F.col("lt"))).alias("tok")))
-            .groupBy("tok").agg(F.count(F.lit(1)).alias("df")))
-    candidates = (_prefixes(lowered_values, "lv", rank)
-                  .join(_prefixes(lowered_terms, "lt", rank), "tok")
-                  .select("lv", "lt").distinct())
-    vlen, tlen = F.length("lv"), F.length("lt")
-    candidates = candidates.where((tlen >= _shortest_partner(vlen))
-                                  & (tlen <= _longest_partner(vlen)))
+    candidates = candidate_pairs(v.select("lv").distinct(), t.select("lt").distinct())
     passing = candidates.where(_once(_pair_passes)(F.col("lv"), F.col("lt")))
     return (passing.join(t, "lt").join(v, "lv")
             .select("value", "label").distinct())

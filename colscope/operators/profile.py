@@ -23,6 +23,9 @@ from colscope.functions import types as T
 
 NULL_TOKENS = ("null",)
 
+#: Parts that the values of one column are spread over when they meet the column's means.
+SALTS = 64
+
 
 def _is_empty(value: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return value.isNull() | value.isin(*null_tokens)
@@ -110,23 +113,34 @@ def type_counts(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
             .agg(F.sum("freq").cast("long").alias("n")))
 
 
+def _with_column_row(rows: DataFrame, per_column: DataFrame, keys: Sequence[str],
+                     value: str) -> DataFrame:
+    """``rows`` joined with the one row that ``per_column`` has for each column.
+
+    The values of a column are spread over ``SALTS`` parts and its row is
+    repeated for each part.  So a column with most of the values is not one
+    task's, and the aggregation that follows combines each part before it
+    shuffles by column.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int"))
+    return salted.join(per_column.withColumn("_salt", parts), [*keys, "_salt"]).drop("_salt")
+
+
 def _weighted_moments(rows: DataFrame, keys: Sequence[str], x: str,
                       extra: Sequence[Column] = ()) -> DataFrame:
     """Weighted count, mean and sample standard deviation of ``x`` per key.
 
     Two passes in doubles: the mean first (with any ``extra`` aggregates),
     then the squared deviations from it, which keeps precision for large
-    identifiers where the sum-of-squares shortcut would cancel.  The
-    per-column means are one row per column, so adaptive execution turns
-    the join back into a broadcast whenever their measured size allows, and
-    otherwise splits skewed partitions of the shuffle join.
+    identifiers where the sum-of-squares shortcut would cancel.
     """
     extra_names = [f"_e{i}" for i in range(len(extra))]
     first = rows.groupBy(*keys).agg(
         F.sum("freq").alias("_n"),
         F.try_divide(F.sum(F.col("freq") * F.col(x)), F.sum("freq")).alias("mean"),
         *[e.alias(n) for e, n in zip(extra, extra_names)])
-    return (rows.select(*keys, "freq", x).join(first, list(keys))
+    return (_with_column_row(rows.select(*keys, "freq", x), first, keys, x)
             .groupBy(*keys)
             .agg(F.first("_n").alias("_n"), F.first("mean").alias("mean"),
                  *[F.first(n).alias(n) for n in extra_names],
@@ -255,7 +269,7 @@ def column_statistics(typed_all: DataFrame, keys: Sequence[str]) -> DataFrame:
                      F.sum(F.when(is_text, f))).cast("double").alias("text_avg_length"))
     # Second pass: squared deviations of the numeric cells from their means.
     numeric = rows.where(F.col("_xi").isNotNull() | F.col("_xr").isNotNull())
-    spread = (numeric.join(first.select(*keys, "int_mean", "real_mean"), keys)
+    spread = (_with_column_row(numeric, first.select(*keys, "int_mean", "real_mean"), keys, "value")
               .groupBy(*keys).agg(
                   F.sum(f * (F.col("_xi") - F.col("int_mean")) ** 2).alias("_int_ss"),
                   F.sum(f * (F.col("_xr") - F.col("real_mean")) ** 2).alias("_real_ss")))

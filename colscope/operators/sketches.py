@@ -1,9 +1,10 @@
 """One-pass approximate profiles of wide tables.
 
-Both operators are a single global aggregation with one mergeable sketch
-per column: each map task folds its rows into small sketches (partial
-aggregation) and only the sketches cross the shuffle, so the cost is one
-scan of the table however many rows or distinct values it has.
+Both operators keep one mergeable sketch per column: each map task folds its
+rows into small sketches (partial aggregation) and only the sketches cross the
+shuffle, so the cost is one scan of the table however many rows or distinct
+values it has.  Sketches are merged in two steps, first within ``GROUPS`` groups
+of input partitions, so the last task merges as many for any input size.
 
 * distinct counts use the HyperLogLog sketch of ``hll_sketch_agg`` with
   2^14 registers (relative standard error about 0.8%); it is exact for
@@ -22,6 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Groups of input partitions whose sketches are merged apart.
+GROUPS = 64
+
+
+def _grouped(df: DataFrame):
+    return df.groupBy((F.spark_partition_id() % GROUPS).alias("_group"))
+
+
 def _unpivot_row(df: DataFrame, columns: Sequence[str], value_prefix: str,
                  extra_prefix: str | None = None) -> DataFrame:
     """Turn the one-row result of a wide aggregate into one row per column."""
@@ -38,11 +47,14 @@ def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
     """``(column_name, n_distinct)``: estimated distinct non-NULL values.
 
     Columns keep their own type, so numbers are compared as numbers and
-    text as exact strings.
+    text as exact strings.  The sketch passes over empty text, so text gets a
+    leading character.
     """
     cols = df.columns
-    agg = df.agg(*[F.expr(f"hll_sketch_estimate(hll_sketch_agg(`{c}`, {lg_k}))").alias(f"d_{c}")
-                   for c in cols])
+    marked = df.select(*[F.concat(F.lit("="), F.col(f"`{c}`")).alias(c) if kind == "string" else F.col(f"`{c}`")
+                         for c, kind in df.dtypes])
+    parts = _grouped(marked).agg(*[F.hll_sketch_agg(F.col(f"`{c}`"), lg_k).alias(c) for c in cols])
+    agg = parts.agg(*[F.hll_sketch_estimate(F.hll_union_agg(F.col(f"`{c}`"))).alias(f"d_{c}") for c in cols])
     return _unpivot_row(agg, cols, "d_").select(
         "column_name", F.col("v").cast("long").alias("n_distinct"))
 
@@ -56,9 +68,13 @@ def approx_frequent_values(df: DataFrame, columns: Sequence[str], support: float
     """
     if k * support <= 1:
         raise ValueError("k must exceed 1 / support")
-    agg = df.agg(
-        *[F.expr(f"approx_top_k(`{c}`, {k}, {tracked})").alias(f"t_{c}") for c in columns],
+    parts = _grouped(df).agg(
+        *[F.expr(f"approx_top_k_accumulate(`{c}`, {tracked})").alias(f"t_{c}") for c in columns],
         *[F.count(F.col(f"`{c}`")).alias(f"n_{c}") for c in columns])
+    agg = parts.agg(
+        *[F.expr(f"approx_top_k_estimate(approx_top_k_combine(`t_{c}`, {tracked}), {k})").alias(f"t_{c}")
+          for c in columns],
+        *[F.sum(F.col(f"`n_{c}`")).alias(f"n_{c}") for c in columns])
     rows = _unpivot_row(agg, columns, "t_", "n_")
     items = rows.select("column_name", F.col("x").alias("n"), F.explode("v").alias("i"))
     return (items.where(F.col("i.item").isNotNull()

@@ -151,13 +151,14 @@ def column_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Filled, empty, distinct and key test for every dataset column.
 
     Columns of datasets without data rows still appear (all counts 0, a
-    key), because the result is driven by the header columns.
+    key), because the result is driven by the header columns.  Every data row
+    gives one cell per header column, so a column's cells are its rows.
     """
     lines = _lines(spark, root)
     stats = P.completeness(L.cell_value_counts(lines), DK)
-    cols = L.header_columns(lines).join(L.data_row_counts(lines), "dataset_id")
-    return cols.join(stats, DK, "left").select(
-        "dataset_id", "column_pos", "column_name", "n_rows",
+    return L.header_columns(lines).join(stats, DK, "left").select(
+        "dataset_id", "column_pos", "column_name",
+        F.coalesce("n_cells", F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce("n_non_empty", F.lit(0)).cast("long").alias("n_non_empty"),
         F.coalesce("n_empty", F.lit(0)).cast("long").alias("n_empty"),
         F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),

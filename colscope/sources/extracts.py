@@ -8,7 +8,7 @@ The extracts of a whole corpus live in one table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EXTRACT_KEY = ["extract_name"]
@@ -36,7 +36,7 @@ def read_value_counts(extracts: DataFrame) -> DataFrame:
     column = F.regexp_replace(
         F.when(F.instr(name, ".") > 0, F.expr("substr(extract_name, instr(extract_name, '.') + 1)"))
         .otherwise(F.lit("")),
-        r"\.txt\.gz$", "")
+        r"\.txt\.gz\z", "")
     return vc.select("extract_name", rest.alias("dataset_id"), column.alias("column_name"),
                      "value", "freq")
 
@@ -56,3 +56,44 @@ def read_column_manifest(manifests: DataFrame, extracts: DataFrame) -> DataFrame
     present = extracts.select("extract_name").distinct().withColumn("found", F.lit(True))
     return (manifest_entries(manifests).join(present, "extract_name", "left")
             .select("extract_name", F.coalesce("found", F.lit(False)).alias("found")))
+
+
+_ESCAPES = {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
+_NULL = "\\N"
+
+
+def write_extract_files(extracts: DataFrame, folder: str) -> None:
+    """Store every extract below ``folder`` as headerless lines of value, tab and frequency.
+
+    A backslash, tab or line break inside a value is escaped with a backslash
+    and NULL is written as ``\\N``, as in the text format of database dumps.
+    Files are compressed; an extract of any size may have several.
+    """
+    value = F.col("value")
+    for plain, escaped in _ESCAPES.items():
+        value = F.replace(value, F.lit(plain), F.lit(escaped))
+    line = F.concat(F.coalesce(value, F.lit(_NULL)), F.lit("\t"), F.col("freq").cast("string"))
+    (extracts.select(line.alias("line"), "extract_name").write.partitionBy("extract_name")
+     .option("compression", "gzip").text(folder))
+
+
+def read_extract_files(spark: SparkSession, folder: str, manifests: DataFrame) -> DataFrame:
+    """``(extract_name, value, freq)`` of every listed extract that ``folder`` holds.
+
+    An extract counts once however often it is listed, and so does a repeated
+    line.  Listed names without files give no rows.
+    """
+    lines = (spark.read.schema("line string, extract_name string").text(folder)
+             .join(manifest_entries(manifests), "extract_name", "left_semi"))
+    text = F.substring_index("line", "\t", 1)
+
+    def unescaped(part: Column) -> Column:
+        for plain, escaped in list(_ESCAPES.items())[1:]:
+            part = F.replace(part, F.lit(escaped), F.lit(plain))
+        return part
+
+    # between two escaped backslashes no backslash stands for itself
+    value = F.array_join(F.transform(F.split(text, r"\\\\"), unescaped), "\\")
+    return lines.select(
+        "extract_name", F.when(text != _NULL, value).alias("value"),
+        F.substring_index("line", "\t", -1).cast("long").alias("freq")).distinct()

@@ -6,11 +6,9 @@ first loses one trailing carriage return, then splits at every tab; field i
 is the cell of header column i.  Missing and empty fields are NULL cells,
 surplus fields are ignored and empty data lines are skipped.
 
-The header of each dataset is joined to its lines by ``dataset_id``.  There
-is one header per dataset; the header side is measured before the join and
-broadcast when it is provably small (``sized_for_join``), and otherwise the
-join shuffles, with adaptive execution splitting the partitions of very
-large datasets (skew join) so one huge dataset never lands in one task.
+The header of each dataset is joined to its lines by ``dataset_id``.  ``with_header`` measures
+the headers first and broadcasts them or spreads the lines of each dataset, so
+one huge dataset never lands in one task.
 """
 
 from __future__ import annotations
@@ -38,21 +36,27 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 #: Largest measured header table (bytes of its text) joined by broadcast.
 MAX_BROADCAST_HEADER_BYTES = 64 << 20
+#: Parts that the lines of one dataset are spread over where the headers are larger.
+SALTS = 64
 
 
-def sized_for_join(side: DataFrame, text_bytes: Column) -> DataFrame:
-    """``side`` marked for broadcast when its measured size allows it.
+def with_header(rows: DataFrame, side: DataFrame, text_bytes: Column, how: str = "inner") -> DataFrame:
+    """``rows`` (with ``line_no``) joined with the one row ``side`` has per dataset.
 
     The planner cannot estimate how few header rows a filter on the line
     number leaves, and adaptive execution would only switch to a broadcast
     after the raw lines were shuffled.  So the side is measured first - one
     global aggregate returning a single row - and broadcast when its text
-    stays under ``MAX_BROADCAST_HEADER_BYTES``; otherwise the planner keeps a
-    shuffle join, in which adaptive execution splits very large datasets.
+    stays under ``MAX_BROADCAST_HEADER_BYTES``.  Otherwise both are shuffled, the
+    lines of a dataset spread over ``SALTS`` parts with a copy of its header
+    each, so no dataset is one task's.
     """
     row = side.agg(F.count(F.lit(1)).alias("n"), F.sum(text_bytes).alias("b")).first()
-    size = (row["b"] or 0) + 32 * row["n"]
-    return F.broadcast(side) if size <= MAX_BROADCAST_HEADER_BYTES else side
+    if (row["b"] or 0) + 32 * row["n"] <= MAX_BROADCAST_HEADER_BYTES:
+        return rows.join(F.broadcast(side), "dataset_id", how)
+    parts = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(SALTS)).cast("int"))
+    return salted.join(parts, ["dataset_id", "_salt"], how).drop("_salt")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -89,8 +93,7 @@ def read_tsv_dataset(lines: DataFrame) -> DataFrame:
     """
     text = F.aggregate(F.transform("header", lambda x: F.octet_length(x) + 1),
                        F.lit(0), lambda acc, n: acc + n)
-    head = sized_for_join(headers(lines), F.length("dataset_id") + text)
-    rows = data_rows(lines).join(head, "dataset_id")
+    rows = with_header(data_rows(lines), headers(lines), F.length("dataset_id") + text)
     cells = F.transform("header", lambda name, i: F.struct(
         i.cast("int").alias("column_pos"), name.alias("column_name"),
         _cell(F.col("fields"), i).alias("value")))
@@ -112,8 +115,7 @@ def cell_value_counts(lines: DataFrame) -> DataFrame:
     aggregation before the shuffle, so a very large dataset is collapsed to
     its distinct values on the map side.
     """
-    widths = sized_for_join(header_widths(lines), F.length("dataset_id"))
-    rows = data_rows(lines).join(widths, "dataset_id")
+    rows = with_header(data_rows(lines), header_widths(lines), F.length("dataset_id"))
     values = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1),
                          lambda i: _cell(F.col("fields"), i))
     cells = rows.select("dataset_id", F.posexplode(values).alias("column_pos", "value"))
@@ -122,14 +124,6 @@ def cell_value_counts(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("freq")))
 
 
-def data_row_counts(lines: DataFrame) -> DataFrame:
-    """Number of non-empty data lines per dataset that has a header."""
-    counts = (clean_lines(lines).where((F.col("line_no") > 0) & (F.col("line") != ""))
-              .groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows")))
-    return (headers(lines).select("dataset_id").join(counts, "dataset_id", "left")
-            .select("dataset_id", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
-
-
 def malformed_line_report(lines: DataFrame) -> DataFrame:
     """Per dataset: header width and counts of short, long and blank lines.
 
@@ -137,9 +131,9 @@ def malformed_line_report(lines: DataFrame) -> DataFrame:
     report makes them visible before profiling.
     """
     clean = clean_lines(lines).withColumn("_n", F.size(fields(F.col("line"))))
-    width = sized_for_join(clean.where(F.col("line_no") == 0).select(
-        "dataset_id", F.col("_n").cast("int").alias("n_columns")), F.length("dataset_id"))
-    body = clean.join(width, "dataset_id", "left")
+    width = clean.where(F.col("line_no") == 0).select(
+        "dataset_id", F.col("_n").cast("int").alias("n_columns"))
+    body = with_header(clean, width, F.length("dataset_id"), "left")
     data = F.col("line_no") > 0
     blank = data & (F.col("line") == "")
     filled = data & (F.col("line") != "")

@@ -11,15 +11,13 @@ no row is lost or repeated.
 creation date.  The count is a stateful aggregation whose state lives in
 the checkpoint; no watermark is set, so requests created long ago still
 count whenever they arrive.  The state holds one row per calendar date, so
-it stays small however long the stream runs.  Every micro-batch rewrites
-the complete, current counts into the output table; rewriting is
-idempotent, so a batch replayed after a restart leaves the same table.
+it stays small however long the stream runs.  Every micro-batch writes the
+complete, current counts as a version of their own, and ``latest_heat_counts``
+reads the newest one that is whole: readers never see a table half written.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,17 +25,29 @@ from pyspark.sql.streaming import StreamingQuery
 from colscope.operators import cleaning as C
 from colscope.session import new_work_path, read_table
 
+#: Folder name of a version of the heat counts, before its batch number.
+VERSION = "version-"
+
+
+def _located(spark: SparkSession, path: str):
+    """``path`` and its file system as Spark sees them."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
-def request_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+
+def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the parquet files of ``path`` with the batch table's schema.
 
     ``path`` is a folder of files that keeps receiving new ones, or a single
     file, which is then streamed from its folder through a file-name filter.
+    A micro-batch takes all new files unless ``files_per_batch`` limits them.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    folder, name = os.path.split(path.rstrip("/"))
-    if os.path.isfile(path):
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    found, files = _located(spark, path)
+    if files.getFileStatus(found).isFile():
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -63,7 +73,7 @@ def heat_counts_by_day_stream(stream: DataFrame, out_path: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Start maintaining the per-day heat counts in the table ``out_path``."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.write.mode("overwrite").parquet(f"{out_path}/{VERSION}{batch_id}")
 
     writer = (heat_counts_by_day(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
@@ -71,6 +81,16 @@ def heat_counts_by_day_stream(stream: DataFrame, out_path: str, checkpoint: str,
     return writer.start()
 
 
+def latest_heat_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest counts in ``out_path`` whose writing was finished."""
+    found, files = _located(spark, out_path)
+    names = [f.getPath().getName() for f in files.listStatus(found)]
+    versions = sorted((int(n.removeprefix(VERSION)) for n in names if n.startswith(VERSION)), reverse=True)
+    whole = next(v for v in versions
+                 if files.exists(_located(spark, f"{out_path}/{VERSION}{v}/_SUCCESS")[0]))
+    return spark.read.parquet(f"{out_path}/{VERSION}{whole}")
+
+
 def _source_path(root: str) -> str:
     return f"{root.rstrip('/')}/service_requests.parquet"
 
@@ -92,4 +112,4 @@ def streaming_heat_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
     query = heat_counts_by_day_stream(request_stream(spark, _source_path(root)),
                                       f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    return latest_heat_counts(spark, f"{base}/table")

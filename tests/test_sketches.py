@@ -16,7 +16,7 @@ def test_approx_distinct_within_error(spark, data_dir):
     assert set(got) == set(df.columns)
     for c in df.columns:
         # 2^14 registers: relative standard error about 0.8%; allow five of them.
-        assert abs(got[c] - exact[c]) <= max(1, 0.04 * exact[c]), c
+        assert abs(got[c] - exact[c]) <= 0.04 * exact[c], c
 
 
 def test_heavy_hitters_are_all_reported(spark, data_dir):
@@ -35,3 +35,10 @@ def test_heavy_hitters_are_all_reported(spark, data_dir):
         for v in reported:
             assert exact[v] <= got[(c, v)] <= exact[v] + 3.5 / 16384 * n + 1
             assert got[(c, v)] >= support * n
+
+
+def test_small_columns_with_empty_text_are_exact(spark):
+    df = spark.createDataFrame([("", 1), ("A", 1), ("B", None), (None, 1), ("", 1)], "t string, `n.x` int")
+    assert {r.column_name: r.n_distinct for r in SK.approx_distinct_counts(df).collect()} == {"t": 3, "n.x": 1}
+    top = {(r.column_name, r.value): r.est_count for r in SK.approx_frequent_values(df, ["t"]).collect()}
+    assert top == {("t", ""): 2, ("t", "A"): 1, ("t", "B"): 1}

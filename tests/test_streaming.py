@@ -36,7 +36,7 @@ def test_clean_stream_equals_batch_and_survives_restart(spark, data_dir):
     batch = C.clean_requests(raw)
 
     def run():
-        S.clean_requests_stream(S.request_stream(spark, source), out, ckpt).awaitTermination()
+        S.clean_requests_stream(S.request_stream(spark, source, 1), out, ckpt).awaitTermination()
         return spark.read.schema(batch.schema).parquet(out)
 
     first = _rows(run())
@@ -56,8 +56,8 @@ def test_heat_counts_stream_equals_batch(spark, data_dir):
     raw = _split_copy(spark, root, source, 3)
 
     def run():
-        S.heat_counts_by_day_stream(S.request_stream(spark, source), out, ckpt).awaitTermination()
-        return {r.created_on: r.n for r in spark.read.parquet(out).collect()}
+        S.heat_counts_by_day_stream(S.request_stream(spark, source, 1), out, ckpt).awaitTermination()
+        return {r.created_on: r.n for r in S.latest_heat_counts(spark, out).collect()}
 
     want = {r.created_on: r.n for r in S.heat_counts_by_day(raw).collect()}
     assert run() == want and sum(want.values()) > 0
@@ -68,3 +68,11 @@ def test_heat_counts_stream_equals_batch(spark, data_dir):
     extra.coalesce(1).write.mode("append").parquet(source)
     both = {r.created_on: r.n for r in S.heat_counts_by_day(raw.unionByName(extra)).collect()}
     assert run() == both and both != want
+
+
+def test_unfinished_counts_leave_the_previous_ones(spark):
+    out = tempfile.mkdtemp(prefix="colscope-stream-")
+    for version in (8, 9, 10):
+        spark.range(version).write.parquet(f"{out}/{S.VERSION}{version}")
+    os.remove(f"{out}/{S.VERSION}10/_SUCCESS")  # as if the write had been interrupted
+    assert S.latest_heat_counts(spark, out).count() == 9
