@@ -36,6 +36,25 @@ def bucket_counts(requests: DataFrame, keys: Sequence[str | Column],
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("count"))
 
 
+def request_summary(requests: DataFrame) -> DataFrame:
+    """Requests counted by every column that the reports group by, with their days to close.
+
+    One pass over the requests from which ``summed_counts`` gives any report:
+    the table grows with the combinations that occur, not with the requests.
+    """
+    return (requests.groupBy("borough", "complaint_type", "descriptor", "created_month",
+                             created_hour(requests).alias(HOUR))
+            .agg(F.count(F.lit(1)).alias("count"), F.sum("processing_time").alias("days")))
+
+
+def summed_counts(summary: DataFrame, keys: Sequence[str],
+                  complaint_type: str | None = None) -> DataFrame:
+    """``bucket_counts`` from a ``request_summary``."""
+    if complaint_type is not None:
+        summary = summary.where(F.col("complaint_type") == complaint_type)
+    return summary.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"))
+
+
 def distinct_zip_count(timed: DataFrame) -> DataFrame:
     """Distinct incident zips (NULL counted as one value), in one row."""
     return timed.agg(
@@ -56,8 +75,8 @@ def unspecified_borough_types(zip_checked: DataFrame) -> DataFrame:
             .select("complaint_type").distinct())
 
 
-def top_complaint_types(requests: DataFrame, k: int = 25) -> DataFrame:
-    counts = bucket_counts(requests, ["complaint_type"])
+def top_complaint_types(counts: DataFrame, k: int = 25) -> DataFrame:
+    """The ``k`` most common of counted complaint types."""
     return (counts.orderBy(F.col("count").desc(), F.col("complaint_type").asc())
             .limit(k))
 
@@ -66,8 +85,8 @@ def complaints_by_borough_type(requests: DataFrame) -> DataFrame:
     return bucket_counts(requests, ["borough", "complaint_type"])
 
 
-def top_complaints_per_borough(requests: DataFrame, k: int = 3) -> DataFrame:
-    counts = complaints_by_borough_type(requests)
+def top_complaints_per_borough(counts: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most common complaint types of each borough, from their counts."""
     ranked = top_k(counts, ["borough"], [F.col("count").desc(), F.col("complaint_type").asc()], k)
     return ranked.select("borough", F.col("rank").cast("int"), "complaint_type", "count")
 
@@ -111,9 +130,10 @@ def _normal_borough(c: Column) -> Column:
     return F.upper(trimmed(c))
 
 
-def heat_vs_rental_share(requests: DataFrame, housing: DataFrame) -> DataFrame:
+def heat_vs_rental_share(heat_counts: DataFrame, housing: DataFrame) -> DataFrame:
     """Each borough's percentage of rental units and of heat complaints.
 
+    ``heat_counts`` has the heat complaints (``count``) of each ``borough``.
     Both sides are aggregated to one row per borough before they meet, so
     the outer join and the totals handle a handful of rows.  The totals are
     a one-row frame joined on a constant key.
@@ -121,9 +141,8 @@ def heat_vs_rental_share(requests: DataFrame, housing: DataFrame) -> DataFrame:
     rental = (housing.select(_normal_borough(F.col("borough")).alias("borough"),
                              "counted_rental_units")
               .groupBy("borough").agg(F.sum("counted_rental_units").alias("rental")))
-    heat = (requests.where(F.col("complaint_type") == HEAT)
-            .select(_normal_borough(F.col("borough")).alias("borough"))
-            .groupBy("borough").agg(F.count(F.lit(1)).alias("heat")))
+    heat = (heat_counts.select(_normal_borough(F.col("borough")).alias("borough"), "count")
+            .groupBy("borough").agg(F.sum("count").alias("heat")))
     both = (rental.join(heat, "borough", "full")
             .select("borough", F.coalesce("rental", F.lit(0)).alias("rental"),
                     F.coalesce("heat", F.lit(0)).alias("heat"))

@@ -108,3 +108,20 @@ def clean_requests(raw: DataFrame) -> DataFrame:
 def clean_housing(raw: DataFrame) -> DataFrame:
     """Keep the eleven housing columns the reports use, and every row."""
     return raw.select(*HOUSING_COLUMNS)
+
+
+#: Wall-clock time of a request's last update, by which its versions are ordered.
+VERSION_TIME = "version_time"
+
+
+def latest_versions(raw: DataFrame) -> DataFrame:
+    """The whole row with the greatest update time for every ``unique_key``.
+
+    Rows without a well-formed update time are older than all others; of
+    equally late ones any may stay.
+    """
+    time = parse_request_time(F.col("resolution_action_updated_date"))
+    oldest = F.lit("0001-01-01").cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")
+    row = F.struct(*raw.columns, time.cast("timestamp").alias(VERSION_TIME))
+    return (raw.groupBy("unique_key").agg(F.max_by(row, F.coalesce(time, oldest)).alias("_latest"))
+            .select("_latest.*"))

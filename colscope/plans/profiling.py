@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colscope.operators import itemsets as I
+from colscope.operators import joinable as J
 from colscope.operators import profile as P
 from colscope.session import read_table
 from colscope.sources import extracts as X
@@ -180,8 +181,23 @@ def request_frequent_values(spark: SparkSession, root: str) -> DataFrame:
     return P.frequent_values(request_counts(spark, root), RK, count_name="count")
 
 
+def joinable_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of column extracts with common values, to find tables that can be joined."""
+    return J.joinable_columns(X.extract_value_counts(read_table(spark, root, "column_extracts")))
+
+
 # -- Reference SQL (DuckDB dialect, tables registered as views by name) -------
 
+JOINABLE_COLUMNS_SQL = """
+WITH v AS (SELECT DISTINCT extract_name AS e, value, freq FROM column_extracts
+           WHERE value IS NOT NULL AND value NOT IN ('', 'null')),
+n AS (SELECT e, count(*) AS n FROM v GROUP BY e)
+SELECT a.e AS extract_a, b.e AS extract_b, count(*) AS n_shared,
+       count(*) / any_value(na.n) AS share_a, count(*) / any_value(nb.n) AS share_b,
+       sum(CAST(a.freq AS DOUBLE) * b.freq) AS join_rows
+FROM v a JOIN v b ON a.value = b.value AND a.e < b.e
+JOIN n na ON na.e = a.e JOIN n nb ON nb.e = b.e GROUP BY 1, 2"""
+
 _EXTRACTS_SQL = """
 WITH vc AS (SELECT DISTINCT extract_name, value, freq FROM column_extracts)
 """

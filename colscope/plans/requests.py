@@ -98,7 +98,7 @@ def unspecified_borough_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_complaint_types(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_complaint_types(_cleaned(spark, root))
+    return A.top_complaint_types(A.bucket_counts(_cleaned(spark, root), ["complaint_type"]))
 
 
 def complaints_by_borough_type(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +106,7 @@ def complaints_by_borough_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_complaints_per_borough(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_complaints_per_borough(_cleaned(spark, root))
+    return A.top_complaints_per_borough(A.complaints_by_borough_type(_cleaned(spark, root)))
 
 
 def complaints_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -154,22 +154,27 @@ def housing_units_by_borough(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heat_vs_rental_share(spark: SparkSession, root: str) -> DataFrame:
-    return A.heat_vs_rental_share(_cleaned(spark, root), _housing(spark, root))
+    return A.heat_vs_rental_share(A.heat_by_borough(_cleaned(spark, root)), _housing(spark, root))
 
 
 def request_housing_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole request and housing analysis as one long table.
 
-    Cleans both tables once (the requests are written to the shared folder,
-    which also cuts their lineage), registers them as views and computes
-    every charted aggregate from them.  The result has one row per
+    Cleans both tables once and registers them as views.  One pass over the
+    cleaned requests counts them by every column that a chart groups by; the
+    charts are sums over that small table.  The result has one row per
     ``(report, bucket)`` with the bucket's label columns and its measures,
     so a dashboard can pick any chart by ``report``.
     """
     raw = _raw(spark, root)
-    write_clean_requests(spark, raw, new_work_path(spark, "report_requests"))
-    clean_housing(spark, root)
-    requests, housing = spark.table(REQUESTS_VIEW), spark.table(HOUSING_VIEW)
+    requests = write_clean_requests(spark, raw, new_work_path(spark, "report_requests"))
+    housing = clean_housing(spark, root)
+    path = new_work_path(spark, "report_summary")
+    A.request_summary(requests).write.parquet(path)
+    summary = spark.read.parquet(path)
+
+    def counts(*keys: str, kind: str | None = None) -> DataFrame:
+        return A.summed_counts(summary, keys, kind)
 
     def rows(report: str, df: DataFrame, borough=None, bucket=None, label=None,
              value="count", value2=None) -> DataFrame:
@@ -184,27 +189,28 @@ def request_housing_report(spark: SparkSession, root: str) -> DataFrame:
             col(value2).cast("double").alias("value2"))
 
     parts = [
-        rows("top_complaint_types", A.top_complaint_types(requests), label="complaint_type"),
-        rows("complaints_by_borough_type", A.complaints_by_borough_type(requests),
+        rows("top_complaint_types", A.top_complaint_types(counts("complaint_type")), label="complaint_type"),
+        rows("complaints_by_borough_type", counts("borough", "complaint_type"),
              borough="borough", label="complaint_type"),
-        rows("top_complaints_per_borough", A.top_complaints_per_borough(requests),
+        rows("top_complaints_per_borough", A.top_complaints_per_borough(counts("borough", "complaint_type")),
              borough="borough", bucket="rank", label="complaint_type"),
-        rows("complaints_by_month", A.by_month(requests), bucket="created_month"),
-        rows("complaints_by_borough_month", A.by_borough_month(requests),
+        rows("complaints_by_month", counts("created_month"), bucket="created_month"),
+        rows("complaints_by_borough_month", counts("borough", "created_month"),
              borough="borough", bucket="created_month"),
-        rows("avg_processing_by_borough", A.avg_processing_by_borough(requests),
+        rows("avg_processing_by_borough",
+             summary.groupBy("borough").agg((F.sum("days") / F.sum("count")).alias("avg_days")),
              borough="borough", value="avg_days"),
-        rows("heat_by_month", A.by_month(requests, A.HEAT), bucket="created_month"),
-        rows("heat_by_hour", A.by_hour(requests, A.HEAT), bucket=A.HOUR),
-        rows("noise_by_month", A.by_month(requests, A.NOISE), bucket="created_month"),
-        rows("noise_by_hour", A.by_hour(requests, A.NOISE), bucket=A.HOUR),
-        rows("noise_by_descriptor", A.noise_by_descriptor(requests), label="descriptor"),
-        rows("heat_by_borough", A.heat_by_borough(requests), borough="borough"),
+        rows("heat_by_month", counts("created_month", kind=A.HEAT), bucket="created_month"),
+        rows("heat_by_hour", counts(A.HOUR, kind=A.HEAT), bucket=A.HOUR),
+        rows("noise_by_month", counts("created_month", kind=A.NOISE), bucket="created_month"),
+        rows("noise_by_hour", counts(A.HOUR, kind=A.NOISE), bucket=A.HOUR),
+        rows("noise_by_descriptor", counts("descriptor", kind=A.NOISE), label="descriptor"),
+        rows("heat_by_borough", counts("borough", kind=A.HEAT), borough="borough"),
         rows("rental_units_by_borough", A.rental_units_by_borough(housing),
              borough="borough", value="rental"),
         rows("housing_units_by_borough", A.housing_units_by_borough(housing),
              borough="borough", value="rental", value2="total"),
-        rows("heat_vs_rental_share", A.heat_vs_rental_share(requests, housing),
+        rows("heat_vs_rental_share", A.heat_vs_rental_share(counts("borough", kind=A.HEAT), housing),
              borough="borough", value="rental_pct", value2="heat_pct"),
     ]
     out = parts[0]

@@ -91,6 +91,30 @@ def latest_heat_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(f"{out_path}/{VERSION}{whole}")
 
 
+def latest_requests_stream(stream: DataFrame, out_path: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Start keeping the latest version of every request in the table ``out_path``.
+
+    Each micro-batch adds a folder with the latest version of the requests in
+    it; a batch that is repeated after a stop replaces its own folder.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        C.latest_versions(batch).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def latest_requests(spark: SparkSession, out_path: str) -> DataFrame:
+    """One row per request from the table that ``latest_requests_stream`` keeps.
+
+    The batches are merged as they are read, so a late arrival never replaces
+    a newer version and no batch rewrites the table.
+    """
+    return C.latest_versions(spark.read.parquet(out_path).drop("batch", C.VERSION_TIME))
+
+
 def _source_path(root: str) -> str:
     return f"{root.rstrip('/')}/service_requests.parquet"
 
@@ -113,3 +137,12 @@ def streaming_heat_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
                                       f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return latest_heat_counts(spark, f"{base}/table")
+
+
+def streaming_latest_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Run the latest-version stream until caught up, then return its table."""
+    base = new_work_path(spark, "stream_latest_requests")
+    query = latest_requests_stream(request_stream(spark, _source_path(root)),
+                                   f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return latest_requests(spark, f"{base}/table")

@@ -55,3 +55,20 @@ def test_cleaning_reads_only_used_columns(spark, root):
         names = {f.split(":")[0] for f in schema.split(",")}
         assert names <= {"created_date", "closed_date", "complaint_type", "incident_zip",
                          "borough"}
+
+
+def test_a_column_with_most_values_is_spread(spark, root):
+    """Between the join with the means and the sum per column the parts are shuffled again."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    saved = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "-1")  # as for tables too large to broadcast
+        plan = _plan(profiling.integer_stats(spark, root))
+    finally:
+        spark.conf.set(name, saved)
+    assert "Exchange" in plan[:plan.index("SortMergeJoin")]
+
+
+def test_completeness_reads_the_lines_twice(spark, root):
+    plan = _plan(profiling.column_completeness(spark, root))
+    assert 1 <= plan.count("FileScan parquet") <= 3  # cells, their header widths and the header names

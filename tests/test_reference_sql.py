@@ -26,6 +26,7 @@ CASES = {
     "integer_stats": (profiling.integer_stats, profiling.INTEGER_STATS_SQL),
     "real_stats": (profiling.real_stats, profiling.REAL_STATS_SQL),
     "read_value_counts": (profiling.read_value_counts, profiling.READ_VALUE_COUNTS_SQL),
+    "joinable_columns": (profiling.joinable_columns, profiling.JOINABLE_COLUMNS_SQL),
     "read_tsv_dataset": (profiling.read_tsv_dataset, profiling.READ_TSV_DATASET_SQL),
     "dataset_frequent_values": (profiling.dataset_frequent_values,
                                 profiling.DATASET_FREQUENT_VALUES_SQL),

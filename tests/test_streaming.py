@@ -76,3 +76,25 @@ def test_unfinished_counts_leave_the_previous_ones(spark):
         spark.range(version).write.parquet(f"{out}/{S.VERSION}{version}")
     os.remove(f"{out}/{S.VERSION}10/_SUCCESS")  # as if the write had been interrupted
     assert S.latest_heat_counts(spark, out).count() == 9
+
+
+def test_latest_versions_of_streamed_requests(spark):
+    """Invented versions of four requests, one file and micro-batch each row."""
+    work = tempfile.mkdtemp(prefix="colscope-stream-")
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    time = "resolution_action_updated_date"
+    rows = [(1, "old", "01/01/2019 01:00:00 AM"), (1, "new", "01/01/2019 12:30:00 PM"), (1, "late", None),
+            (2, "bad", "2020-01-01"), (2, "good", "01/01/1900 12:00:00 AM"), (3, "only", None),
+            (4, "am", "05/05/2019 11:00:00 AM"), (4, "noon", "05/05/2019 12:00:00 PM")]
+
+    def run():
+        S.latest_requests_stream(S.request_stream(spark, source, 1), out, ckpt).awaitTermination()
+        return {r.unique_key: r.status for r in S.latest_requests(spark, out).collect()}
+
+    for row in rows:
+        spark.createDataFrame([row], f"unique_key long, status string, {time} string").write.mode("append").parquet(source)
+    want = {1: "new", 2: "good", 3: "only", 4: "noon"}
+    assert run() == want and run() == want
+    spark.createDataFrame([(3, "closed", "01/01/2001 01:00:00 AM")], f"unique_key long, status string, {time} string"
+                          ).write.mode("append").parquet(source)
+    assert run() == want | {3: "closed"}
