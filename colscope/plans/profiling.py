@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colscope.operators import dependencies as D
 from colscope.operators import itemsets as I
 from colscope.operators import joinable as J
 from colscope.operators import profile as P
@@ -170,6 +171,11 @@ def malformed_line_report(spark: SparkSession, root: str) -> DataFrame:
     return L.malformed_line_report(_lines(spark, root))
 
 
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that determine others in the same dataset, to find keys and redundant columns."""
+    return D.column_dependencies(_lines(spark, root))
+
+
 # -- the wide request table ------------------------------------------------
 
 def request_column_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +326,16 @@ SELECT l.dataset_id, CAST(max(w.n_columns) AS INTEGER) AS n_columns,
        count(*) FILTER (WHERE line_no > 0 AND line = '') AS n_blank
 FROM l LEFT JOIN w USING (dataset_id) GROUP BY 1"""
 
+COLUMN_DEPENDENCIES_SQL = _CELLS_SQL + """,
+filled AS (SELECT dataset_id, row_no, column_pos AS pos, value FROM cells WHERE value <> 'null'),
+pairs AS (SELECT a.dataset_id, a.pos AS determinant_pos, b.pos AS dependent_pos, a.value, count(*) AS n
+          FROM filled a JOIN filled b USING (dataset_id, row_no) WHERE a.pos <> b.pos
+          GROUP BY 1, 2, 3, 4, b.value),
+by_value AS (SELECT dataset_id, determinant_pos, dependent_pos, value, sum(n) AS n, max(n) AS kept
+             FROM pairs GROUP BY ALL)
+SELECT dataset_id, determinant_pos, dependent_pos, CAST(sum(n) AS BIGINT) AS n_lines,
+       count(*) AS n_values, sum(kept) / sum(n) AS strength FROM by_value GROUP BY ALL"""
+
 # Every column of the request export, in file order.
 _REQUEST_COLUMNS = """unique_key, created_date, closed_date, agency, agency_name, complaint_type,
 descriptor, location_type, incident_zip, incident_address, street_name, cross_street_1,

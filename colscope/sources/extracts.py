@@ -67,24 +67,26 @@ def write_extract_files(extracts: DataFrame, folder: str) -> None:
 
     A backslash, tab or line break inside a value is escaped with a backslash
     and NULL is written as ``\\N``, as in the text format of database dumps.
-    Files are compressed; an extract of any size may have several.
+    Files are compressed.  An extract's lines are brought together first, so
+    small extracts get one file each and large ones several.
     """
     value = F.col("value")
     for plain, escaped in _ESCAPES.items():
         value = F.replace(value, F.lit(plain), F.lit(escaped))
     line = F.concat(F.coalesce(value, F.lit(_NULL)), F.lit("\t"), F.col("freq").cast("string"))
-    (extracts.select(line.alias("line"), "extract_name").write.partitionBy("extract_name")
+    (extracts.select(line.alias("line"), "extract_name").hint("rebalance", F.col("extract_name")).write.partitionBy("extract_name")
      .option("compression", "gzip").text(folder))
 
 
-def read_extract_files(spark: SparkSession, folder: str, manifests: DataFrame) -> DataFrame:
-    """``(extract_name, value, freq)`` of every listed extract that ``folder`` holds.
+def read_extract_files(spark: SparkSession, folder: str, manifests: DataFrame | None = None) -> DataFrame:
+    """``(extract_name, value, freq)`` of every listed extract that ``folder`` holds, of all without a list.
 
     An extract counts once however often it is listed, and so does a repeated
     line.  Listed names without files give no rows.
     """
-    lines = (spark.read.schema("line string, extract_name string").text(folder)
-             .join(manifest_entries(manifests), "extract_name", "left_semi"))
+    lines = spark.read.schema("line string, extract_name string").option("lineSep", "\n").text(folder)
+    if manifests is not None:
+        lines = lines.join(manifest_entries(manifests), "extract_name", "left_semi")
     text = F.substring_index("line", "\t", 1)
 
     def unescaped(part: Column) -> Column:

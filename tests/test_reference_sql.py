@@ -33,6 +33,7 @@ CASES = {
     "column_completeness": (profiling.column_completeness, profiling.COLUMN_COMPLETENESS_SQL),
     "malformed_line_report": (profiling.malformed_line_report,
                               profiling.MALFORMED_LINE_REPORT_SQL),
+    "column_dependencies": (profiling.column_dependencies, profiling.COLUMN_DEPENDENCIES_SQL),
     "request_column_completeness": (profiling.request_column_completeness,
                                     profiling.REQUEST_COLUMN_COMPLETENESS_SQL),
     "request_frequent_values": (profiling.request_frequent_values,
