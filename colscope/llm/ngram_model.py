@@ -2,9 +2,11 @@
 
 N-grams are counted in Spark: tasks count stretches of text, shuffle the counts
 by ranges of context hashes, and each range becomes a few arrays sorted by hash
-in a shared folder.  Lower orders count in how many contexts an n-gram occurs,
-and follow from the order above in the same job.  To score texts, workers map
-the arrays into memory, so the model may exceed the memory of any of them.
+in a shared folder.  The most frequent contexts are spread over all ranges, and
+a range adds up its counts as they arrive, so it holds its distinct n-grams at
+most.  Lower orders count in how many contexts an n-gram occurs, and follow
+from the order above in the same job.  To score texts, workers map the arrays
+into memory, so the model may exceed the memory of any of them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ STRETCH = 1_000_000
 SCORED = 400_000
 #: Tokens per range of hashes on average.
 RANGE_TOKENS = 1_000_000
+#: N-grams that a range takes in before it adds up equal ones.
+WAITING = 1_000_000
+#: Text in which the most frequent contexts are looked up, in bytes; it decides on their place alone.
+SAMPLE_BYTES = 16 << 20
 _BEGIN, _END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b"\n\n", b"\n"))
 
 
@@ -53,12 +59,24 @@ def _context(words: np.ndarray) -> np.ndarray:
     return made
 
 
-def _keys(context: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hash of n-grams; the top 16 bits are the context's, so a range holds whole contexts."""
+def _places(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` hashes are in the sorted ``stored`` ones, and whether they are there."""
+    if not len(stored):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
+    return at, stored[at] == wanted
+
+
+def _keys(context: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Hash of n-grams; the top 16 bits are the context's, so a range holds whole contexts.
+
+    N-grams of ``frequent`` contexts have top bits of their own.
+    """
     whole = _mixed(context, words[-1])
     if len(words) == 1:
         return whole
-    return context >> np.uint64(48) << np.uint64(48) | whole >> np.uint64(16)
+    lead = np.where(_places(frequent, context)[1], whole, context)
+    return lead >> np.uint64(48) << np.uint64(48) | whole & np.uint64((1 << 48) - 1)
 
 
 def _stretches(texts: Iterator[tuple[object, str | None]],
@@ -85,34 +103,34 @@ def _ngrams(tokens: list[np.ndarray], order: int) -> np.ndarray:
     return np.stack([line[at - back] for back in range(order - 1, -1, -1)])
 
 
-def _summed(words: np.ndarray, value: np.ndarray, raw: np.ndarray):
+def _summed(words: np.ndarray, value: np.ndarray, raw: np.ndarray, frequent: np.ndarray):
     """Equal n-grams as one: their keys, words, and sums of both counts."""
-    keys = _keys(_context(words), words)
+    keys = _keys(_context(words), words, frequent)
     keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-    return (keys, words[:, first], np.bincount(place, value, len(keys)).astype(np.uint32),
-            np.bincount(place, raw, len(keys)).astype(np.uint32))
+    return (keys, words[:, first], np.bincount(place, value, len(keys)).astype(np.uint64),
+            np.bincount(place, raw, len(keys)).astype(np.uint64))
 
 
 def _packed(keys, words, value, raw, bits: int) -> pd.DataFrame:
-    """A row per range of keys, with its n-grams sorted by their words: repeats compress well."""
+    """A row per range of keys, with its n-grams sorted by their words: repeats compress well.
+
+    So do counts of which first all lowest bytes are stored, then all second ones, ...
+    """
     ranges = (keys >> np.uint64(64 - bits)).astype(np.int32)
     order = np.lexsort([*words[::-1], ranges])
-    words, value, raw, ranges = words[:, order], value[order], raw[order], ranges[order]
+    words, ranges = words[:, order], ranges[order]
+    counts = np.stack([value[order], raw[order]]).view(np.uint8).reshape(2, -1, 8)
     found, starts = np.unique(ranges, return_index=True)
     ends = np.append(starts[1:], len(ranges))
     return pd.DataFrame({"bucket": found, "cells": [
-        words[:, a:b].tobytes() + value[a:b].tobytes() + raw[a:b].tobytes() for a, b in zip(starts, ends)]})
+        words[:, a:b].tobytes() + counts[:, a:b].transpose(0, 2, 1).tobytes() for a, b in zip(starts, ends)]})
 
 
-def _unpacked(cells: list[bytes], order: int):
-    parts = []
-    for c in cells:
-        n = len(c) // (8 * order + 8)
-        parts.append((np.frombuffer(c, np.uint64, n * order).reshape(order, n),
-                      np.frombuffer(c, np.uint32, n, 8 * order * n),
-                      np.frombuffer(c, np.uint32, n, (8 * order + 4) * n)))
-    words, value, raw = zip(*parts)
-    return np.concatenate(words, axis=1), np.concatenate(value), np.concatenate(raw)
+def _unpacked(cells: bytes, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n = len(cells) // (8 * order + 16)
+    counts = np.frombuffer(cells, np.uint8, offset=8 * order * n).reshape(2, 8, n)
+    value, raw = np.ascontiguousarray(counts.transpose(0, 2, 1)).view(np.uint64)[..., 0]
+    return np.frombuffer(cells, np.uint64, n * order).reshape(order, n), value, raw
 
 
 def _save(path: str, array: np.ndarray) -> None:
@@ -123,6 +141,10 @@ def _save(path: str, array: np.ndarray) -> None:
     os.replace(draft, path)
 
 
+#: What is stored of a context: the sum of its counts, and its n-grams counted once, twice and more.
+CONTEXT_FIELDS = ("total", "one", "two", "more")
+
+
 @dataclass
 class NgramModel:
     """Where the arrays are, and the totals of each order."""
@@ -133,6 +155,8 @@ class NgramModel:
     continuations: int
     kinds: tuple[int, int, int]  # distinct words with one, two and more contexts
     train_tokens: int
+    frequent: np.ndarray  # sorted hashes of the contexts spread over all ranges
+    frequent_totals: np.ndarray  # a column for each: total, and n-grams counted once, twice and more
 
     @property
     def vocabulary(self) -> int:
@@ -161,8 +185,8 @@ class NgramModel:
             stored = self._array(f"{name}-keys-{bucket}")
             if stored is None:
                 continue
-            at = np.minimum(np.searchsorted(stored, wanted[a:b]), len(stored) - 1)
-            hit = np.flatnonzero(stored[at] == wanted[a:b])
+            at, known = _places(stored, wanted[a:b])
+            hit = np.flatnonzero(known)
             for out, field in zip(found, fields):
                 out[a + hit] = self._array(f"{name}-{field}-{bucket}")[at[hit]]
         return [out[place] for out in found]
@@ -176,51 +200,117 @@ class NgramModel:
         """Probability and training count of every token of some documents."""
         top = len(self.discounts)
         words = _ngrams(tokens, top)
-        value, count = self._find(_keys(_context(words[-1:]), words[-1:]), "1", ("value", "raw"))
+        value, count = self._find(_keys(_context(words[-1:]), words[-1:], self.frequent), "1", ("value", "raw"))
         total = max(1, self.continuations)
         rest = np.dot(self.discounts[0], self.kinds) / total if self.continuations else 1.0
         chance = self._kept(value, 1) / total + rest / (self.vocabulary + 1)
         for order in range(2, top + 1):
             part = words[-order:]
             context = _context(part)
-            total, one, two, more = self._find(context, f"{order}-context", ("total", "one", "two", "more"))
-            value, = self._find(_keys(context, part), f"{order}", ("value",))
+            at, spread = _places(self.frequent, context)
+            sums = np.zeros((4, len(context)))
+            sums[:, spread] = self.frequent_totals[:, at[spread]]
+            sums[:, ~spread] = self._find(context[~spread], f"{order}-context", CONTEXT_FIELDS)
+            total, one, two, more = sums
+            value, = self._find(_keys(context, part, self.frequent), f"{order}", ("value",))
             known = total > 0
             rest = np.where(known, np.dot(self.discounts[order - 1], [one, two, more]) / np.maximum(total, 1), 1.0)
             chance = np.where(known, self._kept(value, order) / np.maximum(total, 1), 0.0) + rest * chance
         return chance, count
 
 
-def _store_range(folder: str, order: int, bits: int):
+#: In place of an order: totals of a range, and its share of the frequent contexts' totals.
+_TOTALS, _FREQUENT = 0, -1
+
+
+def _store_range(folder: str, order: int, bits: int, frequent: np.ndarray, bucket: int,
+                 counted: list[tuple]) -> Iterator[pd.DataFrame]:
     """Writes the arrays of one range; passes on its totals and the n-grams one word shorter."""
-    def store(rows: pd.DataFrame) -> pd.DataFrame:
-        counted = rows[rows.order == order]
-        if counted.empty:
-            return rows
-        bucket = int(counted.bucket.iloc[0])
-        keys, words, value, raw = _summed(*_unpacked(list(counted.cells), order))
-        saved = {"keys": keys, "value": value}
-        if order == 1:
-            saved["raw"] = raw
-        for field, array in saved.items():
-            _save(f"{folder}/{order}-{field}-{bucket}.npy", array)
-        totals = [(value == k).sum() for k in (1, 2, 3, 4)] + [len(value), value.sum(), raw.sum()]
-        passed = [rows[rows.order != order], pd.DataFrame(
-            {"order": 0, "bucket": 0, "cells": [np.array([order, *totals], np.int64).tobytes()]})]
-        if order > 1:
-            context, place = np.unique(_context(words), return_inverse=True)
-            n = len(context)
-            for field, array in {"keys": context, "total": np.bincount(place, value, n).astype(np.uint32),
-                                 "one": np.bincount(place, value == 1, n).astype(np.uint32),
-                                 "two": np.bincount(place, value == 2, n).astype(np.uint32),
-                                 "more": np.bincount(place, value > 2, n).astype(np.uint32)}.items():
-                _save(f"{folder}/{order}-context-{field}-{bucket}.npy", array)
-            passed.append(_packed(*_summed(words[1:], np.ones(len(value)), raw), bits).assign(order=order - 1))
-        return pd.concat(passed)[["order", "bucket", "cells"]]
+    def save(name: str, keys: np.ndarray, **fields: np.ndarray) -> None:
+        if len(keys):
+            _save(f"{folder}/{name}-keys-{bucket}.npy", keys)
+            for field, array in fields.items():
+                _save(f"{folder}/{name}-{field}-{bucket}.npy", array.astype(np.min_scalar_type(int(array.max()))))
+
+    def passed(kind: int, cells: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"order": [kind], "bucket": [bucket], "cells": [cells.tobytes()]})
+
+    keys, words, value, raw = _added_up(counted, frequent)
+    save(str(order), keys, value=value, **({"raw": raw} if order == 1 else {}))
+    yield passed(_TOTALS, np.array([order, *((value == k).sum() for k in (1, 2, 3, 4)), len(value),
+                                    value.sum(), raw.sum()], np.int64))
+    if order > 1:
+        context, place = np.unique(_context(words), return_inverse=True)
+        sums = np.stack([np.bincount(place, weights, len(context)).astype(np.uint64)
+                         for weights in (value, value == 1, value == 2, value > 2)])
+        spread = _places(frequent, context)[1]
+        save(f"{order}-context", context[~spread], **dict(zip(CONTEXT_FIELDS, sums[:, ~spread])))
+        yield passed(_FREQUENT, np.vstack([context, sums])[:, spread])
+        shorter = _summed(words[1:], np.ones(len(value)), raw, frequent)
+        yield _packed(*shorter, bits).assign(order=order - 1)[["order", "bucket", "cells"]]
+
+
+def _added_up(counted: list[tuple], frequent: np.ndarray):
+    words, value, raw = zip(*counted)
+    return _summed(np.concatenate(words, axis=1), np.concatenate(value), np.concatenate(raw), frequent)
+
+
+def _store_ranges(folder: str, order: int, bits: int, frequent: np.ndarray):
+    """Stores the n-grams of ``order`` from rows sorted by range; other rows pass."""
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bucket, counted, waiting, kept = None, [], 0, 0
+        for rows in batches:
+            ours = rows.order == order
+            yield rows[~ours]
+            for here, cells in zip(rows.bucket[ours], rows.cells[ours]):
+                if counted and here != bucket:
+                    yield from _store_range(folder, order, bits, frequent, bucket, counted)
+                    counted, waiting, kept = [], 0, 0
+                bucket = here
+                counted.append(_unpacked(cells, order))
+                waiting += len(counted[-1][1])
+                if waiting > max(WAITING, kept):
+                    counted = [_added_up(counted, frequent)[1:]]
+                    waiting, kept = 0, len(counted[0][1])
+        if counted:
+            yield from _store_range(folder, order, bits, frequent, bucket, counted)
 
     return store
 
 
+def _frequent_contexts(texts: DataFrame, size: int, order: int, most: int) -> np.ndarray:
+    """Sorted hashes of about the ``most`` frequent contexts of every order, from a sample."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, tokens in _stretches(((None, t) for rows in batches for t in rows.text), STRETCH):
+            words = _ngrams(tokens, order)
+            for k in range(2, order + 1):
+                context, n = np.unique(_context(words[-k:]), return_counts=True)
+                yield pd.DataFrame({"order": k, "context": context.view(np.int64), "n": n})
+
+    counts = (texts.select("text").sample(min(1.0, SAMPLE_BYTES / max(1, size)), seed=0)
+              .mapInPandas(count, "order int, context long, n long")
+              .groupBy("order", "context").agg(F.sum("n").alias("n")))
+    found = [counts.filter(F.col("order") == k).orderBy(F.desc("n"), "context").limit(most).toPandas().context
+             for k in range(2, order + 1)]
+    return np.unique(np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64).view(np.uint64))
+
+
+def _frequent_sums(totals: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """The totals of the frequent contexts over all ranges."""
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for cells in rows.cells:
+                yield pd.DataFrame(np.frombuffer(cells, np.int64).reshape(5, -1).T, columns=["context", *CONTEXT_FIELDS])
+
+    schema = ", ".join(f"{name} long" for name in ("context", *CONTEXT_FIELDS))
+    found = (totals.filter(F.col("order") == _FREQUENT).mapInPandas(unpack, schema).groupBy("context")
+             .agg(*(F.sum(name).alias(name) for name in CONTEXT_FIELDS)).toPandas())
+    sums = np.zeros((4, len(frequent)))
+    at, _ = _places(frequent, found.context.to_numpy(np.int64).view(np.uint64))
+    sums[:, at] = found[list(CONTEXT_FIELDS)].to_numpy(float).T
+    return sums
+
+
 def fit_ngram_model(texts: DataFrame, folder: str, order: int = 2) -> NgramModel:
     """Count the ``text`` column of ``texts`` and store the model in the new ``folder``.
 
@@ -237,19 +327,23 @@ def fit_ngram_model(texts: DataFrame, folder: str, order: int = 2) -> NgramModel
     os.makedirs(folder)
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(16, max(2, math.ceil(math.log2(1 + size / 6 / RANGE_TOKENS))))
+    # by Zipf's law, fewer contexts than this have more n-grams than an average range
+    frequent = _frequent_contexts(texts, size, order, max(1, (1 << bits) // 8))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, tokens in _stretches(((None, t) for rows in batches for t in rows.text), STRETCH):
             words = _ngrams(tokens, order)
             ones = np.ones(words.shape[1])
-            yield _packed(*_summed(words, ones, ones), bits).assign(order=order)[["order", "bucket", "cells"]]
+            yield _packed(*_summed(words, ones, ones, frequent), bits).assign(order=order)[["order", "bucket", "cells"]]
 
     schema = "order int, bucket int, cells binary"
     counts = texts.select("text").mapInPandas(count, schema)
     for step in range(order, 0, -1):
-        counts = counts.groupBy("bucket").applyInPandas(_store_range(folder, step, bits), schema)
+        counts = (counts.repartition("bucket").sortWithinPartitions("bucket")
+                  .mapInPandas(_store_ranges(folder, step, bits, frequent), schema))
+    stored = written(counts, "ngram-totals")
     # a few numbers for every range of every order
-    totals = written(counts, "ngram-totals").toPandas().cells.map(lambda c: np.frombuffer(c, np.int64))
+    totals = stored.filter(F.col("order") == _TOTALS).toPandas().cells.map(lambda c: np.frombuffer(c, np.int64))
     discounts, sums = [], {}
     for k in range(1, order + 1):
         n1, n2, n3, n4, distinct, value, raw = sums[k] = sum(
@@ -258,7 +352,8 @@ def fit_ngram_model(texts: DataFrame, folder: str, order: int = 2) -> NgramModel
         discounts.append(tuple(min(max(c - (c + 1) * y * after / here, 0.0), c) if here else 0.5
                                for c, here, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))))
     n1, n2, _, _, distinct, value, raw = sums[1]
-    return NgramModel(folder, bits, discounts, value, (n1, n2, distinct - n1 - n2), raw)
+    return NgramModel(folder, bits, discounts, value, (n1, n2, distinct - n1 - n2), raw,
+                      frequent, _frequent_sums(stored, frequent))
 
 
 def text_scores(model: NgramModel, docs: DataFrame) -> DataFrame:

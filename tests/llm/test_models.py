@@ -117,6 +117,7 @@ def plain_model(texts, order):
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_ngram_scores_equal_plain_model(spark, monkeypatch, order):
     monkeypatch.setattr(ngram_model, "STRETCH", 60)
+    monkeypatch.setattr(ngram_model, "WAITING", 20)
     draw = np.random.default_rng(3)
     texts = [" ".join(f"W{draw.integers(12)}" for _ in range(draw.integers(0, 25))) for _ in range(40)]
     rows = [(k, t) for k, t in enumerate(texts)] + [(90, None), (91, "unseen w1 w1"), (92, "w1 w2\tw3")]
