@@ -28,8 +28,8 @@ from colscope.llm.tables import written
 from colscope.session import ship_package
 
 #: Tokens counted at a time by a task, and scored at a time.
-STRETCH = 1_000_000
-SCORED = 400_000
+STRETCH = 600_000
+SCORED = 250_000
 #: Tokens per range of hashes on average.
 RANGE_TOKENS = 1_000_000
 #: N-grams that a range takes in before it adds up equal ones.
