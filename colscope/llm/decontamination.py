@@ -106,8 +106,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     ``text``.  Case and the kind of white space don't count.  An item may
     differ by ``error_rate`` edits per character; one row gives its closest
     match, ``end`` counted in the normalised text.  Items shorter than
-    ``least_characters`` say too little and are left out, as are rows with a null.  Items are taken in passes of bounded size, so a benchmark of any
-    size is searched whole.
+    ``least_characters`` say too little and are left out, as are rows with a
+    null.  Items are taken in passes of bounded size, so a benchmark of any size
+    is searched whole.
     """
     spark = docs.sparkSession
     ship_package(spark)
