@@ -9,9 +9,13 @@ from colscope.llm.tables import written
 
 
 def _hung_on_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Every neighbour of a node linked to the smallest node of that neighbourhood."""
-    smallest = (edges.groupBy("a").agg(F.min("b").alias("_least"))
-                .withColumn("_least", F.least("a", "_least")))
+    """Every neighbour of a node linked to the smallest node of that neighbourhood.
+
+    The smallest nodes are written first: Spark splits the edges of a hub over
+    several tasks only if both sides of the join come straight from a shuffle.
+    """
+    smallest = written(edges.groupBy("a").agg(F.min("b").alias("_least"))
+                       .withColumn("_least", F.least("a", "_least")), "smallest")
     joined = edges.join(smallest, "a")
     moved = joined.select(F.col("b").alias("a"), F.col("_least").alias("b"), F.col("a").alias("_hub"))
     if larger_only:

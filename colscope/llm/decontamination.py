@@ -9,17 +9,18 @@ edit distance.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colscope.session import ship_package
 
-#: Characters of test items searched in one pass over the documents.
+#: Characters of test items searched in one pass over the documents, on average.
 PASS_CHARACTERS = 8_000_000
 
 
@@ -114,10 +115,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     ship_package(spark)
     items = (benchmark.select(F.col("item_id").cast("long"), "text").dropna().dropDuplicates()
              .withColumn("size", F.length("text")).filter(F.col("size") >= least_characters))
-    before = Window.orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, -1)
-    passes = items.withColumn("turn", F.floor(
-        F.coalesce(F.sum("size").over(before), F.lit(0)) / PASS_CHARACTERS))
-    last = passes.agg(F.max("turn")).first()[0]
+    passes = math.ceil((items.agg(F.sum("size")).first()[0] or 0) / PASS_CHARACTERS)
+    turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, passes)))
     texts = docs.select("doc_id", "text").dropna()
 
     def search(found: list[tuple[int, str]]):
@@ -131,8 +130,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
     schema = "doc_id long, item_id long, distance int, end long"
     result = spark.createDataFrame([], schema)
-    for turn in range(-1 if last is None else last + 1):
-        chosen = [(r.item_id, plain(r.text)) for r in passes.filter(F.col("turn") == turn).collect()]
+    for k in range(passes):
+        chosen = [(r.item_id, plain(r.text)) for r in items.filter(turn == k).collect()]
         chosen = [(i, text) for i, text in chosen if len(text) >= least_characters]
         if chosen:
             result = result.unionByName(texts.mapInPandas(search(chosen), schema))

@@ -20,7 +20,7 @@ from colscope.llm.fuse_filter import FuseFilter
 from colscope.llm.tables import written
 from colscope.session import ship_package
 
-#: Digests per filter on average.
+#: Digests per filter on average, and of the batch that meet one filter.
 FILTER_KEYS = 50_000
 
 
@@ -79,7 +79,7 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
 
     old, new = digests(snapshot, "snapshot-digests"), digests(batch, "batch-digests")
     known, fresh = written(_grouped(old), "snapshot"), _grouped(new)
-    buckets = max(4, math.ceil(known.count() / FILTER_KEYS))
+    buckets = max(4, math.ceil(max(known.count(), new.count()) / FILTER_KEYS))
     filters = written(build_filters(known, buckets), "snapshot-filters")
     seen = screened(fresh, filters, buckets).join(known.select("digest"), "digest")
     groups = written(known.unionByName(seen).unionByName(fresh.join(seen, "digest", "left_anti"))

@@ -30,6 +30,10 @@ from colscope.session import ship_package
 #: Tokens counted at a time by a task, and scored at a time.
 STRETCH = 600_000
 SCORED = 250_000
+#: Leading bits of an n-gram's hash that come from its context; there are at most that many bits of ranges.
+LEAD_BITS = 20
+#: Arrays that a worker keeps mapped at a time; systems limit the mappings of a process.
+MOST_MAPS = 20_000
 #: Tokens per range of hashes on average.
 RANGE_TOKENS = 1_000_000
 #: N-grams that a range takes in before it adds up equal ones.
@@ -68,7 +72,7 @@ def _places(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _keys(context: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Hash of n-grams; the top 16 bits are the context's, so a range holds whole contexts.
+    """Hash of n-grams; the top bits are the context's, so a range holds whole contexts.
 
     N-grams of ``frequent`` contexts have top bits of their own.
     """
@@ -76,7 +80,8 @@ def _keys(context: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> np.nd
     if len(words) == 1:
         return whole
     lead = np.where(_places(frequent, context)[1], whole, context)
-    return lead >> np.uint64(48) << np.uint64(48) | whole & np.uint64((1 << 48) - 1)
+    rest = 64 - LEAD_BITS
+    return lead >> np.uint64(rest) << np.uint64(rest) | whole & np.uint64((1 << rest) - 1)
 
 
 def _stretches(texts: Iterator[tuple[object, str | None]],
@@ -171,6 +176,8 @@ class NgramModel:
 
     def _array(self, name: str) -> np.ndarray | None:
         if name not in self._maps:
+            if len(self._maps) >= MOST_MAPS:
+                del self._maps[next(iter(self._maps))]
             path = f"{self.folder}/{name}.npy"
             self._maps[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
         return self._maps[name]
@@ -326,7 +333,7 @@ def fit_ngram_model(texts: DataFrame, folder: str, order: int = 2) -> NgramModel
     folder = address.path
     os.makedirs(folder)
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(16, max(2, math.ceil(math.log2(1 + size / 6 / RANGE_TOKENS))))
+    bits = min(LEAD_BITS, max(2, math.ceil(math.log2(1 + size / 6 / RANGE_TOKENS))))
     # by Zipf's law, fewer contexts than this have more n-grams than an average range
     frequent = _frequent_contexts(texts, size, order, max(1, (1 << bits) // 8))
 

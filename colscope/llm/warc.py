@@ -26,10 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colscope.llm.tables import written
 from colscope.session import ship_package
 
 #: Ids looked at per shard to place the cuts.
 CUT_SAMPLE = 200
+#: Most shards, which bounds the ids looked at; shards of larger archives hold more bytes, in more files.
+MOST_SHARDS = 10_000
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -111,7 +114,7 @@ def write_archive(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     Of pages with the same payload of at least ``least_revisit_bytes``, the one
     with the smallest ``page_id`` is stored and the others refer to it.  A null
     ``html`` is an empty payload, a null ``url`` is named after the record.  A
-    shard holds about ``shard_bytes`` of payload.  ``folder`` is any address
+    shard holds about ``shard_bytes`` of payload, more above ``MOST_SHARDS``.  ``folder`` is any address
     that ``pyarrow.fs`` can write to and all executors share.
     """
     spark = pages.sparkSession
@@ -119,7 +122,7 @@ def write_archive(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("sha1"))
     size, n = pages.select(F.sum(F.octet_length(html)), F.count("*")).first()
-    shards = max(1, math.ceil((size or 0) / shard_bytes))
+    shards = min(MOST_SHARDS, max(1, math.ceil((size or 0) / shard_bytes)))
     # the ids with the smallest hashes: a sample that does not depend on partitions
     sample = (pages.select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id")
               .limit(CUT_SAMPLE * shards).toPandas()["page_id"].sort_values().to_numpy())
@@ -129,8 +132,10 @@ def write_archive(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     def shard(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, ids.fillna(-2**63).astype("int64"), "right"), dtype="int32")
 
-    first = (pages.filter(F.octet_length(html) >= least_revisit_bytes).groupBy("sha1")
-             .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    # written, so that Spark can split the join where one payload has most of the pages
+    first = written(pages.filter(F.octet_length(html) >= least_revisit_bytes).groupBy("sha1")
+                    .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n"),
+                    "repeated-payloads")
     repeats = (pages.select("page_id", "sha1").distinct().join(first, "sha1").filter("page_id != refers_to")
                .select("page_id", F.lit(None).cast("string").alias("url"),
                        F.lit(None).cast("string").alias("html"), "sha1", "refers_to", F.lit(False).alias("page")))

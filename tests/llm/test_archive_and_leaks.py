@@ -43,6 +43,15 @@ def test_archive_is_the_same_again(spark):
     assert made[0] == made[1] and len(made[0]) > 3
 
 
+def test_large_archives_have_larger_shards(spark, monkeypatch):
+    monkeypatch.setattr(warc, "MOST_SHARDS", 2)
+    docs = spark.createDataFrame([(k, "u", f"{k} " * 100) for k in range(200)], "page_id long, url string, html string")
+    folder = new_work_path(spark, "archive")
+    files = [r.file for r in warc.write_archive(docs, folder, 0, 1_000, 2_000).collect()]
+    assert {f.split("-")[1] for f in files} == {"000000", "000001"} and len(files) > 2
+    assert warc.read_archive(spark, folder).count() == 200
+
+
 def test_small_payloads_are_never_revisits_and_empty_tables_work(spark):
     docs = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     folder = new_work_path(spark, "archive")

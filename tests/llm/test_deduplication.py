@@ -6,8 +6,9 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from colscope.llm import simhash
+from colscope.llm import components, simhash
 from colscope.llm.components import connected_components
 from colscope.llm.exact_dedup import exact_duplicates
 from colscope.llm.fuse_filter import FuseFilter
@@ -64,6 +65,25 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    star = spark.range(1, 40_000, numPartitions=8).select((F.col("id") % 3 * F.col("id")).alias("a"), F.lit(-1).alias("b"))
+    both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        moved = components._hung_on_smallest(both, larger_only=True)
+        moved.collect()
+        assert "skew=true" in moved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("part", [simhash.MAX_PART, 3])
 def test_near_groups_equal_brute_force(spark, monkeypatch, part):
     """Also with leads so full that they are cut in parts."""

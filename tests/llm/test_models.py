@@ -137,6 +137,9 @@ def test_ngram_scores_equal_plain_model(spark, monkeypatch, order):
         assert found[i].score == pytest.approx(score) and found[i].base_score == pytest.approx(base)
         assert (found[i].n_tokens, found[i].train_tokens) == (len(words) + 1, n)
         assert found[i].n_known == sum(w in seen for w in [*words, "</s>"])
+    monkeypatch.setattr(ngram_model, "MOST_MAPS", 2)
+    chances, _ = model.chances([ngram_model.token_hashes(texts[0])])
+    assert np.log10(chances).sum() == pytest.approx(found[0].score) and len(model._maps) <= 2
 
 
 def test_ngram_model_without_text(spark):
