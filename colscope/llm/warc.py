@@ -141,7 +141,7 @@ def write_archive(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
                        F.lit(None).cast("string").alias("html"), "sha1", "refers_to", F.lit(False).alias("page")))
     rows = (pages.withColumns({"refers_to": F.lit(None).cast("long"), "page": F.lit(True)})
             .unionByName(repeats).withColumn("shard", shard("page_id"))
-            .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "page", "sha1"))
+            .repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "page", "sha1"))
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base)
     manifest = rows.mapInPandas(_shard_files(folder, file_bytes, date),
@@ -203,6 +203,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         return made.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInPandas(
+    # by number, as Spark would put a short list of names into one task
+    return files.repartition(min(MOST_SHARDS, max(1, files.count()))).mapInPandas(
         read, "page_id long, url string, payload_bytes long, payload_digest string, "
               "record_type string, refers_to long, payload binary")
