@@ -86,10 +86,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
-    """Log probability of every document under a bigram model of four fifths of them."""
+    """Log probability of every document under a trigram model of four fifths of them."""
     docs = read_table(spark, root, "documents")
     held_out = fold("doc_id", 5) == 1
-    model = ngram_model.fit_ngram_model(docs.filter(~held_out), new_work_path(spark, "ngrams"), order=2)
+    model = ngram_model.fit_ngram_model(docs.filter(~held_out), new_work_path(spark, "ngrams"), order=3)
     return ngram_model.text_scores(model, docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

@@ -142,6 +142,15 @@ def test_ngram_scores_equal_plain_model(spark, monkeypatch, order):
     assert np.log10(chances).sum() == pytest.approx(found[0].score) and len(model._maps) <= 2
 
 
+def test_likelihood_looks_two_words_back(spark, tmp_path):
+    """Both last words follow "saw" equally often; only the word before it tells them apart."""
+    texts = ["cats saw mice", "dogs saw cars"] * 40
+    docs = spark.createDataFrame([*enumerate(texts), (100, "cats saw cars")], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.score for r in queries.document_likelihood(spark, str(tmp_path)).collect()}
+    assert found[0] > found[100] + 0.5
+
+
 def test_ngram_model_without_text(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     model = ngram_model.fit_ngram_model(nothing, new_work_path(spark, "model"))
