@@ -82,8 +82,9 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     buckets = max(4, math.ceil(max(known.count(), new.count()) / FILTER_KEYS))
     filters = written(build_filters(known, buckets), "snapshot-filters")
     seen = screened(fresh, filters, buckets).join(known.select("digest"), "digest")
-    groups = written(known.unionByName(seen).unionByName(fresh.join(seen, "digest", "left_anti"))
-                     .groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size")),
+    groups = written(known.unionByName(seen).groupBy("digest")
+                     .agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
+                     .unionByName(fresh.join(seen, "digest", "left_anti").withColumnRenamed("n", "group_size")),
                      "groups")
 
     several = groups.filter("group_size > 1")

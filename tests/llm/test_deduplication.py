@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from colscope.llm import components, simhash
+from colscope.llm import components, exact_dedup, simhash
 from colscope.llm.components import connected_components
 from colscope.llm.exact_dedup import exact_duplicates
 from colscope.llm.fuse_filter import FuseFilter
@@ -127,3 +127,11 @@ def test_exact_duplicates_equal_grouping_by_text(spark):
     empty = spark.createDataFrame([], ROWS)
     assert exact_duplicates(empty, empty).count() == 0
     assert exact_duplicates(empty, spark.createDataFrame(new, ROWS)).count() == len(new)
+
+
+def test_copies_are_found_through_the_filters_alone(spark, monkeypatch):
+    """With filters that let nothing through, a copy of an older text is not joined to it."""
+    old, new = spark.createDataFrame([(1, "a")], ROWS), spark.createDataFrame([(2, "a")], ROWS)
+    assert {r.group_size for r in exact_duplicates(old, new).collect()} == {2}
+    monkeypatch.setattr(exact_dedup, "screened", lambda incoming, filters, buckets: incoming.limit(0))
+    assert {r.group_size for r in exact_duplicates(old, new).collect()} == {1}
