@@ -25,6 +25,8 @@ from colscope.session import ship_package
 _BLOCK = 1 << 20
 #: Score of a document whose worth is exactly the threshold.
 CUT_SCORE = 0.7
+#: The threshold's rank among the labelled documents is right to one part in so many.
+RANKS = 100_000
 
 
 def _character_classes() -> np.ndarray:
@@ -65,9 +67,12 @@ class QualityModel:
     threshold: float  # worth at the chosen quantile
     spread: float
 
+    def worth(self, text: str | None) -> float:
+        return float(self.weights @ form_features(text))
+
     def score(self, text: str | None) -> float:
         """0 to 1, increasing with worth; ``CUT_SCORE`` at the threshold."""
-        gap = (float(self.weights @ form_features(text)) - self.threshold) / self.spread
+        gap = (self.worth(text) - self.threshold) / self.spread
         odds = np.exp(-np.clip(gap, -500, 500)) * (1 - CUT_SCORE) / CUT_SCORE
         return float(1.0 / (1.0 + odds))
 
@@ -88,10 +93,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 2000,
                       pairs: int = 20000) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 good, 0 bad).
 
-    At most ``per_label`` documents of each label are used; ``pairs``
-    preference pairs set a good one against a bad one.  The threshold is the
-    quantile of the worths below which the labelled share of bad documents
-    lies.  Without both labels every document scores the same.
+    The weights come from at most ``per_label`` documents of each label;
+    ``pairs`` preference pairs set a good one against a bad one.  The threshold
+    is the quantile of the worths of all labelled documents below which the
+    labelled share of bad ones lies.  Without both labels every document scores
+    the same.
     """
     ship_package(docs.sparkSession)
     share = labels.select(F.avg((F.col("label") == 0).cast("double"))).first()[0] or 0.0
@@ -105,12 +111,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 2000,
     draw = np.random.default_rng(0)
     weights = fit_pairwise(good[draw.integers(len(good), size=pairs)],
                            bad[draw.integers(len(bad), size=pairs)])
-    worth = np.concatenate([good @ weights, bad @ weights])
-    mass = np.concatenate([np.full(len(good), (1 - share) / len(good)),
-                           np.full(len(bad), share / len(bad))])
-    order = np.argsort(worth)
-    place = int(np.searchsorted(np.cumsum(mass[order]), share))
-    return QualityModel(weights, float(worth[order][min(place, len(order) - 1)]), 1.0)
+    model = QualityModel(weights, 0.0, 1.0)
+
+    @F.pandas_udf("double")
+    def worth(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.worth(t) for t in texts], dtype=float)
+
+    # scored before the join, so that no text is shuffled
+    worths = (docs.select("doc_id", worth.asNondeterministic()("text").alias("worth"))
+              .join(labels.select("doc_id", "label").dropna(), "doc_id"))
+    model.threshold = worths.select(F.percentile_approx("worth", share, RANKS)).first()[0]
+    return model
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from colscope.llm import language, ngram_model, quality, queries, toxicity
 from colscope.llm.optimise import minimise
@@ -53,6 +54,15 @@ def test_quality_ranks_held_out_documents(spark, root):
     assert all(r.predicted == (r.score >= 0.7) for r in found)
 
 
+def test_quality_threshold_counts_all_labelled_documents(spark, root):
+    docs, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality_model(docs, labels, per_label=20)
+    rows = docs.join(labels.dropna(), "doc_id").collect()
+    bad = sum(r.label == 0 for r in rows)
+    assert len(rows) > 300 and model.threshold == pytest.approx(sorted(model.worth(r.text) for r in rows)[bad - 1])
+
+
 def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (9, 0), (None, 1)], "doc_id long, label int")
