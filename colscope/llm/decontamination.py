@@ -10,6 +10,8 @@ edit distance.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,6 +24,8 @@ from colscope.session import ship_package
 
 #: Characters of test items searched in one pass over the documents, on average.
 PASS_CHARACTERS = 8_000_000
+#: Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u312f\u31a0-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain(text: str | None) -> str:
@@ -60,12 +64,25 @@ def closest_end(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def within_word(text: str, at: int) -> bool:
+    """Whether the characters before and at ``at`` belong to one word.
+
+    Scripts written without spaces have a possible word boundary everywhere.
+    """
+    return 0 < at < len(text) and all(
+        unicodedata.category(c)[0] in "LMN" and not _UNSPACED.match(c) for c in text[at - 1:at + 1])
+
+
 class ItemMatcher:
-    """Searches test items, given as ids and plain texts, in documents."""
+    """Searches test items, given as ids and plain texts, in documents.
+
+    Items shorter than ``least_characters`` must occur as whole words without an edit.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_characters: int):
         self.ids, self.items = zip(*items)
-        self.edits = [int(len(text) * error_rate) for text in self.items]
+        self.short = [len(text) < least_characters for text in self.items]
+        self.edits = [0 if short else int(len(text) * error_rate) for text, short in zip(self.items, self.short)]
         found = defaultdict(list)
         for i, text in enumerate(self.items):
             for offset, piece in pieces(text, self.edits[i]):
@@ -78,11 +95,16 @@ class ItemMatcher:
     def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         """Each item found in ``text`` with its distance and the end of its best match."""
         spans = defaultdict(list)
+        closest: dict[int, tuple[int, int]] = {}
         for end, (length, places) in self.automaton.iter(text):
             for item, offset in places:
+                if self.short[item]:
+                    if not within_word(text, end + 1 - length) and not within_word(text, end + 1):
+                        here = 0, end + 1
+                        closest[self.ids[item]] = min(closest.get(self.ids[item], here), here)
+                    continue
                 start, slack = end + 1 - length - offset, self.edits[item]
                 spans[item].append((max(0, start - slack), start + len(self.items[item]) + slack))
-        closest: dict[int, tuple[int, int]] = {}
         for item, found in spans.items():
             start, stop = None, -1
             for a, b in [*sorted(found), (len(text) + 1 << 1, 0)]:
@@ -107,21 +129,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     ``text``.  Case and the kind of white space don't count.  An item may
     differ by ``error_rate`` edits per character; one row gives its closest
     match, ``end`` counted in the normalised text.  Items shorter than
-    ``least_characters`` say too little and are left out, as are rows with a
-    null.  Items are taken in passes of bounded size, so a benchmark of any size
+    ``least_characters`` count only as whole words and without an edit; one of a
+    single common word is thus found wherever that word is.  Empty items and
+    rows with a null are left out.  Items are taken in passes of bounded size, so a benchmark of any size
     is searched whole.
     """
     spark = docs.sparkSession
     ship_package(spark)
     items = (benchmark.select(F.col("item_id").cast("long"), "text").dropna().dropDuplicates()
-             .withColumn("size", F.length("text")).filter(F.col("size") >= least_characters))
+             .withColumn("size", F.length("text")).filter(F.col("size") > 0))
     passes = math.ceil((items.agg(F.sum("size")).first()[0] or 0) / PASS_CHARACTERS)
     turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, passes)))
     texts = docs.select("doc_id", "text").dropna()
 
     def search(found: list[tuple[int, str]]):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            matcher = ItemMatcher(found, error_rate)
+            matcher = ItemMatcher(found, error_rate, least_characters)
             for rows in batches:
                 yield pd.DataFrame([(d, *m) for d, t in zip(rows.doc_id, rows.text)
                                     for m in matcher.matches(plain(t))],
@@ -132,7 +155,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     result = spark.createDataFrame([], schema)
     for k in range(passes):
         chosen = [(r.item_id, plain(r.text)) for r in items.filter(turn == k).collect()]
-        chosen = [(i, text) for i, text in chosen if len(text) >= least_characters]
+        chosen = [(i, text) for i, text in chosen if text]
         if chosen:
             result = result.unionByName(texts.mapInPandas(search(chosen), schema))
     return result

@@ -110,3 +110,12 @@ def test_leaks_equal_brute_force(spark, monkeypatch):
     assert len(expected) > 20
     assert leaks.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
                                    spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    """The questions and the documents that quote them are made up for this test."""
+    items = spark.createDataFrame([(1, "What is  red?"), (2, "is red"), (3, "什么是红"), (4, " ")], "item_id long, text string")
+    docs = [(1, "Asked: what is\nRED? Nobody knew."), (2, "somewhat is red?"), (3, "what is rad?"), (4, "this reddish is redder"),
+            (5, "问题什么是红色"), (6, "this red; this is redder, is red")]
+    found = leaks.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 0, 19), (1, 2, 0, 18), (2, 2, 0, 15), (5, 3, 0, 6), (6, 2, 0, 32)]
