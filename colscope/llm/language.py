@@ -30,6 +30,8 @@ FAMILIES = {
     "indic": ("hi", "mr", "ne", "bn", "ur"),
 }
 UNDETERMINED = "und"
+#: Mean log frequency of a text's trigrams, 0 if all were equally common, below which no language is its own.
+LEAST_USUAL = -0.25
 TRIGRAM_BINS = 4096
 _BLOCK = 1 << 20
 _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -98,6 +100,7 @@ class PairwiseSvm:
 class LanguageModel:
     families: PairwiseSvm
     within: dict[str, PairwiseSvm]
+    usual: dict[str, np.ndarray]  # per language, log of how much commoner a trigram is than if all were equal
 
     def identify(self, text: str | None) -> tuple[str, float]:
         if not self.within or not has_letter(text):
@@ -107,6 +110,18 @@ class LanguageModel:
         lang, surer = self.within[family].choose(profile)
         return lang, sure * surer
 
+    def knows(self, text: str | None) -> bool:
+        """Whether the text's trigrams are usual ones in any of the languages."""
+        if not self.usual or not has_letter(text):
+            return False
+        shares = trigram_profile(text).astype(float)**2
+        return max(float(shares @ usual) for usual in self.usual.values()) > LEAST_USUAL
+
+
+def _usual_trigrams(x: np.ndarray) -> np.ndarray:
+    """From the profiles of a language, with one more text that has all trigrams equally often."""
+    return np.log((TRIGRAM_BINS * (x.astype(float)**2).sum(axis=0) + 1) / (len(x) + 1))
+
 
 def fit_language_model(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     """Train on at most ``per_language`` documents of every non-null ``lang``.
@@ -118,13 +133,14 @@ def fit_language_model(docs: DataFrame, per_language: int = 400) -> LanguageMode
     sample = labelled_sample(docs.select("doc_id", F.col("lang").alias("label")), per_language)
     found, langs = sample_features(docs, sample, lambda t: trigram_profile(t).tobytes())
     if not found:
-        return LanguageModel(PairwiseSvm([], np.empty((0, 0))), {})
+        return LanguageModel(PairwiseSvm([], np.empty((0, 0))), {}, {})
     x = np.array([np.frombuffer(f, np.float32) for f in found])
     langs = np.array(langs)
     families = np.array([family_of(lang) for lang in langs])
     return LanguageModel(PairwiseSvm.fit(x, families),
                          {f: PairwiseSvm.fit(x[families == f], langs[families == f])
-                          for f in sorted(set(families))})
+                          for f in sorted(set(families))},
+                         {lang: _usual_trigrams(x[langs == lang]) for lang in sorted(set(langs))})
 
 
 def identified(model: LanguageModel, text: str = "text") -> Column:
@@ -138,3 +154,12 @@ def identified(model: LanguageModel, text: str = "text") -> Column:
         return pd.DataFrame([model.identify(t) for t in texts], columns=["lang", "score"])
 
     return identify.asNondeterministic()(F.col(text))
+
+
+def in_known_language(model: LanguageModel, text: str = "text") -> Column:
+    """Whether a text is in one of the model's languages; false for one without any letter."""
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.knows(t) for t in texts], dtype=bool)
+
+    return known.asNondeterministic()(F.col(text))

@@ -15,16 +15,10 @@ from colscope.llm import decontamination, language, mixing, queries, sharding, s
 from colscope.llm.tables import written
 from colscope.session import read_table
 
-#: Confidence below which a text counts as being in no known language.
-LEAST_LANGUAGE_SCORE = 0.2
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in."""
-    model = language.fit_language_model(docs)
-    return (docs.select(F.struct("*").alias("_row"), language.identified(model).alias("_found"))
-            .filter((F.col("_found.lang") != language.UNDETERMINED)
-                    & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).select("_row.*"))
+    return docs.filter(language.in_known_language(language.fit_language_model(docs)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -51,6 +51,15 @@ def test_each_stage_on_odd_rows(spark, tables):
         assert stage.columns == docs.columns
 
 
+def test_texts_in_other_languages_are_dropped(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
+    other = [(900, "Съешь ещё этих мягких французских булок, да выпей чаю", None),
+             (901, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan", None)]
+    known = P.known_language(spark, docs.union(spark.createDataFrame(other, docs.schema)), tables)
+    ids = {r.doc_id for r in known.collect()}
+    assert not ids & {900, 901} and set(range(120)) <= ids
+
+
 def test_stages_on_an_empty_table(spark, tables):
     nothing = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     assert [stage(spark, nothing, tables).count() for _, stage in P.STAGES] == [0] * 5
