@@ -2,13 +2,13 @@
 
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame; ``run``
 writes every stage to the shared folder and reads it back for the next one.
-All stages but the last return the columns of ``docs``.  Documents without an
-id can't be grouped or matched and pass those stages.
+All stages but the last return the columns of ``docs``.  Documents are told
+apart by id and text, so ids may repeat or be missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colscope.llm import decontamination, language, mixing, queries, sharding, simhash
@@ -16,6 +16,11 @@ from colscope.llm.tables import written
 from colscope.session import read_table
 
 
+def row_key() -> Column:
+    """A document's id and text as one number."""
+    return F.xxhash64("doc_id", "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in."""
     return docs.filter(language.in_known_language(language.fit_language_model(docs)))
@@ -23,16 +28,23 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"), width=3, budget=3)
-    staying = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return (docs.filter("doc_id is not null").join(staying, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.filter("doc_id is null")))
+    groups = simhash.near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"), width=3, budget=3)
+    groups = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("_group"))
+    ids = docs.select(row_key().alias("_key"), "doc_id").groupBy("_key").agg(F.min("doc_id").alias("_id"))
+    staying = (groups.join(ids, "_key").groupBy("_group")
+               .agg(F.min(F.struct(F.col("_id").isNull().alias("_none"), "_id", "_key")).alias("_first"))
+               .select("_first._key"))
+    # equal rows collapse before the shuffle
+    return (docs.withColumn("_key", row_key()).dropDuplicates(["_key"])
+            .join(staying, "_key", "left_semi").drop("_key"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.benchmark_matches(docs, read_table(spark, root, "benchmark"))
-    return docs.join(written(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    found = decontamination.benchmark_matches(docs.select(row_key().alias("doc_id"), "text"),
+                                              read_table(spark, root, "benchmark"))
+    leaks = written(found.select(F.col("doc_id").alias("_key")).distinct(), "leaks")
+    return docs.withColumn("_key", row_key()).join(leaks, "_key", "left_anti").drop("_key")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as P
 
@@ -60,6 +61,18 @@ def test_texts_in_other_languages_are_dropped(spark, tables):
     assert not ids & {900, 901} and set(range(120)) <= ids
 
 
+def test_repeated_and_missing_ids(spark, tables):
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").filter("item_id = 1").first().text
+    one, two, three = (" ".join(f"{name}{k}" for k in range(50)) for name in ("one", "two", "three"))
+    docs = spark.createDataFrame([(1, one), (1, two), (None, two), (None, three), (None, three), (2, f"a {item}"),
+                                  (2, "clean"), (None, f"b {item}")], "doc_id long, text string")
+    single = P.without_near_duplicates(spark, docs.filter(~F.col("text").contains(item)), tables)
+    assert Counter(map(tuple, single.collect())) == Counter([(1, one), (1, two), (None, three), (2, "clean")])
+    clean = P.without_benchmark(spark, docs, tables)
+    assert Counter(map(tuple, clean.collect())) == Counter(
+        [(1, one), (1, two), (None, two), (None, three), (None, three), (2, "clean")])
+
+
 def test_stages_on_an_empty_table(spark, tables):
     nothing = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     assert [stage(spark, nothing, tables).count() for _, stage in P.STAGES] == [0] * 5
