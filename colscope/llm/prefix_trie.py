@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colscope.llm.tables import written
+from colscope.session import ship_package
 
 #: Name of the node without a turn.
 ROOT = ""
@@ -71,26 +72,25 @@ def _named_nodes(conversations: DataFrame, longest: int) -> tuple[DataFrame, Dat
     """All nodes but the root, and what hangs from each node: child nodes and ended conversations."""
     kept = [conversations.select(
         "conv_id", F.lit(1).cast("long").alias("n_convs"), F.array(F.lit(ROOT)).alias("line"),
-        F.lit(0).alias("depth"), "turns", F.size("turns").alias("length"), F.lit(None).cast("string").alias("child"))]
-    nodes = []
+        F.lit(0).alias("depth"), "turns", F.size("turns").alias("length"), F.lit(None).cast("string").alias("child"),
+        F.lit(None).cast("long").alias("bytes"))]
     for half in _halves(longest):
         # a piece is cut once: at the largest half that it reaches
         live = _cut(_union([t.filter(F.col("length").between(half, 2 * half - 1)) for t in kept]), half)
-        found = written(
-            live.groupBy("name", "line", "depth", F.slice("turns", 1, half - 1).alias("turns"),
-                         F.element_at("turns", half)["bytes"].alias("bytes"))
-            .agg(F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs")), "trie-nodes")
-        nodes.append(found.select("name", F.concat("line", F.array("name")).alias("line"),
-                                  (F.col("depth") + half).alias("depth"), "bytes", "conv_id", "n_convs"))
-        above = found.select("conv_id", "n_convs", "line", "depth", "turns", F.lit(half - 1).alias("length"),
-                             F.col("name").alias("child"))
+        above = (live.groupBy("line", "depth", F.slice("turns", 1, half - 1).alias("turns"), F.col("name").alias("child"),
+                              F.element_at("turns", half)["bytes"].alias("bytes"))
+                 .agg(F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"))
+                 .withColumn("length", F.lit(half - 1)))
         below = live.select(
-            "conv_id", "n_convs", F.concat("line", F.array("name")).alias("line"),
-            (F.col("depth") + half).alias("depth"), F.slice("turns", half + 1, F.greatest("length", F.lit(1))).alias("turns"),
-            (F.col("length") - half).alias("length"), "child")
+            "conv_id", "n_convs", F.concat("line", F.array("name")).alias("line"), (F.col("depth") + half).alias("depth"),
+            F.slice("turns", half + 1, F.col("length")).alias("turns"), (F.col("length") - half).alias("length"),
+            "child", F.lit(None).cast("long").alias("bytes"))
         kept.append(written(above.unionByName(below), "trie-pieces"))
-    hanging = _union([t.filter("length = 0") for t in kept]).select("line", "depth", "conv_id", "child")
-    return _union(nodes) if nodes else None, hanging
+    # the piece above a cut also tells of the node below it
+    nodes = _union(kept).filter("bytes IS NOT NULL").select(
+        F.col("child").alias("name"), F.concat("line", F.array("child")).alias("line"),
+        (F.col("depth") + F.col("length") + 1).alias("depth"), "bytes", "conv_id", "n_convs")
+    return nodes, _union(kept).filter("length = 0").select("line", "depth", "conv_id", "child")
 
 
 def _subtree_sums(nodes: DataFrame, longest: int) -> DataFrame:
@@ -158,6 +158,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     ``ends_sha256`` digests the ids of the conversations that end there.
     Without a conversation there is no node.
     """
+    ship_package(conversations.sparkSession)
     conversations = written(conversations.select("conv_id", F.coalesce(
         "turns", F.array().cast(conversations.schema["turns"].dataType)).alias("turns")), "conversations")
     longest = conversations.agg(F.max(F.size("turns"))).first()[0] or 0
@@ -165,7 +166,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     root = (conversations.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).filter("n_convs > 0")
             .select(F.lit(ROOT).alias("name"), F.array(F.lit(ROOT)).alias("line"), F.lit(0).alias("depth"),
                     F.lit(0).cast("long").alias("bytes"), "conv_id", "n_convs"))
-    nodes = root if nodes is None else nodes.unionByName(root)
+    nodes = nodes.unionByName(root)
     children = hanging.filter("child IS NOT NULL").select(
         F.col("child").alias("name"), F.col("line").alias("parent_line"))
     counts = children.groupBy(_last("parent_line").alias("name")).agg(F.count("*").alias("n_children"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.llm import (decontamination, exact_dedup, language, mixing, ngram_model, quality,
+from colscope.llm import (decontamination, exact_dedup, language, mixing, ngram_model, page_text, quality,
                           sharding, simhash, warc)
 from colscope.llm.samples import fold
 from colscope.llm.tables import written
@@ -109,3 +109,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document, up to one edit in twenty characters."""
     return decontamination.benchmark_matches(read_table(spark, root, "documents"),
                                              read_table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.main_texts(read_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
