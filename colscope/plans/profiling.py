@@ -16,10 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colscope.functions import types as T
 from colscope.operators import dependencies as D
 from colscope.operators import itemsets as I
 from colscope.operators import joinable as J
+from colscope.operators import keys as K
 from colscope.operators import profile as P
+from colscope.operators.formats import usual_formats
+from colscope.operators.quantiles import weighted_quantiles
+from colscope.operators.spelling import merged_spellings
 from colscope.session import read_table
 from colscope.sources import extracts as X
 from colscope.sources import lines as L
@@ -192,6 +197,37 @@ def joinable_columns(spark: SparkSession, root: str) -> DataFrame:
     return J.joinable_columns(X.extract_value_counts(read_table(spark, root, "column_extracts")))
 
 
+def composite_keys(spark: SparkSession, root: str) -> DataFrame:
+    """All smallest sets of columns that identify the lines of each dataset."""
+    return K.composite_keys(_lines(spark, root))
+
+
+PERCENTS = (1, 5, 25, 50, 75, 95, 99)
+
+
+def numeric_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Seven quantiles of the numbers in every column extract, within one percent of its cells."""
+    number = F.when(T.is_real_text(T.trimmed(F.col("value"))), T.number_value(F.col("value")))
+    numbers = extract_counts(spark, root).select("extract_name", number.alias("x"), F.col("freq").alias("weight"))
+    return weighted_quantiles(numbers.where(T.is_finite(F.col("x"))), EK, PERCENTS).select(
+        "extract_name", "percent", "n_cells", "quantile")
+
+
+def filled_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Value counts of all extracts without empty cells."""
+    return extract_counts(spark, root).where(F.col("value").isNotNull() & ~F.col("value").isin("", *P.NULL_TOKENS))
+
+
+def usual_value_formats(spark: SparkSession, root: str) -> DataFrame:
+    """The usual formats of every column extract, and the values that have another one."""
+    return usual_formats(filled_counts(spark, root), EK)
+
+
+def merge_misspelt_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of every column extract with the value that its spellings stand for."""
+    return merged_spellings(filled_counts(spark, root), "extract_name")
+
+
 # -- Reference SQL (DuckDB dialect, tables registered as views by name) -------
 
 JOINABLE_COLUMNS_SQL = """

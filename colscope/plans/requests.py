@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from colscope.operators import analytics as A
 from colscope.operators import cleaning as C
+from colscope.operators.backlog import backlog_by_hour
+from colscope.operators.nearby import count_nearby, located
 from colscope.session import new_work_path, read_table
 
 REQUESTS_VIEW = "requests"
@@ -219,6 +221,23 @@ def request_housing_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+#: Distance in metres within which a heat complaint counts for a building.
+NEAR = 250
+
+
+def heat_complaints_near_housing(spark: SparkSession, root: str) -> DataFrame:
+    """Heat complaints within 250 metres of every building of a housing project."""
+    keys = ["building_id", "project_id"]
+    buildings = located(_housing(spark, root)).dropDuplicates(keys)
+    heat = located(_cleaned(spark, root).where(F.col("complaint_type") == A.HEAT))
+    return count_nearby(buildings, keys, heat, NEAR).withColumnRenamed("n", "n_heat")
+
+
+def request_backlog_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Requests created, closed and still open per agency at the end of every hour."""
+    return backlog_by_hour(_raw(spark, root))
+
+
 # -- Reference SQL (DuckDB dialect, tables registered as views by name) -------
 # Each statement computes the same result as the job of the same name; the
 # tests run both and compare.
@@ -343,3 +362,21 @@ CLEAN_HOUSING_SQL = """
 SELECT project_id, project_name, project_start_date, project_completion_date, borough,
        latitude, longitude, counted_rental_units, counted_homeownership_units,
        all_counted_units, total_units FROM housing_buildings"""
+
+HEAT_COMPLAINTS_NEAR_HOUSING_SQL = _PARSED_SQL + r""",
+b AS (SELECT DISTINCT building_id, project_id, radians(latitude) AS lat, radians(longitude) AS lon
+      FROM housing_buildings WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+h AS (SELECT radians(TRY_CAST(latitude AS DOUBLE)) AS lat, radians(TRY_CAST(longitude AS DOUBLE)) AS lon
+      FROM cleaned WHERE complaint_type = 'HEAT/HOT WATER'
+      AND TRY_CAST(latitude AS DOUBLE) BETWEEN -90 AND 90 AND TRY_CAST(longitude AS DOUBLE) BETWEEN -180 AND 180)
+SELECT building_id, project_id, count(h.lat) AS n_heat
+FROM b LEFT JOIN h ON 2 * 6371000 * asin(sqrt(least(1, sin((b.lat - h.lat) / 2) ** 2
+     + cos(b.lat) * cos(h.lat) * sin((b.lon - h.lon) / 2) ** 2))) <= 250
+GROUP BY building_id, project_id"""
+
+REQUEST_BACKLOG_BY_HOUR_SQL = _PARSED_SQL + """,
+v AS (SELECT * FROM p WHERE c_ts IS NOT NULL AND (x_ts IS NULL OR x_ts > c_ts)),
+e AS (SELECT agency, date_trunc('hour', c_ts) AS hour, 1 AS c, 0 AS x FROM v
+      UNION ALL SELECT agency, date_trunc('hour', x_ts), 0, 1 FROM v WHERE x_ts IS NOT NULL),
+g AS (SELECT agency, hour, CAST(sum(c) AS BIGINT) AS n_created, CAST(sum(x) AS BIGINT) AS n_closed FROM e GROUP BY ALL)
+SELECT *, CAST(sum(n_created - n_closed) OVER (PARTITION BY agency ORDER BY hour) AS BIGINT) AS n_open FROM g"""

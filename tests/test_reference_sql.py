@@ -77,6 +77,9 @@ CASES = {
     "heat_vs_rental_share": (requests.heat_vs_rental_share, requests.HEAT_VS_RENTAL_SHARE_SQL),
     "housing_units_by_borough": (requests.housing_units_by_borough,
                                  requests.HOUSING_UNITS_BY_BOROUGH_SQL),
+    "heat_complaints_near_housing": (requests.heat_complaints_near_housing,
+                                     requests.HEAT_COMPLAINTS_NEAR_HOUSING_SQL),
+    "request_backlog_by_hour": (requests.request_backlog_by_hour, requests.REQUEST_BACKLOG_BY_HOUR_SQL),
     "streaming_clean_requests": (streaming.streaming_clean_requests,
                                  requests.CLEAN_REQUESTS_SQL),
 }
