@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.types import is_real_text, number_value, trimmed
+from colscope.functions.types import is_real_text, trimmed
 
 EARTH_RADIUS = 6_371_000.0
 _AXES = ("x", "y", "z")
@@ -22,9 +22,9 @@ _AXES = ("x", "y", "z")
 
 def degrees(text: Column, limit: int) -> Column:
     """A text or number as degrees from ``-limit`` to ``limit``, else NULL."""
-    text = text.cast("string")
-    value = F.when(is_real_text(trimmed(text)), number_value(text))
-    return F.when(value.between(-limit, limit), value)
+    number = F.transform(F.array(trimmed(text.cast("string"))), lambda t: F.when(
+        is_real_text(t), F.regexp_replace(t, "_", "").try_cast("double")))
+    return F.get(F.filter(number, lambda x: x.between(-limit, limit)), F.lit(0))
 
 
 def located(rows: DataFrame) -> DataFrame:
@@ -43,8 +43,8 @@ def _in_space(rows: DataFrame, prefix: str) -> DataFrame:
 def count_nearby(places: DataFrame, keys: list[str], points: DataFrame, metres: float) -> DataFrame:
     """``keys`` of every place with ``n``, the number of points at most ``metres`` away.
 
-    Both frames come from ``located``; ``keys`` tell the places apart.  Distance
-    runs along the great circle.
+    Rows of either frame that aren't on the globe don't count; ``keys`` tell the
+    places apart.  Distance runs along the great circle.
     """
     straight = 2 * EARTH_RADIUS * math.sin(metres / 2 / EARTH_RADIUS)
 
@@ -52,8 +52,12 @@ def count_nearby(places: DataFrame, keys: list[str], points: DataFrame, metres:
         return [(F.floor(F.col(prefix + a) / metres) + (F.col(shift[i]) if shift else 0)).alias(f"cube_{a}")
                 for i, a in enumerate(_AXES)]
 
-    heaps = _in_space(points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n")), "p")
+    # texts are counted before they are read as numbers, once each; asking for n keeps the order
+    heaps = points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    heaps = _in_space(located(heaps.withColumn("latitude", F.when(F.col("n") > 0, F.col("latitude")))
+                              .withColumn("longitude", F.when(F.col("n") > 0, F.col("longitude")))), "p")
     heaps = heaps.select("n", "px", "py", "pz", *cube("p"))
+    places = located(places)
     steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
     around = (_in_space(places, "b").select(*keys, "bx", "by", "bz", F.explode(steps).alias("i"))
               .select("*", F.explode(steps).alias("j")).select("*", F.explode(steps).alias("k"))

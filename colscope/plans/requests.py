@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from colscope.operators import analytics as A
 from colscope.operators import cleaning as C
 from colscope.operators.backlog import backlog_by_hour
-from colscope.operators.nearby import count_nearby, located
+from colscope.operators.nearby import count_nearby
 from colscope.session import new_work_path, read_table
 
 REQUESTS_VIEW = "requests"
@@ -228,8 +228,8 @@ NEAR = 250
 def heat_complaints_near_housing(spark: SparkSession, root: str) -> DataFrame:
     """Heat complaints within 250 metres of every building of a housing project."""
     keys = ["building_id", "project_id"]
-    buildings = located(_housing(spark, root)).dropDuplicates(keys)
-    heat = located(_cleaned(spark, root).where(F.col("complaint_type") == A.HEAT))
+    buildings = _housing(spark, root).select(*keys, "latitude", "longitude").dropDuplicates(keys)
+    heat = _cleaned(spark, root).where(F.col("complaint_type") == A.HEAT)
     return count_nearby(buildings, keys, heat, NEAR).withColumnRenamed("n", "n_heat")
 
 

@@ -14,6 +14,9 @@ count whenever they arrive.  The state holds one row per calendar date, so
 it stays small however long the stream runs.  Every micro-batch writes the
 complete, current counts as a version of their own, and ``latest_heat_counts``
 reads the newest one that is whole: readers never see a table half written.
+
+The latest version of every request and its deadlines are kept in tables that
+merge their batches as they add up (``streaming.merged``).
 """
 
 from __future__ import annotations
@@ -23,19 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from colscope.operators import cleaning as C
+from colscope.operators.overdue import merged_deadlines, overdue, request_deadlines
 from colscope.session import new_work_path, read_table
+from colscope.streaming.merged import MergedBatches, located
 
 #: Folder name of a version of the heat counts, before its batch number.
 VERSION = "version-"
 
 
-def _located(spark: SparkSession, path: str):
-    """``path`` and its file system as Spark sees them."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the parquet files of ``path`` with the batch table's schema.
 
     ``path`` is a folder of files that keeps receiving new ones, or a single
@@ -46,7 +45,7 @@ def request_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, _, name = path.rstrip("/").rpartition("/")
-    found, files = _located(spark, path)
+    found, files = located(spark, path)
     if files.getFileStatus(found).isFile():
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -83,25 +82,24 @@ def heat_counts_by_day_stream(stream: DataFrame, out_path: str, checkpoint: str,
 
 def latest_heat_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest counts in ``out_path`` whose writing was finished."""
-    found, files = _located(spark, out_path)
+    found, files = located(spark, out_path)
     names = [f.getPath().getName() for f in files.listStatus(found)]
     versions = sorted((int(n.removeprefix(VERSION)) for n in names if n.startswith(VERSION)), reverse=True)
     whole = next(v for v in versions
-                 if files.exists(_located(spark, f"{out_path}/{VERSION}{v}/_SUCCESS")[0]))
+                 if files.exists(located(spark, f"{out_path}/{VERSION}{v}/_SUCCESS")[0]))
     return spark.read.parquet(f"{out_path}/{VERSION}{whole}")
 
 
-def latest_requests_stream(stream: DataFrame, out_path: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Start keeping the latest version of every request in the table ``out_path``.
+def _latest(rows: DataFrame) -> DataFrame:
+    return C.latest_versions(rows.drop(C.VERSION_TIME))
 
-    Each micro-batch adds a folder with the latest version of the requests in
-    it; a batch that is repeated after a stop replaces its own folder.
-    """
-    def add(batch: DataFrame, batch_id: int) -> None:
-        C.latest_versions(batch).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+def latest_requests_stream(stream: DataFrame, out_path: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Start keeping the latest version of every request in the table ``out_path``."""
+    table = MergedBatches(stream.sparkSession, out_path, _latest)
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: table.add(_latest(batch), batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -109,10 +107,28 @@ def latest_requests_stream(stream: DataFrame, out_path: str, checkpoint: str,
 def latest_requests(spark: SparkSession, out_path: str) -> DataFrame:
     """One row per request from the table that ``latest_requests_stream`` keeps.
 
-    The batches are merged as they are read, so a late arrival never replaces
-    a newer version and no batch rewrites the table.
+    A late arrival never replaces a newer version.
+    """
+    return MergedBatches(spark, out_path, _latest).read()
+
+
+def overdue_requests_stream(stream: DataFrame, out_path: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Start keeping when every request was due and closed in the table ``out_path``.
+
+    Requests closed in time stay in it: a later version may bring another due
+    time, and an old alarm has to go when a closing in time arrives late.
     """
-    return C.latest_versions(spark.read.parquet(out_path).drop("batch", C.VERSION_TIME))
+    table = MergedBatches(stream.sparkSession, out_path, merged_deadlines)
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: table.add(merged_deadlines(request_deadlines(batch)), batch_id)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def overdue_requests(spark: SparkSession, out_path: str) -> DataFrame:
+    """The requests that are overdue by what ``overdue_requests_stream`` has read so far."""
+    return overdue(MergedBatches(spark, out_path, merged_deadlines).read())
 
 
 def _source_path(root: str) -> str:
@@ -123,7 +139,7 @@ def streaming_clean_requests(spark: SparkSession, root: str) -> DataFrame:
     """Run the cleaning stream over the request files until caught up, then
     return the appended table."""
     base = new_work_path(spark, "stream_clean_requests")
-    query = clean_requests_stream(request_stream(spark, _source_path(root)),
+    query = clean_requests_stream(file_stream(spark, _source_path(root)),
                                   f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(C.clean_requests(read_table(spark, root, "service_requests"))
@@ -133,7 +149,7 @@ def streaming_clean_requests(spark: SparkSession, root: str) -> DataFrame:
 def streaming_heat_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Run the heat-count stream until caught up, then return the counts."""
     base = new_work_path(spark, "stream_heat_by_day")
-    query = heat_counts_by_day_stream(request_stream(spark, _source_path(root)),
+    query = heat_counts_by_day_stream(file_stream(spark, _source_path(root)),
                                       f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return latest_heat_counts(spark, f"{base}/table")
@@ -142,7 +158,14 @@ def streaming_heat_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
 def streaming_latest_requests(spark: SparkSession, root: str) -> DataFrame:
     """Run the latest-version stream until caught up, then return its table."""
     base = new_work_path(spark, "stream_latest_requests")
-    query = latest_requests_stream(request_stream(spark, _source_path(root)),
+    query = latest_requests_stream(file_stream(spark, _source_path(root)),
                                    f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return latest_requests(spark, f"{base}/table")
+
+
+def streaming_overdue_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Run the deadline stream until caught up, then return the overdue requests."""
+    base = new_work_path(spark, "stream_overdue_requests")
+    overdue_requests_stream(file_stream(spark, _source_path(root)), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return overdue_requests(spark, f"{base}/table")

@@ -36,7 +36,7 @@ def test_clean_stream_equals_batch_and_survives_restart(spark, data_dir):
     batch = C.clean_requests(raw)
 
     def run():
-        S.clean_requests_stream(S.request_stream(spark, source, 1), out, ckpt).awaitTermination()
+        S.clean_requests_stream(S.file_stream(spark, source, 1), out, ckpt).awaitTermination()
         return spark.read.schema(batch.schema).parquet(out)
 
     first = _rows(run())
@@ -56,7 +56,7 @@ def test_heat_counts_stream_equals_batch(spark, data_dir):
     raw = _split_copy(spark, root, source, 3)
 
     def run():
-        S.heat_counts_by_day_stream(S.request_stream(spark, source, 1), out, ckpt).awaitTermination()
+        S.heat_counts_by_day_stream(S.file_stream(spark, source, 1), out, ckpt).awaitTermination()
         return {r.created_on: r.n for r in S.latest_heat_counts(spark, out).collect()}
 
     want = {r.created_on: r.n for r in S.heat_counts_by_day(raw).collect()}
@@ -88,7 +88,7 @@ def test_latest_versions_of_streamed_requests(spark):
             (4, "am", "05/05/2019 11:00:00 AM"), (4, "noon", "05/05/2019 12:00:00 PM")]
 
     def run():
-        S.latest_requests_stream(S.request_stream(spark, source, 1), out, ckpt).awaitTermination()
+        S.latest_requests_stream(S.file_stream(spark, source, 1), out, ckpt).awaitTermination()
         return {r.unique_key: r.status for r in S.latest_requests(spark, out).collect()}
 
     for row in rows:
