@@ -39,12 +39,6 @@ def _profile(s: str) -> np.ndarray:
     return np.bincount(codes % _BUCKETS, minlength=_BUCKETS).astype(np.int32)
 
 
-def matching_characters(a: str, b: str) -> int:
-    """``M`` of the Ratcliff/Obershelp score of ``a`` against ``b``."""
-    sm = SequenceMatcher(None, a, b, autojunk=False)
-    return sum(block.size for block in sm.get_matching_blocks())
-
-
 def passes(m: int, la: int, lb: int, strict: bool) -> bool:
     """Whether ``2m / (la + lb)`` is above (``strict``) or at least 0.75."""
     lhs, rhs = 8 * m, 3 * (la + lb)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colscope.session import new_work_path, ship_package
+from colscope.session import ship_package, stored
 from colscope.sources import lines as L
 
 #: Pairs of lines that one set of columns can add to what is known, at most.
@@ -34,12 +34,6 @@ def smallest_outside(agreements: list[list[int]], width: int) -> list[list[int]]
     return [[i for i in range(width) if s >> i & 1] for s in sets]
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _candidates(widths: DataFrame, agreements: DataFrame) -> DataFrame:
     """``(dataset_id, columns)``: sets that no known agreement rules out."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,18 +82,18 @@ def composite_keys(lines: DataFrame) -> DataFrame:
                         lambda i: F.coalesce(F.get("fields", i), F.lit("")))
     # checking many sets per line is work for all cores, however few files hold the lines
     spread = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = _stored(L.with_header(L.data_rows(lines), headers, F.length("dataset_id"))
+    rows = stored(L.with_header(L.data_rows(lines), headers, F.length("dataset_id"))
                    .select("dataset_id", "line_no", "n_columns", cells.alias("cells"))
                    .repartition(spread, "dataset_id", "line_no"), "lines")
-    widths = _stored(rows.groupBy("dataset_id").agg(F.first("n_columns").alias("n_columns")), "widths")
+    widths = stored(rows.groupBy("dataset_id").agg(F.first("n_columns").alias("n_columns")), "widths")
     rows = rows.drop("n_columns")
     agreements = lines.sparkSession.createDataFrame([], "dataset_id string, agreed array<int>")
     keys = None
     while True:
-        candidates = _stored(_candidates(widths, agreements), "candidates")
+        candidates = stored(_candidates(widths, agreements), "candidates")
         # a set that has passed once is a key for good
         unchecked = candidates if keys is None else candidates.join(keys, ["dataset_id", "columns"], "left_anti")
-        found = _stored(_agreements(rows, unchecked), "agreements")
+        found = stored(_agreements(rows, unchecked), "agreements")
         if found.isEmpty():
             return candidates.select("dataset_id", F.array_join(F.transform("columns", lambda i: i.cast("string")), ",")
                                      .alias("column_positions"), F.size("columns").alias("n_columns"))
@@ -107,5 +101,5 @@ def composite_keys(lines: DataFrame) -> DataFrame:
         inside = F.exists("all", lambda a: F.size(F.array_except("columns", a)) == 0)
         passed = (candidates.join(known.groupBy("dataset_id").agg(F.collect_list("agreed").alias("all")),
                                   "dataset_id", "left").where(~F.coalesce(inside, F.lit(False))))
-        keys = _stored(passed.select("dataset_id", "columns"), "keys")
+        keys = stored(passed.select("dataset_id", "columns"), "keys")
         agreements = known

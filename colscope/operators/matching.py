@@ -1,36 +1,30 @@
 """Fuzzy matching of values against term lists, as distributed semi-joins.
 
 Values are de-duplicated first, so each distinct value is scored once no
-matter how many columns or cells hold it.  Two physical strategies give the
-same answer:
-
-* **broadcast** (default): the term lists are small lookup tables - their
-  bytes are measured before anything is shipped - so they travel to every
-  executor as one broadcast variable and an Arrow-batched pandas UDF scores
-  each batch of distinct values with the pruned scorer of
-  ``functions.similarity``;
-* **prefix-filter join**, used once the dictionary exceeds
-  ``MAX_BROADCAST_BYTES``: values and terms are written as character tokens,
-  and meet where both lengths and three of their rarest tokens are equal.
-  That yields every pair that can pass and few others; those candidates are
-  scored.  Nothing is broadcast, and no single character is a key.
+matter how many columns or cells hold it.  The term lists travel to every
+executor as a broadcast variable, and an Arrow-batched pandas UDF scores each
+batch of distinct values with the pruned scorer of ``functions.similarity``.
+
+The terms are measured before anything is shipped.  A dictionary above
+``MAX_BROADCAST_BYTES`` is searched in several passes, each with a part of the
+terms below that size: every value is scored once per pass, whatever its length.
 """
 
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
-from itertools import combinations
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 
 from colscope.functions import similarity as S
 from colscope.functions.rules import OTHER_PRIORITY, TOKEN, VALUE, Rule
+from colscope.session import stored
 from colscope.sources.dictionaries import trim_term
 
 #: Largest term table, in bytes, shipped to executors as a broadcast variable.
@@ -58,7 +52,7 @@ def term_lists(terms: DataFrame, labels: Sequence[str] | None = None,
     """Trimmed, non-empty, distinct terms per label, or None when too large.
 
     The terms are measured before they are fetched, so an unexpectedly large
-    dictionary never reaches the driver and the caller takes the join strategy.
+    dictionary never reaches the driver whole and the caller searches it in passes.
     """
     t = terms.select("label", trim_term(F.col("term")).alias("term")).where(F.col("term") != "")
     if labels is not None:
@@ -67,8 +61,13 @@ def term_lists(terms: DataFrame, labels: Sequence[str] | None = None,
     size = t.agg(F.sum(F.octet_length("term") + _TERM_OVERHEAD)).first()[0] or 0
     if size > limit:
         return None
+    return _by_label(t)
+
+
+def _by_label(terms: DataFrame) -> dict[str, list[str]]:
+    """A measured, small table of terms on the driver."""
     out: dict[str, list[str]] = {}
-    for row in t.collect():
+    for row in terms.collect():
         out.setdefault(row["label"], []).append(row["term"])
     return out
 
@@ -144,10 +143,9 @@ def rule_matcher(spark: SparkSession, rule: Rule, terms: Iterable[str]):
     return _once(matches)
 
 
-def labels_matcher(spark: SparkSession, dictionary: dict[str, list[str]]):
-    """UDF ``value -> array<label>``: every label with a term scoring > 0.75."""
-    bc = _broadcast_terms(spark, dictionary)
-    labels = sorted(dictionary)
+def labels_matcher(bc):
+    """UDF ``value -> array<label>``: every label of the broadcast with a term scoring > 0.75."""
+    labels = sorted(bc.value["lists"])
 
     @pandas_udf(ArrayType(StringType()))
     def matching_labels(values: pd.Series) -> pd.Series:
@@ -164,6 +162,36 @@ def labels_matcher(spark: SparkSession, dictionary: dict[str, list[str]]):
     return _once(matching_labels)
 
 
+def value_label_pairs(values: DataFrame, dictionary: dict[str, list[str]]) -> DataFrame:
+    """``(value, label)`` where the value scores > 0.75 against a label's term."""
+    matcher = labels_matcher(_broadcast_terms(values.sparkSession, dictionary))
+    return values.select("value", F.explode(matcher(F.col("value"))).alias("label"))
+
+
+def value_label_pairs_in_passes(values: DataFrame, terms: DataFrame,
+                                limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The same pairs for a dictionary of any size, of which only a part is fetched at a time.
+
+    Terms are dealt by hash to parts of half the limit on average.  The result of each
+    pass is written before the next part is fetched.
+    """
+    spark = values.sparkSession
+    values = stored(values, "values")
+    terms = stored(terms.select("label", trim_term(F.col("term")).alias("term")).where(F.col("term") != "")
+                   .distinct(), "terms")
+    size = terms.agg(F.sum(F.octet_length("term") + _TERM_OVERHEAD)).first()[0] or 0
+    passes = 1 + 2 * size // limit
+    found = []
+    for k in range(passes):
+        part = _by_label(terms.where(F.pmod(F.xxhash64("label", "term"), F.lit(passes)) == k))
+        bc = _broadcast_terms(spark, part)
+        # the scorer is busy for long on few bytes, so every core gets a share
+        spread = values.repartition(scoring_partitions(spark))
+        found.append(stored(spread.select("value", F.explode(labels_matcher(bc)(F.col("value"))).alias("label")), "pairs"))
+        bc.destroy()
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def token_labels_matcher(spark: SparkSession, rules: Sequence[Rule]):
     """UDF ``value -> array<label>``: every token rule that some whitespace
     token of the value satisfies (score at least 0.75 against a term)."""
@@ -184,105 +212,6 @@ def token_labels_matcher(spark: SparkSession, rules: Sequence[Rule]):
     return _once(matching_labels)
 
 
-# -- prefix-filter join for dictionaries too large to broadcast --------------
-#
-# A value and a term can score above 0.75 only if they share many characters:
-# ``8M > 3(la + lb)`` and ``M`` never exceeds the size of the multiset
-# intersection of their characters.  Writing each string as the set of tokens
-# ``char#k`` (the k-th occurrence of ``char``) turns that multiset
-# intersection into a set intersection.  Two strings that share at least ``t``
-# tokens have their three rarest shared tokens among the first ``len - t + 3``
-# of each, tokens ordered rarest first (for ``t`` below three, all ``t`` of
-# them).  As ``t`` follows from the two lengths, pairs meet on both lengths and
-# three tokens, and only those candidates are scored.
-
-@pandas_udf(StringType())
-def python_lower(values: pd.Series) -> pd.Series:
-    """Python's lower-casing (full Unicode mapping), as the scorer sees text."""
-    return values.map(lambda v: None if v is None else v.lower())
-
-
-@pandas_udf(ArrayType(StringType()))
-def _char_tokens(values: pd.Series) -> pd.Series:
-    """``char#k`` for the k-th occurrence of each code point of the text."""
-    def tokens(text: str) -> list[str]:
-        seen: dict[str, int] = {}
-        out = []
-        for ch in text:
-            k = seen[ch] = seen.get(ch, 0) + 1
-            out.append(f"{ch}#{k}")
-        return out
-    return values.map(tokens)
-
-
-@pandas_udf(BooleanType())
-def _pair_passes(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([S.passes(S.matching_characters(x, y), len(x), len(y), True)
-                      for x, y in zip(a, b)], dtype="bool")
-
-
-def _meeting_keys(partner_lengths: Sequence[int], own_first: bool):
-    """UDF: the keys under which a string, as token ids rarest first, can meet
-    partners of the given lengths."""
-    lengths = sorted(partner_lengths)
-
-    def keys(tokens: Sequence[int]) -> list[int]:
-        own, found = len(tokens), []
-        for other in lengths[bisect_right(lengths, own * 3 // 5):bisect_left(lengths, -(-own * 5 // 3))]:
-            shared = (own + other) * 3 // 8 + 1
-            taken = min(3, shared)
-            both = (own, other) if own_first else (other, own)
-            if shared <= min(both):
-                found += [hash((*both, *c)) for c in combinations(tokens[:own - shared + taken], taken)]
-        return found
-
-    @pandas_udf(ArrayType(LongType()))
-    def all_keys(strings: pd.Series) -> pd.Series:
-        return strings.map(lambda tokens: keys(tokens.tolist()))
-
-    return _once(all_keys)
-
-
-def candidate_pairs(values: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pairs ``(lv, lt)`` of lower-cased texts that may score above 0.75: all that do, few others."""
-    def tokens(side: DataFrame, text: str) -> DataFrame:
-        return side.select(text, F.explode(_char_tokens(F.col(text))).alias("tok"))
-
-    def lengths(side: DataFrame, text: str) -> list[int]:
-        return [r[0] for r in side.select(F.length(text)).distinct().collect()]
-
-    v, t = tokens(values, "lv"), tokens(terms, "lt")
-    # document frequency of every token over values and terms
-    rank = v.select("tok").unionByName(t.select("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-
-    def keyed(side: DataFrame, text: str, partners: list[int], own_first: bool) -> DataFrame:
-        ranked = (side.join(rank, "tok").groupBy(text)
-                  .agg(F.sort_array(F.collect_list(F.struct("df", F.xxhash64("tok").alias("id")))).alias("r")))
-        return ranked.select(text, F.explode(_meeting_keys(partners, own_first)(F.col("r.id"))).alias("key"))
-
-    return (keyed(v, "lv", lengths(terms, "lt"), True)
-            .join(keyed(t, "lt", lengths(values, "lv"), False), "key").select("lv", "lt").distinct())
-
-
-def value_label_pairs_by_join(values: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(value, label)`` where the value scores > 0.75 against a label term.
-
-    Nothing is broadcast: candidates come from an equi-join on lengths and
-    rare shared tokens and are then scored exactly.  Python lower-casing keeps
-    lengths and characters as the scorer sees them.
-    """
-    t = (terms.select("label", trim_term(F.col("term")).alias("term"))
-         .where(F.col("term") != "")
-         .select("label", python_lower(F.col("term")).alias("lt")).distinct())
-    v = (values.select("value").where(F.col("value").isNotNull()).distinct()
-         .withColumn("lv", python_lower(F.col("value")))
-         .where(F.length("lv") > 0))
-    candidates = candidate_pairs(v.select("lv").distinct(), t.select("lt").distinct())
-    passing = candidates.where(_once(_pair_passes)(F.col("lv"), F.col("lt")))
-    return (passing.join(t, "lt").join(v, "lv")
-            .select("value", "label").distinct())
-
-
 def scoring_partitions(spark: SparkSession) -> int:
     """Partitions for CPU-bound scoring: at least the shuffle partitions and
     four tasks per core of the cluster."""

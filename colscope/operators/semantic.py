@@ -43,26 +43,26 @@ def label_values(spark: SparkSession, values: DataFrame, terms: DataFrame,
     labels = [r.label for r in rules if r.kind == R.VALUE and r.terms is None]
     dictionary = M.term_lists(terms, labels)
     if dictionary is None:
-        return _label_values_by_join(spark, values, terms, rules)
+        return _label_values_in_passes(spark, values, terms, rules)
     first = M.first_fuzzy_rule(spark, rules, dictionary)
     capped = values.withColumn("_cap", regex_first(F.col("value"), rules))
     return (capped.withColumn("priority", first(F.col("value"), F.col("_cap")))
             .select("value", "priority", _label_of(F.col("priority"), rules).alias("label")))
 
 
-def _label_values_by_join(spark: SparkSession, values: DataFrame, terms: DataFrame,
+def _label_values_in_passes(spark: SparkSession, values: DataFrame, terms: DataFrame,
                           rules: Sequence[R.Rule]) -> DataFrame:
-    """The same labels without broadcasting the dictionary.
+    """The same labels with a dictionary too large to broadcast at once.
 
-    Each dictionary rule is a length-bucket join producing the values it
-    accepts; inline fuzzy rules are small and keep their UDFs; the regex
+    The dictionary rules are searched in passes that give the values they
+    accept; inline fuzzy rules are small and keep their UDFs; the regex
     rules give their first priority natively.  The first rule per value is
     the minimum over the union.
     """
     hits = [values.select("value", regex_first(F.col("value"), rules).alias("priority"))]
     dict_rules = [r for r in rules if r.kind == R.VALUE and r.terms is None]
     if dict_rules:
-        pairs = M.value_label_pairs_by_join(values, terms.where(
+        pairs = M.value_label_pairs_in_passes(values, terms.where(
             F.col("label").isin([r.label for r in dict_rules])))
         prio = F.create_map(*[x for r in dict_rules for x in (F.lit(r.label), F.lit(r.priority))])
         hits.append(pairs.select("value", prio[F.col("label")].alias("priority")))
@@ -134,7 +134,7 @@ def detect(spark: SparkSession, vc: DataFrame, rule: R.Rule, terms: DataFrame |
     else:
         lists = M.term_lists(terms, [rule.label])
         if lists is None:
-            pairs = M.value_label_pairs_by_join(M.non_null_values(vc),
+            pairs = M.value_label_pairs_in_passes(M.non_null_values(vc),
                                                 terms.where(F.col("label") == rule.label))
             return M.matched_summary(rows.join(pairs.select("value"), "value"), keys)
         term_list = lists.get(rule.label, [])
@@ -149,11 +149,7 @@ def fuzzy_value_match(spark: SparkSession, vc: DataFrame, terms: DataFrame,
     ship_package(spark)
     values = M.non_null_values(vc)
     lists = M.term_lists(terms)
-    if lists is None:
-        pairs = M.value_label_pairs_by_join(values, terms)
-    else:
-        matcher = M.labels_matcher(spark, lists)
-        pairs = values.select("value", F.explode(matcher(F.col("value"))).alias("label"))
+    pairs = M.value_label_pairs_in_passes(values, terms) if lists is None else M.value_label_pairs(values, lists)
     return (vc.where(F.col("value").isNotNull()).join(pairs, "value")
             .select(*keys, "value", "label", "freq"))
 

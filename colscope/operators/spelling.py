@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.session import new_work_path
+from colscope.session import stored
 
 #: Forms with fewer characters, or with digits, have no misspellings: an edit gives another value.
 LEAST_CHARACTERS = 5
@@ -24,12 +24,6 @@ def plain_form(value: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(value), r"(?U)[\s\x1c-\x1f]+", " "))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def one_edit_links(forms: DataFrame) -> DataFrame:
     """``(a, b)`` links that connect all ``node`` whose ``form`` is one edit apart within one ``column``.
 
@@ -54,14 +48,14 @@ def linked_groups(links: DataFrame) -> DataFrame:
     group's own group, so distances shrink by half; rounds are written, and only
     the number of changes comes back.
     """
-    links = _stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    groups = _stored(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
+    links = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    groups = stored(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
                      .select("node", F.least("node", "group").alias("group")), "groups")
     while True:
         near = (links.join(groups.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
                 .agg(F.min("group").alias("near")))
         nearer = groups.join(near, "node").select("node", F.col("group").alias("before"), F.least("group", "near").alias("via"))
-        after = _stored(nearer.join(groups.select(F.col("node").alias("via"), "group"), "via")
+        after = stored(nearer.join(groups.select(F.col("node").alias("via"), "group"), "via")
                         .select("node", F.least("via", "group").alias("group"), "before"), "groups")
         groups = after.select("node", "group")
         if after.where("group != before").isEmpty():

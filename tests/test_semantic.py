@@ -104,11 +104,11 @@ def test_join_strategy_gives_the_same_labels(spark, frames):
     vc, terms, rows = frames
     dictionary = _dictionary()
     got = {r.value: r.label for r in
-           SEM._label_values_by_join(spark, M.non_null_values(vc), terms, R.RULES).collect()}
+           SEM._label_values_in_passes(spark, M.non_null_values(vc), terms, R.RULES).collect()}
     assert got == {v: brute_label(v, dictionary) for _, v, _ in rows if v is not None}
 
 
-def test_fuzzy_pairs_by_broadcast_and_by_join(spark, frames):
+def test_fuzzy_pairs_at_once_and_in_passes(spark, frames):
     vc, terms, rows = frames
     dictionary = _dictionary()
     want = {(v, label) for _, v, _ in rows if v is not None
@@ -116,7 +116,7 @@ def test_fuzzy_pairs_by_broadcast_and_by_join(spark, frames):
             if any(_ratio(v.lower(), t.lower()) > 0.75 for t in ts)}
     broadcast = {(r.value, r.label) for r in SEM.fuzzy_value_match(spark, vc, terms).collect()}
     joined = {(r.value, r.label) for r in
-              M.value_label_pairs_by_join(M.non_null_values(vc), terms).collect()}
+              M.value_label_pairs_in_passes(M.non_null_values(vc), terms, 1000).collect()}
     assert broadcast == want
     assert joined == want
 
@@ -213,10 +213,10 @@ _word = st.text(alphabet=st.sampled_from(list("aabbcdeeéxy Z")), min_size=1, ma
 @settings(max_examples=5, deadline=None)
 @given(values=st.lists(_word, min_size=1, max_size=60, unique=True),
        terms=st.lists(_word, min_size=1, max_size=40))
-def test_prefix_filter_join_finds_every_match(spark, values, terms):
+def test_passes_find_every_match(spark, values, terms):
     vdf = spark.createDataFrame([(v,) for v in values], "value string")
     tdf = spark.createDataFrame([("lab", t) for t in terms], "label string, term string")
-    got = {r.value for r in M.value_label_pairs_by_join(vdf, tdf).collect()}
+    got = {r.value for r in M.value_label_pairs_in_passes(vdf, tdf, 2000).collect()}
     lowered = {t.strip().lower() for t in terms if t.strip()}
     want = {v for v in values if any(_ratio(v.lower(), t) > 0.75 for t in lowered)}
     assert got == want
@@ -228,7 +228,7 @@ def test_both_strategies_agree_on_the_tables(spark, data_dir):
     terms = spark.read.parquet(f"{root}/dictionary_terms.parquet")
     broadcast = {(r.value, r.label) for r in SEM.fuzzy_value_match(spark, vc, terms).collect()}
     joined = {(r.value, r.label) for r in
-              M.value_label_pairs_by_join(M.non_null_values(vc), terms).collect()}
+              M.value_label_pairs_in_passes(M.non_null_values(vc), terms, 100_000).collect()}
     assert joined == broadcast and broadcast
 
 
