@@ -21,9 +21,16 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are in."""
-    return docs.filter(language.in_known_language(language.fit_language_model(docs)))
+def known_language(spark: SparkSession, docs: DataFrame, root: str, excluded: tuple[str, ...] = ()) -> DataFrame:
+    """Documents whose text has a language, and none of the ``excluded`` ones.
+
+    Languages are learned from the labelled documents; without any, only texts
+    without a letter go.
+    """
+    model = language.fit_language_model(docs)
+    if not model.within:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return docs.filter(~language.identified(model)["lang"].isin(language.UNDETERMINED, *excluded))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
