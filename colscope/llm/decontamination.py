@@ -76,13 +76,12 @@ def within_word(text: str, at: int) -> bool:
 class ItemMatcher:
     """Searches test items, given as ids and plain texts, in documents.
 
-    Items shorter than ``least_characters`` must occur as whole words without an edit.
+    Items too short for an edit must occur as whole words.
     """
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_characters: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.ids, self.items = zip(*items)
-        self.short = [len(text) < least_characters for text in self.items]
-        self.edits = [0 if short else int(len(text) * error_rate) for text, short in zip(self.items, self.short)]
+        self.edits = [int(len(text) * error_rate) for text in self.items]
         found = defaultdict(list)
         for i, text in enumerate(self.items):
             for offset, piece in pieces(text, self.edits[i]):
@@ -98,7 +97,7 @@ class ItemMatcher:
         closest: dict[int, tuple[int, int]] = {}
         for end, (length, places) in self.automaton.iter(text):
             for item, offset in places:
-                if self.short[item]:
+                if not self.edits[item]:
                     if not within_word(text, end + 1 - length) and not within_word(text, end + 1):
                         here = 0, end + 1
                         closest[self.ids[item]] = min(closest.get(self.ids[item], here), here)
@@ -121,16 +120,15 @@ class ItemMatcher:
             yield item_id, *best
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
-                      least_characters: int = 40) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """``doc_id``, ``item_id``, ``distance`` and ``end`` of every test item found in a document.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Case and the kind of white space don't count.  An item may
     differ by ``error_rate`` edits per character; one row gives its closest
-    match, ``end`` counted in the normalised text.  Items shorter than
-    ``least_characters`` count only as whole words and without an edit; one of a
-    single common word is thus found wherever that word is.  Empty items and
+    match, ``end`` counted in the normalised text.  Items too short for an edit
+    count only as whole words; one of a single common word is thus found
+    wherever that word is.  Empty items and
     rows with a null are left out.  Items are taken in passes of bounded size, so a benchmark of any size
     is searched whole.
     """
@@ -144,7 +142,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
     def search(found: list[tuple[int, str]]):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            matcher = ItemMatcher(found, error_rate, least_characters)
+            matcher = ItemMatcher(found, error_rate)
             for rows in batches:
                 yield pd.DataFrame([(d, *m) for d, t in zip(rows.doc_id, rows.text)
                                     for m in matcher.matches(plain(t))],

@@ -119,3 +119,12 @@ def test_short_items_are_found_as_whole_words(spark):
             (5, "问题什么是红色"), (6, "this red; this is redder, is red")]
     found = leaks.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
     assert sorted(tuple(r) for r in found) == [(1, 1, 0, 19), (1, 2, 0, 18), (2, 2, 0, 15), (5, 3, 0, 6), (6, 2, 0, 32)]
+
+
+def test_items_of_one_line_may_have_an_edit(spark):
+    """An invented question of 34 characters, with a letter changed, missing and both."""
+    items = spark.createDataFrame([(1, "Which river flows through Vostery?")], "item_id long, text string")
+    docs = [(1, "Quiz: which river flows thraugh Vostery? Name it."), (2, "which river flows throgh vostery?"),
+            (3, "which rivr flows thraugh vostery?")]
+    found = leaks.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.distance) for r in found} == {(1, 1), (2, 1)}

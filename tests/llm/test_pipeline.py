@@ -52,13 +52,18 @@ def test_each_stage_on_odd_rows(spark, tables):
         assert stage.columns == docs.columns
 
 
-def test_texts_in_other_languages_are_dropped(spark, tables):
+def test_known_languages_stay_whatever_they_are_about(spark, tables):
+    """Sentences unlike the training documents, made up for this test."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
-    other = [(900, "Съешь ещё этих мягких французских булок, да выпей чаю", None),
-             (901, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan", None)]
-    known = P.known_language(spark, docs.union(spark.createDataFrame(other, docs.schema)), tables)
-    ids = {r.doc_id for r in known.collect()}
-    assert not ids & {900, 901} and set(range(120)) <= ids
+    other = [(900, "How do I boil an egg? Put it in hot water for seven minutes.", None), (901, "See you on Monday", None),
+             (902, "Permission is granted to any person obtaining a copy of this software to deal in it freely.", None)]
+    more = docs.union(spark.createDataFrame(other, docs.schema))
+    assert {900, 901, 902, *range(120)} <= {r.doc_id for r in P.known_language(spark, more, tables).collect()}
+    left = {r.doc_id for r in P.known_language(spark, docs, tables, excluded=("de",)).collect()}
+    assert set(range(0, 120, 2)) <= left and not left & set(range(1, 120, 2))
+    unlabelled = P.known_language(spark, more.withColumn("lang", F.lit(None).cast("string")), tables)
+    ids = {r.doc_id for r in unlabelled.collect()}
+    assert {900, 901, 902, *range(120)} <= ids and not ids & {400, 401, 402}
 
 
 def test_repeated_and_missing_ids(spark, tables):
