@@ -1,18 +1,22 @@
 """Interpolated modified Kneser-Ney n-gram model.
 
-N-grams are counted in Spark: tasks count stretches of text, shuffle the counts
-by ranges of context hashes, and each range becomes a few arrays sorted by hash
-in a shared folder.  The most frequent contexts are spread over all ranges, and
+Words are counted first and get numbers, small ones for frequent words, so that
+n-grams take few bytes.  N-grams are counted in Spark: tasks count stretches of
+text, shuffle the counts by ranges of context hashes, and each range becomes a
+compact table in a shared folder.  The most frequent contexts are spread over all ranges, and
 a range adds up its counts as they arrive, so it holds its distinct n-grams at
 most.  Lower orders count in how many contexts an n-gram occurs, and follow
-from the order above in the same job.  To score texts, workers map the arrays
+from the order above in the same job.  To score texts, workers map the tables
 into memory, so the model may exceed the memory of any of them.
 """
 
 from __future__ import annotations
 
 import math
+import mmap
 import os
+import resource
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,9 +34,11 @@ from colscope.session import ship_package
 #: Tokens counted at a time by a task, and scored at a time.
 STRETCH = 600_000
 SCORED = 250_000
+#: Tokens whose distinct words a task counts at a time.
+WORD_STRETCH = 2_400_000
 #: Leading bits of an n-gram's hash that come from its context; there are at most that many bits of ranges.
 LEAD_BITS = 20
-#: Arrays that a worker keeps mapped at a time; systems limit the mappings of a process.
+#: Tables that a worker keeps mapped at a time; systems limit the mappings of a process.
 MOST_MAPS = 20_000
 #: Tokens per range of hashes on average.
 RANGE_TOKENS = 1_000_000
@@ -40,7 +46,8 @@ RANGE_TOKENS = 1_000_000
 WAITING = 1_000_000
 #: Text in which the most frequent contexts are looked up, in bytes; it decides on their place alone.
 SAMPLE_BYTES = 16 << 20
-_BEGIN, _END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b"\n\n", b"\n"))
+#: Numbers in place of a word: one that training lacks, and what comes before a text.
+_UNKNOWN, _BEGIN = np.uint64(0), np.uint64(1)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -57,10 +64,7 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _context(words: np.ndarray) -> np.ndarray:
     """Hash of all rows but the last of ``words`` (one column per n-gram)."""
-    made = np.zeros(words.shape[1], np.uint64)
-    for row in words[:-1]:
-        made = _mixed(made, row)
-    return made
+    return _hashed(words[:-1])
 
 
 def _places(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +75,14 @@ def _places(stored: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, stored[at] == wanted
 
 
+def _hashed(rows: np.ndarray) -> np.ndarray:
+    """One hash per column."""
+    made = np.zeros(rows.shape[1], np.uint64)
+    for row in rows:
+        made = _mixed(made, row)
+    return made
+
+
 def _keys(context: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Hash of n-grams; the top bits are the context's, so a range holds whole contexts.
 
@@ -117,86 +129,180 @@ def _summed(words: np.ndarray, value: np.ndarray, raw: np.ndarray, frequent: np.
 
 
 def _packed(keys, words, value, raw, bits: int) -> pd.DataFrame:
-    """A row per range of keys, with its n-grams sorted by their words: repeats compress well.
+    """A row per range of the sorted ``keys``, with its n-grams sorted by their first words.
 
-    So do counts of which first all lowest bytes are stored, then all second ones, ...
+    First words are stored as steps, and of all numbers first the lowest bytes,
+    then the second ones, ...: so they compress well.
     """
-    ranges = (keys >> np.uint64(64 - bits)).astype(np.int32)
-    order = np.lexsort([*words[::-1], ranges])
-    words, ranges = words[:, order], ranges[order]
-    counts = np.stack([value[order], raw[order]]).view(np.uint8).reshape(2, -1, 8)
-    found, starts = np.unique(ranges, return_index=True)
-    ends = np.append(starts[1:], len(ranges))
-    return pd.DataFrame({"bucket": found, "cells": [
-        words[:, a:b].tobytes() + counts[:, a:b].transpose(0, 2, 1).tobytes() for a, b in zip(starts, ends)]})
+    found, starts = np.unique((keys >> np.uint64(64 - bits)).astype(np.int32), return_index=True)
+    numbers, cells = [*words, value, raw], []
+    for a, b in zip(starts, np.append(starts[1:], len(keys))):
+        part = [row[a:b] for row in numbers]
+        if len(words) > 1:
+            order = np.argsort(part[0] << np.uint64(32) | part[1])
+            part = [row[order] for row in part]
+        part[0] = np.diff(part[0], prepend=np.uint64(0))
+        part = [row.astype(np.min_scalar_type(row.max())) for row in part]
+        planes = [row.view(np.uint8).reshape(b - a, -1).T.tobytes() for row in part]
+        cells.append(bytes(row.itemsize for row in part) + zlib.compress(b"".join(planes), 1))
+    return pd.DataFrame({"bucket": found, "cells": cells})
 
 
 def _unpacked(cells: bytes, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n = len(cells) // (8 * order + 16)
-    counts = np.frombuffer(cells, np.uint8, offset=8 * order * n).reshape(2, 8, n)
-    value, raw = np.ascontiguousarray(counts.transpose(0, 2, 1)).view(np.uint64)[..., 0]
-    return np.frombuffer(cells, np.uint64, n * order).reshape(order, n), value, raw
-
-
-def _save(path: str, array: np.ndarray) -> None:
-    """Write under a name of its own, then rename: a repeated task leaves the same file."""
+    widths, planes = cells[:order + 2], np.frombuffer(zlib.decompress(cells[order + 2:]), np.uint8)
+    n = len(planes) // sum(widths)
+    numbers, at = np.empty((order + 2, n), np.uint64), 0
+    for row, width in zip(numbers, widths):
+        row[:] = planes[at:at + n * width].reshape(width, n).T.copy().view(f"u{width}")[:, 0]
+        at += n * width
+    numbers[0] = np.cumsum(numbers[0], dtype=np.uint64)
+    return numbers[:order], numbers[order], numbers[order + 1]
+
+
+def _save_table(path: str, keys: np.ndarray, fields: np.ndarray) -> None:
+    """Store a row of ``fields`` for every key.
+
+    Keys are hashed to slots of about 16, in which 32 more bits tell them apart.
+    Fields that repeat are stored once, with a small number for every key.  The
+    file is written under a name of its own, then renamed: a repeated task
+    leaves the same file.
+    """
+    if not len(keys):
+        return
+    mixed = _mixed(keys, np.uint64(0))
+    order = np.argsort(mixed)
+    mixed, fields = mixed[order], fields[:, order]
+    slot_bits = max(1, (len(keys) >> 4).bit_length())
+    starts = np.searchsorted(mixed >> np.uint64(64 - slot_bits), np.arange((1 << slot_bits) + 1, dtype=np.uint64))
+    _, first, codes = np.unique(_hashed(fields), return_index=True, return_inverse=True)
+    kinds = fields[:, first]
+    if len(fields) == 1 and 8 * len(first) > len(keys):
+        kinds, codes = fields[:, :0], fields[0]
+    codes = codes.astype(np.min_scalar_type(int(codes.max())))
     draft = f"{path}.{os.getpid()}.{os.urandom(4).hex()}"
     with open(draft, "wb") as file:
-        np.save(file, array)
+        for array in (np.array([len(keys), slot_bits, *kinds.shape, codes.itemsize], np.uint64), kinds.astype(np.uint64),
+                      starts.astype(np.uint32), (mixed >> np.uint64(32 - slot_bits)).astype(np.uint32), codes):
+            file.write(array.tobytes())
     os.replace(draft, path)
 
 
-#: What is stored of a context: the sum of its counts, and its n-grams counted once, twice and more.
-CONTEXT_FIELDS = ("total", "one", "two", "more")
+class _Table:
+    """A stored table, mapped into memory."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
+            data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        n, self.slot_bits, fields, kinds, width = np.frombuffer(data, np.uint64, 5).tolist()
+        at = 40
+        parts = []
+        for kind, count in ((np.uint64, fields * kinds), (np.uint32, (1 << self.slot_bits) + 1), (np.uint32, n), (f"u{width}", n)):
+            parts.append(np.frombuffer(data, kind, count, at))
+            at += parts[-1].nbytes
+        self.kinds, self.starts, self.hashes, self.codes = parts
+        self.kinds = self.kinds.reshape(fields, kinds)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are there, and the fields of those."""
+        mixed = _mixed(keys, np.uint64(0))
+        slot = (mixed >> np.uint64(64 - self.slot_bits)).astype(np.int64)
+        wanted = (mixed >> np.uint64(32 - self.slot_bits)).astype(np.uint32)
+        at, end = self.starts[slot].astype(np.int64), self.starts[slot + 1].astype(np.int64)
+        most = len(self.hashes) - 1
+        step = 1 << int((end - at).max()).bit_length()
+        while step := step >> 1:
+            beyond = at + step
+            at += step * ((beyond <= end) & (self.hashes[np.minimum(beyond - 1, most)] < wanted))
+        hit = np.flatnonzero((at < end) & (self.hashes[np.minimum(at, most)] == wanted))
+        codes = self.codes[at[hit]]
+        return hit, self.kinds[:, codes] if self.kinds.size else codes[None]
 
 
 @dataclass
-class NgramModel:
-    """Where the arrays are, and the totals of each order."""
+class StoredTables:
+    """Tables in a folder, each cut into ranges of keys by their leading bits."""
 
     folder: str
     bits: int
-    discounts: list[tuple[float, ...]]  # per order, for counts 1, 2 and above
-    continuations: int
-    kinds: tuple[int, int, int]  # distinct words with one, two and more contexts
-    train_tokens: int
-    frequent: np.ndarray  # sorted hashes of the contexts spread over all ranges
-    frequent_totals: np.ndarray  # a column for each: total, and n-grams counted once, twice and more
-
-    @property
-    def vocabulary(self) -> int:
-        return sum(self.kinds)
 
     @cached_property
-    def _maps(self) -> dict[str, np.ndarray]:
+    def _maps(self) -> dict[str, _Table | None]:
         return {}
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "_maps"}
 
-    def _array(self, name: str) -> np.ndarray | None:
+    def _table(self, name: str) -> _Table | None:
         if name not in self._maps:
-            if len(self._maps) >= MOST_MAPS:
+            # a mapped file stays open, and a process may open so many only
+            files = resource.getrlimit(resource.RLIMIT_NOFILE)[0]
+            most = MOST_MAPS if files == resource.RLIM_INFINITY else min(MOST_MAPS, files // 2)
+            while len(self._maps) >= most:
                 del self._maps[next(iter(self._maps))]
-            path = f"{self.folder}/{name}.npy"
-            self._maps[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+            path = f"{self.folder}/{name}"
+            self._maps[name] = _Table(path) if os.path.exists(path) else None
         return self._maps[name]
 
-    def _find(self, keys: np.ndarray, name: str, fields: tuple[str, ...]) -> list[np.ndarray]:
-        """The fields stored for each key, 0 where there is none."""
-        wanted, place = np.unique(keys, return_inverse=True)
-        found = [np.zeros(len(wanted)) for _ in fields]
-        ranges = (wanted >> np.uint64(64 - self.bits)).astype(np.int64)
-        for bucket in np.unique(ranges):
-            a, b = np.searchsorted(ranges, [bucket, bucket + 1])
-            stored = self._array(f"{name}-keys-{bucket}")
-            if stored is None:
-                continue
-            at, known = _places(stored, wanted[a:b])
-            hit = np.flatnonzero(known)
-            for out, field in zip(found, fields):
-                out[a + hit] = self._array(f"{name}-{field}-{bucket}")[at[hit]]
-        return [out[place] for out in found]
+    def _find(self, keys: np.ndarray, name: str, fields: int) -> np.ndarray:
+        """A row for each of the ``fields`` stored, with 0 for keys that are not there."""
+        found = np.zeros((fields, len(keys)))
+        ranges = (keys >> np.uint64(64 - self.bits)).astype(np.uint16 if self.bits <= 16 else np.uint32)
+        order = np.argsort(ranges, kind="stable")
+        buckets, starts = np.unique(ranges[order], return_index=True)
+        for bucket, a, b in zip(buckets, starts, np.append(starts[1:], len(keys))):
+            table = self._table(f"{name}-{bucket}")
+            if table is not None:
+                hit, stored = table.find(keys[order[a:b]])
+                found[:, order[a:b][hit]] = stored
+        return found
+
+    def word_numbers(self, tokens: list[np.ndarray]) -> list[np.ndarray]:
+        """The numbers of words given by their hashes."""
+        words, place = np.unique(np.concatenate(tokens), return_inverse=True)
+        rank = self._find(words, "words", 1)[0].astype(np.uint64)
+        bits = np.uint64(self.bits)
+        numbers = np.where(rank > 0, rank << bits | words >> np.uint64(64) - bits, _UNKNOWN)
+        return np.split(numbers[place], np.cumsum([len(t) for t in tokens[:-1]], dtype=np.int64))
+
+
+def _store_words(texts: DataFrame, tables: StoredTables) -> None:
+    """Number the words of every range of hashes from 1, the most frequent first."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, tokens in _stretches(((None, t) for rows in batches for t in rows.text), WORD_STRETCH):
+            words, n = np.unique(np.concatenate(tokens), return_counts=True)
+            n = n.astype(np.uint64)
+            yield _packed(words, words[None], n, np.zeros_like(n), tables.bits)
+
+    def store(rows: pd.DataFrame) -> pd.DataFrame:
+        words, n, _ = (np.concatenate(part, axis=-1) for part in zip(*(_unpacked(c, 1) for c in rows.cells)))
+        words, place = np.unique(words[0], return_inverse=True)
+        rank = np.empty(len(words), np.uint64)
+        rank[np.argsort(-np.bincount(place, n), kind="stable")] = np.arange(1, len(words) + 1, dtype=np.uint64)
+        _save_table(f"{tables.folder}/words-{rows.bucket.iloc[0]}", words, rank[None])
+        return pd.DataFrame({"n": [len(words)]})
+
+    (texts.select("text").mapInPandas(count, "bucket int, cells binary")
+     .groupBy("bucket").applyInPandas(store, "n long").agg(F.sum("n")).first())
+
+
+#: What is stored of a context: the sum of its counts, and its n-grams counted once, twice and more.
+CONTEXT_FIELDS = ("total", "one", "two", "more")
+
+
+@dataclass
+class NgramModel(StoredTables):
+    """Where the tables are, and the totals of each order."""
+
+    discounts: list[tuple[float, ...]]  # per order, for counts 1, 2 and above
+    continuations: int
+    kinds: tuple[int, int, int]  # distinct words with one, two and more contexts
+    train_tokens: int
+    frequent: np.ndarray  # sorted hashes of the contexts spread over all ranges
+    frequent_totals: np.ndarray  # a column for each: total, and n-grams counted once, twice and more
+
+    @property
+    def vocabulary(self) -> int:
+        return sum(self.kinds)
 
     def _kept(self, value: np.ndarray, order: int) -> np.ndarray:
         """Counts less their discount."""
@@ -206,8 +312,8 @@ class NgramModel:
     def chances(self, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Probability and training count of every token of some documents."""
         top = len(self.discounts)
-        words = _ngrams(tokens, top)
-        value, count = self._find(_keys(_context(words[-1:]), words[-1:], self.frequent), "1", ("value", "raw"))
+        words = _ngrams(self.word_numbers(tokens), top)
+        value, count = self._find(_keys(_context(words[-1:]), words[-1:], self.frequent), "1", 2)
         total = max(1, self.continuations)
         rest = np.dot(self.discounts[0], self.kinds) / total if self.continuations else 1.0
         chance = self._kept(value, 1) / total + rest / (self.vocabulary + 1)
@@ -217,9 +323,9 @@ class NgramModel:
             at, spread = _places(self.frequent, context)
             sums = np.zeros((4, len(context)))
             sums[:, spread] = self.frequent_totals[:, at[spread]]
-            sums[:, ~spread] = self._find(context[~spread], f"{order}-context", CONTEXT_FIELDS)
+            sums[:, ~spread] = self._find(context[~spread], f"{order}-context", len(CONTEXT_FIELDS))
             total, one, two, more = sums
-            value, = self._find(_keys(context, part, self.frequent), f"{order}", ("value",))
+            value, = self._find(_keys(context, part, self.frequent), f"{order}", 1)
             known = total > 0
             rest = np.where(known, np.dot(self.discounts[order - 1], [one, two, more]) / np.maximum(total, 1), 1.0)
             chance = np.where(known, self._kept(value, order) / np.maximum(total, 1), 0.0) + rest * chance
@@ -232,18 +338,12 @@ _TOTALS, _FREQUENT = 0, -1
 
 def _store_range(folder: str, order: int, bits: int, frequent: np.ndarray, bucket: int,
                  counted: list[tuple]) -> Iterator[pd.DataFrame]:
-    """Writes the arrays of one range; passes on its totals and the n-grams one word shorter."""
-    def save(name: str, keys: np.ndarray, **fields: np.ndarray) -> None:
-        if len(keys):
-            _save(f"{folder}/{name}-keys-{bucket}.npy", keys)
-            for field, array in fields.items():
-                _save(f"{folder}/{name}-{field}-{bucket}.npy", array.astype(np.min_scalar_type(int(array.max()))))
-
+    """Writes the tables of one range; passes on its totals and the n-grams one word shorter."""
     def passed(kind: int, cells: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"order": [kind], "bucket": [bucket], "cells": [cells.tobytes()]})
 
     keys, words, value, raw = _added_up(counted, frequent)
-    save(str(order), keys, value=value, **({"raw": raw} if order == 1 else {}))
+    _save_table(f"{folder}/{order}-{bucket}", keys, np.stack([value, raw] if order == 1 else [value]))
     yield passed(_TOTALS, np.array([order, *((value == k).sum() for k in (1, 2, 3, 4)), len(value),
                                     value.sum(), raw.sum()], np.int64))
     if order > 1:
@@ -251,7 +351,7 @@ def _store_range(folder: str, order: int, bits: int, frequent: np.ndarray, bucke
         sums = np.stack([np.bincount(place, weights, len(context)).astype(np.uint64)
                          for weights in (value, value == 1, value == 2, value > 2)])
         spread = _places(frequent, context)[1]
-        save(f"{order}-context", context[~spread], **dict(zip(CONTEXT_FIELDS, sums[:, ~spread])))
+        _save_table(f"{folder}/{order}-context-{bucket}", context[~spread], sums[:, ~spread])
         yield passed(_FREQUENT, np.vstack([context, sums])[:, spread])
         shorter = _summed(words[1:], np.ones(len(value)), raw, frequent)
         yield _packed(*shorter, bits).assign(order=order - 1)[["order", "bucket", "cells"]]
@@ -285,11 +385,11 @@ def _store_ranges(folder: str, order: int, bits: int, frequent: np.ndarray):
     return store
 
 
-def _frequent_contexts(texts: DataFrame, size: int, order: int, most: int) -> np.ndarray:
+def _frequent_contexts(texts: DataFrame, tables: StoredTables, size: int, order: int, most: int) -> np.ndarray:
     """Sorted hashes of about the ``most`` frequent contexts of every order, from a sample."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, tokens in _stretches(((None, t) for rows in batches for t in rows.text), STRETCH):
-            words = _ngrams(tokens, order)
+            words = _ngrams(tables.word_numbers(tokens), order)
             for k in range(2, order + 1):
                 context, n = np.unique(_context(words[-k:]), return_counts=True)
                 yield pd.DataFrame({"order": k, "context": context.view(np.int64), "n": n})
@@ -334,12 +434,14 @@ def fit_ngram_model(texts: DataFrame, folder: str, order: int = 2) -> NgramModel
     os.makedirs(folder)
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(LEAD_BITS, max(2, math.ceil(math.log2(1 + size / 6 / RANGE_TOKENS))))
+    tables = StoredTables(folder, bits)
+    _store_words(texts, tables)
     # by Zipf's law, fewer contexts than this have more n-grams than an average range
-    frequent = _frequent_contexts(texts, size, order, max(1, (1 << bits) // 8))
+    frequent = _frequent_contexts(texts, tables, size, order, max(1, (1 << bits) // 8))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, tokens in _stretches(((None, t) for rows in batches for t in rows.text), STRETCH):
-            words = _ngrams(tokens, order)
+            words = _ngrams(tables.word_numbers(tokens), order)
             ones = np.ones(words.shape[1])
             yield _packed(*_summed(words, ones, ones, frequent), bits).assign(order=order)[["order", "bucket", "cells"]]
 

@@ -1,7 +1,9 @@
 """Held-out accuracy of the models and their behaviour on odd texts."""
 
 import math
+import os
 import re
+import resource
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -161,6 +163,31 @@ def test_likelihood_looks_two_words_back(spark, tmp_path):
     assert found[0] > found[100] + 0.5
 
 
+def test_model_may_have_more_tables_than_a_process_may_open(spark):
+    texts = spark.range(400).selectExpr("concat_ws(' ', id, id % 7, 'and', id % 50, id * 3) text")
+    model = ngram_model.fit_ngram_model(texts, new_work_path(spark, "model"), 3)
+    tokens = [ngram_model.token_hashes(f"{i} {i % 7} and {i % 50} {i * 3}") for i in range(400)]
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (2 * len(os.listdir("/proc/self/fd")) + 8, limits[1]))
+    try:
+        chances, count = model.chances(tokens)
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert (count > 0).all() and (chances > 0).all()
+
+
+def test_ngram_counts_take_few_bytes():
+    """Numbers of frequent words are small, so a trigram takes less than one hash of 64 bits."""
+    words = np.random.default_rng(1).zipf(1.3, (3, 50_000)).astype(np.uint64) % np.uint64(1 << 20)
+    ones = np.ones(words.shape[1])
+    counted = ngram_model._summed(words, ones, ones, np.empty(0, np.uint64))
+    packed = ngram_model._packed(*counted, 3)
+    assert sum(map(len, packed.cells)) < 8 * len(counted[0])
+    found = [ngram_model._unpacked(c, 3) for c in packed.cells]
+    assert Counter(map(tuple, np.concatenate([w for w, _, _ in found], axis=1).T.tolist())) == Counter(
+        map(tuple, counted[1].T.tolist()))
+
+
 def test_ngram_model_without_text(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     model = ngram_model.fit_ngram_model(nothing, new_work_path(spark, "model"))
