@@ -3,14 +3,14 @@
 Two forms are one edit apart if removing one character from each at the same place
 leaves the same text, or removing one from the longer leaves the shorter.  So every form
 lists its texts with one character removed, and equal texts meet in an ordinary
-join or group: no two forms are ever compared.
+group: no two forms are ever compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscope.session import stored
@@ -24,21 +24,25 @@ def plain_form(value: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(value), r"(?U)[\s\x1c-\x1f]+", " "))
 
 
+def _hash(*texts: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws("\n", *texts).cast("binary")))
+
+
 def one_edit_links(forms: DataFrame) -> DataFrame:
     """``(a, b)`` links that connect all ``node`` whose ``form`` is one edit apart within one ``column``.
 
     Forms that differ in the character at one place are all linked to one of them.
+    Only hashes of the texts are shuffled, and once: place 0 stands for the whole form.
     """
-    long = forms.where((F.length("form") >= LEAST_CHARACTERS) & ~F.col("form").rlike("[0-9]"))
-    shorter = F.transform(F.sequence(F.lit(1), F.length("form")), lambda i: F.struct(
-        i.alias("place"), F.md5(F.concat(F.substring("form", F.lit(1), i - 1),
-                                         F.substring("form", i + 1, F.length("form"))).cast("binary")).alias("rest")))
-    removed = long.select("column", "node", F.explode(shorter).alias("r")).select("column", "node", "r.*")
-    hubs = removed.groupBy("column", "rest", "place").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    replaced = removed.join(hubs, ["column", "rest", "place"]).select(F.col("node").alias("a"), "b")
-    whole = long.select("column", F.md5(F.col("form").cast("binary")).alias("rest"), F.col("node").alias("b"))
-    inserted = removed.join(whole, ["column", "rest"]).select(F.col("node").alias("a"), "b")
-    return replaced.unionByName(inserted).where("a != b").distinct()
+    long = forms.where(F.col("column").isNotNull() & (F.length("form") >= LEAST_CHARACTERS) & ~F.col("form").rlike("[0-9]"))
+    texts = F.transform(F.sequence(F.lit(0), F.length("form")), lambda i: F.struct(
+        i.alias("place"), _hash(F.col("column"), F.concat(F.substring("form", F.lit(1), i - 1),
+                                                          F.substring("form", i + 1, F.length("form")))).alias("rest")))
+    whole = F.max(F.when(F.col("place") == 0, F.col("node"))).over(Window.partitionBy("rest"))
+    return (long.select("node", F.explode(texts).alias("t")).select("node", "t.*").repartition("rest")
+            .withColumn("replaced", F.min("node").over(Window.partitionBy("rest", "place")))
+            .withColumn("inserted", whole)
+            .select(F.col("node").alias("a"), F.explode(F.array("replaced", "inserted")).alias("b")).where("a != b"))
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def merged_spellings(vc: DataFrame, key: str) -> DataFrame:
     The most frequent value stands for it, of equally frequent ones the first by code points.
     """
     form = plain_form(F.col("value"))
-    node = F.md5(F.concat_ws("\n", F.col(key), form).cast("binary"))
+    node = _hash(F.col(key), form)
     vc = vc.select(key, "value", "freq", node.alias("node"), form.alias("form"))
     groups = linked_groups(one_edit_links(vc.select(F.col(key).alias("column"), "form", "node").distinct()))
     vc = vc.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

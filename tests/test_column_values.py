@@ -12,7 +12,7 @@ from colscope.operators import quantiles
 from colscope.operators.formats import usual_formats
 from colscope.operators.keys import composite_keys, smallest_outside
 from colscope.operators.quantiles import weighted_quantiles
-from colscope.operators.spelling import merged_spellings
+from colscope.operators.spelling import merged_spellings, one_edit_links
 
 
 def _keys(rows, width):
@@ -110,3 +110,10 @@ def test_spellings_are_merged(spark):
             left = rest
     got = merged_spellings(spark.createDataFrame(rows, "c string, value string, freq long"), "c").collect()
     assert {tuple(r) for r in got} == want and len(got) == len(rows)
+
+
+def test_spellings_are_compared_in_one_shuffle(spark):
+    forms = spark.createDataFrame([("c", "brooklyn", "1"), ("c", "broklyn", "2")], "column string, form string, node string")
+    links = one_edit_links(forms)
+    assert {tuple(r) for r in links.collect()} == {("1", "2")}
+    assert links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hash") == 1
