@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.session import ship_package
+from colscope.session import ship_package, stored
 from colscope.sources import lines as L
 from colscope.sources.extracts import read_extract_files, write_extract_files
 
@@ -50,11 +50,13 @@ def read_dataset_files(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read by several tasks.
     """
     ship_package(spark)
+    # headers and cells are taken from the lines several times, so the files are read only once
     numbered = (spark.read.schema("line string, dataset_id string, part int").option("lineSep", "\n").text(folder)
                 .select("dataset_id", (F.monotonically_increasing_id() + 1).alias("line_no"), "line",
                         F.col("_metadata.file_path").alias("file"),
                         F.col("_metadata.file_block_start").alias("start"))
                 .mapInPandas(_number_lines, "dataset_id string, line_no long, line string"))
+    numbered = stored(numbered, "numbered_lines")
     header = numbered.where("line_no = 0").dropDuplicates(["dataset_id"])
     return numbered.where("line_no > 0").unionByName(header)
 

@@ -17,7 +17,9 @@ def test_lines_and_columns_round_trip(spark):
     folder = new_work_path(spark, "datasets")
     D.write_dataset_files(spark.createDataFrame(rows, "dataset_id string, line_no long, line string"), folder,
                           file_lines=3)
-    found = D.read_dataset_files(spark, folder).collect()
+    read = D.read_dataset_files(spark, folder)
+    assert "MapInPandas" not in read._jdf.queryExecution().executedPlan().toString(), "files are read again for every use"
+    found = read.collect()
     assert Counter((r.dataset_id, r.line_no == 0, r.line) for r in found) == Counter(
         (d, n == 0, line) for d, n, line in rows)
 
