@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscope.functions import types as T
+from colscope.session import stored
 
 NULL_TOKENS = ("null",)
 
@@ -237,23 +238,27 @@ def column_statistics(typed_all: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     v, f, dt = F.col("value"), F.col("freq"), F.col("data_type")
-    empty = _is_empty(v)
     is_int, is_real = dt == T.INTEGER, dt == T.REAL
     is_date, is_text = dt == T.DATETIME, dt == T.TEXT
     x = T.number_value(v)
-    real_fin = is_real & T.is_finite(x)
-    rows = typed_all.select(
-        *keys, "value", "freq", "data_type",
-        F.when(is_int, x).alias("_xi"),
-        F.when(real_fin, x).alias("_xr"))
+    # Every value is parsed once; both passes read the results.
+    rows = stored(typed_all.select(
+        *keys, "freq", "data_type", v.isNotNull().alias("_given"), _is_empty(v).alias("_empty"),
+        F.when(is_int | is_real, x).alias("_x"),
+        F.when(is_int, T.integer_value(v)).alias("_int"),
+        F.when(is_date, T.datetime_value(v)).alias("_date"),
+        F.when(is_text, F.length(v)).alias("_length")), "parsed_values")
+    real_fin = is_real & T.is_finite(F.col("_x"))
+    rows = rows.withColumns({"_xi": F.when(is_int, F.col("_x")), "_xr": F.when(real_fin, F.col("_x"))})
+    empty = F.col("_empty")
     first = rows.groupBy(*keys).agg(
         F.sum(F.when(~empty, f).otherwise(0)).cast("long").alias("n_non_empty"),
         F.sum(F.when(empty, f).otherwise(0)).cast("long").alias("n_empty"),
-        F.count("value").cast("long").alias("n_distinct"),
+        F.count(F.when(F.col("_given"), 1)).cast("long").alias("n_distinct"),
         (F.max("freq") <= 1).alias("is_key"),
         F.sum(F.when(is_int, f)).cast("long").alias("int_count"),
-        F.max(F.when(is_int, T.integer_value(v))).alias("int_max"),
-        F.min(F.when(is_int, T.integer_value(v))).alias("int_min"),
+        F.max("_int").alias("int_max"),
+        F.min("_int").alias("int_min"),
         F.try_divide(F.sum(F.when(is_int, f * F.col("_xi"))),
                      F.sum(F.when(is_int, f))).alias("int_mean"),
         F.sum(F.when(is_real, f)).cast("long").alias("real_count"),
@@ -262,14 +267,16 @@ def column_statistics(typed_all: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.try_divide(F.sum(F.when(real_fin, f * F.col("_xr"))),
                      F.sum(F.when(real_fin, f))).alias("real_mean"),
         F.sum(F.when(is_date, f)).cast("long").alias("date_count"),
-        F.min(F.when(is_date, T.datetime_value(v))).alias("date_min"),
-        F.max(F.when(is_date, T.datetime_value(v))).alias("date_max"),
+        F.min("_date").alias("date_min"),
+        F.max("_date").alias("date_max"),
         F.sum(F.when(is_text, f)).cast("long").alias("text_count"),
-        F.try_divide(F.sum(F.when(is_text, F.length(v) * f)),
+        F.try_divide(F.sum(F.col("_length") * f),
                      F.sum(F.when(is_text, f))).cast("double").alias("text_avg_length"))
+    # One row per column, needed for the second pass and for the result.
+    first = stored(first, "column_statistics")
     # Second pass: squared deviations of the numeric cells from their means.
     numeric = rows.where(F.col("_xi").isNotNull() | F.col("_xr").isNotNull())
-    spread = (_with_column_row(numeric, first.select(*keys, "int_mean", "real_mean"), keys, "value")
+    spread = (_with_column_row(numeric, first.select(*keys, "int_mean", "real_mean"), keys, "_x")
               .groupBy(*keys).agg(
                   F.sum(f * (F.col("_xi") - F.col("int_mean")) ** 2).alias("_int_ss"),
                   F.sum(f * (F.col("_xr") - F.col("real_mean")) ** 2).alias("_real_ss")))

@@ -245,3 +245,14 @@ def test_extract_documents_agree_with_single_statistics(spark, data_dir):
             assert entry["count"] == ints[name]["count"]
             assert entry.max_value == (None if ints[name].max_value is None
                                        else str(ints[name].max_value))
+
+
+def test_statistics_parse_every_value_once(spark):
+    typed = T.with_data_type(spark.createDataFrame(
+        [("c", "12", 3), ("c", "1.5", 1), ("c", "nan", 1), ("c", "01/02/2020", 2), ("c", "text", 1), ("c", None, 4)],
+        "c string, value string, freq long"))
+    found = P.column_statistics(typed, ["c"])
+    row = found.first()
+    assert (row.n_distinct, row.int_count, row.int_max, row.real_count, row.date_count, row.text_count) == (5, 3, 12, 2, 2, 1)
+    # what is left to do reads parsed numbers and dates, not the values' text
+    assert "value#" not in found._jdf.queryExecution().executedPlan().toString()
