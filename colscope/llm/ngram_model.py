@@ -47,7 +47,8 @@ WAITING = 1_000_000
 #: Text in which the most frequent contexts are looked up, in bytes; it decides on their place alone.
 SAMPLE_BYTES = 16 << 20
 #: Numbers in place of a word: one that training lacks, and what comes before a text.
-_UNKNOWN, _BEGIN = np.uint64(0), np.uint64(1)
+#: Words have greater ones. None is 0, which would give a context the hash of a shorter one.
+_UNKNOWN, _BEGIN = np.uint64(1), np.uint64(2)
 
 
 def token_hashes(text: str | None) -> np.ndarray:

@@ -176,6 +176,11 @@ def test_model_may_have_more_tables_than_a_process_may_open(spark):
     assert (count > 0).all() and (chances > 0).all()
 
 
+def test_context_after_an_unknown_word_is_its_own():
+    words = np.array([[ngram_model._UNKNOWN], [9], [12]], np.uint64)
+    assert ngram_model._context(words) != ngram_model._context(words[1:])
+
+
 def test_ngram_counts_take_few_bytes():
     """Numbers of frequent words are small, so a trigram takes less than one hash of 64 bits."""
     words = np.random.default_rng(1).zipf(1.3, (3, 50_000)).astype(np.uint64) % np.uint64(1 << 20)
