@@ -8,11 +8,12 @@ from collections import Counter
 
 import pytest
 
-from colscope.operators import quantiles
+from colscope.operators import keys, quantiles
 from colscope.operators.formats import usual_formats
 from colscope.operators.keys import composite_keys, smallest_outside
 from colscope.operators.quantiles import weighted_quantiles
 from colscope.operators.spelling import merged_spellings, one_edit_links
+from colscope.session import stored
 
 
 def _keys(rows, width):
@@ -46,6 +47,21 @@ def test_composite_keys(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 5
 
 
+@pytest.mark.parametrize("step", [1, 20000])
+def test_composite_keys_in_few_checks(spark, monkeypatch, step):
+    # numbers far apart put the lines into many parts
+    rng = random.Random(2)
+    rows = [[rng.choice("abcd") for _ in range(10)] for _ in range(25)]
+    want = _keys(rows, 10)
+    lines = [("a", 0, "\t".join("c" * 10))] + [("a", i * step, "\t".join(r)) for i, r in enumerate(rows, 1)]
+    steps = []
+    monkeypatch.setattr(keys, "stored", lambda df, name: steps.append(name) or stored(df, name))
+    got = composite_keys(spark.createDataFrame(lines, "dataset_id string, line_no long, line string")).collect()
+    assert sorted(r.column_positions for r in got) == sorted(",".join(map(str, k)) for k in want) and len(want) > 64
+    # lines of one part are compared before any set is checked on all lines
+    assert steps.count("candidates") == 1 if step == 1 else steps.count("candidates") < 5
+
+
 def test_smallest_sets_outside_agreements():
     assert smallest_outside([], 2) == [[0], [1]]
     assert smallest_outside([[0, 1]], 2) == []
