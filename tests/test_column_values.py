@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from colscope.operators import keys, quantiles
+from colscope.operators.dependencies import column_dependencies
 from colscope.operators.formats import usual_formats
 from colscope.operators.keys import composite_keys, smallest_outside
 from colscope.operators.quantiles import weighted_quantiles
@@ -62,6 +63,27 @@ def test_composite_keys_in_few_checks(spark, monkeypatch, step):
     assert steps.count("candidates") == 1 if step == 1 else steps.count("candidates") < 5
 
 
+def test_dependencies_shuffle_lines_of_small_datasets(spark):
+    rng = random.Random(3)
+    lines = []
+    for dataset, n in (("small", 60), ("large", 300)):
+        lines += [(dataset, 0, "a\tb\tc\td")]
+        lines += [(dataset, i, "\t".join(rng.choice(["", "null", "x", "y", str(i)]) for _ in range(4))) for i in range(1, n)]
+    table = spark.createDataFrame(lines, "dataset_id string, line_no long, line string")
+    small = column_dependencies(table)
+    want = set()
+    for dataset in ("small", "large"):
+        rows = [line.split("\t") for d, i, line in lines if d == dataset and i and line]
+        for a, b in itertools.permutations(range(4), 2):
+            pairs = Counter((r[a], r[b]) for r in rows if {r[a], r[b]}.isdisjoint(["", "null"]))
+            kept = {x: max(n for (y, _), n in pairs.items() if y == x) for x, _ in pairs}
+            want.add((dataset, a, b, pairs.total(), len(kept), sum(kept.values()) / pairs.total()))
+    for limit in (0, 5000, 1 << 20):
+        assert {tuple(r) for r in column_dependencies(table, limit).collect()} == want
+    # pairs of cells are made for large datasets only
+    assert "Generate" not in small._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_smallest_sets_outside_agreements():
     assert smallest_outside([], 2) == [[0], [1]]
     assert smallest_outside([[0, 1]], 2) == []
