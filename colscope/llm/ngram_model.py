@@ -55,7 +55,7 @@ def token_hashes(text: str | None) -> np.ndarray:
     """Hashes of the words (runs without ASCII white space, A-Z lower-cased) and of one end."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     words.append(b"\n")
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -257,6 +257,11 @@ class StoredTables:
                 found[:, order[a:b][hit]] = stored
         return found
 
+    def _find_once(self, keys: np.ndarray, name: str, fields: int) -> np.ndarray:
+        """``_find`` for keys that often repeat."""
+        keys, place = np.unique(keys, return_inverse=True)
+        return self._find(keys, name, fields)[:, place]
+
     def word_numbers(self, tokens: list[np.ndarray]) -> list[np.ndarray]:
         """The numbers of words given by their hashes."""
         words, place = np.unique(np.concatenate(tokens), return_inverse=True)
@@ -314,7 +319,7 @@ class NgramModel(StoredTables):
         """Probability and training count of every token of some documents."""
         top = len(self.discounts)
         words = _ngrams(self.word_numbers(tokens), top)
-        value, count = self._find(_keys(_context(words[-1:]), words[-1:], self.frequent), "1", 2)
+        value, count = self._find_once(_keys(_context(words[-1:]), words[-1:], self.frequent), "1", 2)
         total = max(1, self.continuations)
         rest = np.dot(self.discounts[0], self.kinds) / total if self.continuations else 1.0
         chance = self._kept(value, 1) / total + rest / (self.vocabulary + 1)
@@ -324,7 +329,7 @@ class NgramModel(StoredTables):
             at, spread = _places(self.frequent, context)
             sums = np.zeros((4, len(context)))
             sums[:, spread] = self.frequent_totals[:, at[spread]]
-            sums[:, ~spread] = self._find(context[~spread], f"{order}-context", len(CONTEXT_FIELDS))
+            sums[:, ~spread] = self._find_once(context[~spread], f"{order}-context", len(CONTEXT_FIELDS))
             total, one, two, more = sums
             value, = self._find(_keys(context, part, self.frequent), f"{order}", 1)
             known = total > 0

@@ -199,3 +199,12 @@ def test_ngram_model_without_text(spark):
     assert ngram_model.text_scores(model, spark.createDataFrame(ODD, nothing.schema)).count() == 4
     with pytest.raises(ValueError):
         ngram_model.fit_ngram_model(nothing, "hdfs://somewhere/model")
+
+
+def test_repeated_keys_are_looked_up_once(tmp_path, monkeypatch):
+    ngram_model._save_table(f"{tmp_path}/1-0", np.array([5, 9], np.uint64), np.array([[3, 4]], np.uint64))
+    asked, find = [], ngram_model._Table.find
+    monkeypatch.setattr(ngram_model._Table, "find", lambda table, keys: asked.append(len(keys)) or find(table, keys))
+    tables = ngram_model.StoredTables(str(tmp_path), 1)
+    assert tables._find_once(np.array([9, 5, 9, 7, 9], np.uint64), "1", 1).tolist() == [[4, 3, 4, 0, 4]]
+    assert asked == [3]
