@@ -50,15 +50,16 @@ def read_dataset_files(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read by several tasks.
     """
     ship_package(spark)
-    # headers and cells are taken from the lines several times, so the files are read only once
+    # headers and cells are taken from the lines separately, so the files are read only once
     numbered = (spark.read.schema("line string, dataset_id string, part int").option("lineSep", "\n").text(folder)
                 .select("dataset_id", (F.monotonically_increasing_id() + 1).alias("line_no"), "line",
                         F.col("_metadata.file_path").alias("file"),
                         F.col("_metadata.file_block_start").alias("start"))
                 .mapInPandas(_number_lines, "dataset_id string, line_no long, line string"))
     numbered = stored(numbered, "numbered_lines")
-    header = numbered.where("line_no = 0").dropDuplicates(["dataset_id"])
-    return numbered.where("line_no > 0").unionByName(header)
+    # every use of the headers would search all lines for them again
+    header = stored(numbered.where("line_no = 0").dropDuplicates(["dataset_id"]), "headers")
+    return numbered.where("line_no > 0").unionByName(header.withColumn("line_no", F.lit(0).cast("long")))
 
 
 def extract_dataset_columns(spark: SparkSession, datasets: str, extracts: str) -> DataFrame:
