@@ -98,8 +98,9 @@ def latest_requests_stream(stream: DataFrame, out_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Start keeping the latest version of every request in the table ``out_path``."""
     table = MergedBatches(stream.sparkSession, out_path, _latest)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: table.add(_latest(batch), batch_id)))
+    # the batch gets the columns of the table, whose merge fills in the time
+    rows = stream.drop(C.VERSION_TIME).withColumn(C.VERSION_TIME, F.lit(None).cast("timestamp"))
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table.add)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

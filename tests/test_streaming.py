@@ -98,3 +98,26 @@ def test_latest_versions_of_streamed_requests(spark):
     spark.createDataFrame([(3, "closed", "01/01/2001 01:00:00 AM")], f"unique_key long, status string, {time} string"
                           ).write.mode("append").parquet(source)
     assert run() == want | {3: "closed"}
+
+
+def test_versions_are_compared_once_for_every_batch(spark, monkeypatch):
+    """Invented requests, with a repeated row and one without a key."""
+    compared, latest = [], C.latest_versions
+    monkeypatch.setattr(C, "latest_versions", lambda rows: compared.append(rows) or latest(rows))
+    work = tempfile.mkdtemp(prefix="colscope-stream-")
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    columns = "unique_key long, status string, resolution_action_updated_date string"
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(source)
+        S.latest_requests_stream(S.file_stream(spark, source), out, ckpt).awaitTermination()
+        return S.latest_requests(spark, out)
+
+    first = arrive((1, "open", None), (1, "closed", "01/02/2019 01:00:00 PM"), (2, "open", "never"), (2, "open", "never"),
+                   (None, "lost", None))
+    assert len(compared) == 1 and "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert first.columns == ["unique_key", "status", "resolution_action_updated_date", C.VERSION_TIME]
+    assert Counter((r.unique_key, r.status, r.version_time and r.version_time.day) for r in first.collect()) == Counter(
+        [(1, "closed", 2), (2, "open", None), (None, "lost", None)])
+    second = arrive((1, "late", "01/01/2019 01:00:00 PM"), (None, "found", "01/03/2019 01:00:00 AM"))
+    assert len(compared) == 2 and sorted(map(str, (r.status for r in second.collect()))) == ["closed", "found", "open"]
