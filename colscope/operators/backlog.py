Request backlog: read and parse the requests once

Symptom: request_backlog_by_hour took 563 JVM CPU seconds per GB of requests, for one count per agency and hour.
Evidence: two stages read all requests and counted them by hour, since the join on the year put a filter into one of them only. In both, a filter on the parsed times parsed them again for every comparison.
Fix: the join compares years like agencies, so both its sides use the same hourly counts. Requests without valid times have no events, where a filter removed them before, so each time is parsed once.
Effect: at 1 GB of input CPU 777 -> 244 s, shuffle 0.22 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3548 -> 540 s, shuffle 0.90 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.73 GB, longest task 46 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 779 -> 233 s, shuffle 0.21 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -17,11 +17,12 @@ def backlog_by_hour(raw: DataFrame) -> DataFrame:
     group stay under 8,785 however long the history is.
     """
     created, closed = parse_request_time(F.col("created_date")), parse_request_time(F.col("closed_date"))
-    valid = (raw.select("agency", created.alias("created"), closed.alias("closed"))
-             .where(F.col("created").isNotNull() & (F.col("closed").isNull() | (F.col("closed") > F.col("created")))))
+    times = raw.select("agency", created.alias("created"), closed.alias("closed"))
+    valid = F.col("created").isNotNull() & (F.col("closed").isNull() | (F.col("closed") > F.col("created")))
     events = F.array(F.struct(F.col("created").alias("at"), F.lit(1).alias("opened")),
                      F.struct(F.col("closed").alias("at"), F.lit(0).alias("opened")))
-    hours = (valid.select("agency", F.explode(events).alias("e")).where(F.col("e.at").isNotNull())
+    # a filter on the times would parse them again, so other rows just have no events
+    hours = (times.select("agency", F.explode(F.when(valid, events)).alias("e")).where(F.col("e.at").isNotNull())
              .groupBy("agency", F.date_trunc("HOUR", F.col("e.at").cast("timestamp_ntz")).alias("hour"))
              .agg(F.sum("e.opened").alias("n_created"), F.sum(1 - F.col("e.opened")).alias("n_closed"))
              .withColumn("year", F.year("hour")))
@@ -31,6 +32,6 @@ def backlog_by_hour(raw: DataFrame) -> DataFrame:
                .select("agency", "year", F.coalesce(F.sum("left_open").over(before), F.lit(0)).alias("carried")))
     running = F.sum(change).over(Window.partitionBy("agency", "year").orderBy("hour"))
     return (hours.join(carried.withColumnRenamed("agency", "_agency").withColumnRenamed("year", "_year"),
-                       F.col("agency").eqNullSafe(F.col("_agency")) & (F.col("year") == F.col("_year")))
+                       F.col("agency").eqNullSafe(F.col("_agency")) & F.col("year").eqNullSafe(F.col("_year")))
             .select("agency", F.col("hour").cast("timestamp").alias("hour"), "n_created", "n_closed",
                     (F.col("carried") + running).alias("n_open")))
